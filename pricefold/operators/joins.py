@@ -1,4 +1,13 @@
-"""Join helpers: broadcasts behind a size check, and hot-key splitting."""
+"""Join helpers: hot-key splitting for joins with heavily skewed keys.
+
+Dimension joins (retailers, per-file bindings, failed files) are left to
+adaptive query execution: their sides are aggregates or small scans, AQE
+measures each side once it is materialised and switches to a broadcast hash
+join only when the measured size is under
+spark.sql.adaptive.autoBroadcastJoinThreshold, keeping a shuffle join
+otherwise.  Explicit broadcast hints are used only where the size is bounded
+by construction.
+"""
 
 from __future__ import annotations
 
@@ -6,24 +15,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-# Largest number of rows a dimension may have to be broadcast to every task.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 # How many of the most frequent keys are treated as hot, and how many rows a
 # key needs before it counts as hot.
 DEFAULT_HOT_KEYS = 64
 DEFAULT_HOT_MIN_ROWS = 10_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """`df` marked for broadcast when it has at most `max_rows` rows; otherwise
-    `df` unchanged, so the join falls back to a shuffle join.
-
-    The check counts at most max_rows + 1 rows, so it stays cheap even when
-    the side turns out to be large.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def hot_keys(df: DataFrame, keys: Sequence[str], top: int = DEFAULT_HOT_KEYS,
              min_rows: int = DEFAULT_HOT_MIN_ROWS) -> DataFrame:
@@ -37,23 +34,23 @@ def hot_keys(df: DataFrame, keys: Sequence[str], top: int = DEFAULT_HOT_KEYS,
 
 def join_splitting_hot_keys(big: DataFrame, other: DataFrame, keys: Sequence[str],
                             how: str = "inner", top: int = DEFAULT_HOT_KEYS,
-                            min_rows: int = DEFAULT_HOT_MIN_ROWS,
-                            max_hot_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                            min_rows: int = DEFAULT_HOT_MIN_ROWS) -> DataFrame:
     """Join `big` (many rows per key, some keys very hot) to `other`.
 
     Rows of `big` whose key is among its hottest keys are joined to the
     matching rows of `other` by a broadcast join, so a key holding a large
     share of `big` is never shuffled into one task.  All other rows take an
-    ordinary shuffle join.  `how` is 'inner' or 'left'.  The hot part of
-    `other` is broadcast only after a row-count check; past it, both parts
-    use the shuffle join and adaptive execution splits skewed partitions.
+    ordinary shuffle join.  `how` is 'inner' or 'left'.
+
+    The broadcast side holds the rows of `other` for at most `top` keys, so
+    its size is bounded by `top` times the rows per key of `other` (for
+    offers, the number of banners).  Skew left among the cold keys is split
+    by adaptive execution's skew-join handling.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     hot = F.broadcast(hot_keys(big, keys, top, min_rows))
     other_hot = other.join(hot, list(keys), "left_semi")
-    if other_hot.limit(max_hot_rows + 1).count() > max_hot_rows:
-        return big.join(other, list(keys), how)
     big_hot = big.join(hot, list(keys), "left_semi")
     big_cold = big.join(hot, list(keys), "left_anti")
     return (big_hot.join(F.broadcast(other_hot), list(keys), how)

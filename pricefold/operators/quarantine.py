@@ -19,8 +19,7 @@ def failed_files(classified: DataFrame) -> DataFrame:
 
 
 def without_failed_files(classified: DataFrame, failed: DataFrame) -> DataFrame:
-    """Lines of files that did not fail.  The failed-file list is small (one
-    row per failed file) and broadcast behind a size check."""
-    from pricefold.operators.joins import bounded_broadcast
-
-    return classified.join(bounded_broadcast(failed.select("source_file")), "source_file", "left_anti")
+    """Lines of files that did not fail.  The failed-file list is an
+    aggregate (one row per failed file); adaptive execution broadcasts it
+    once its measured size is known to be small."""
+    return classified.join(failed.select("source_file"), "source_file", "left_anti")

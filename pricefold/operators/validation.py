@@ -23,14 +23,12 @@ def bind_price_lines(lines: DataFrame, bindings: DataFrame) -> DataFrame:
 
     `bindings` is a per-file table with source_file, yields_rows and the
     has_<column> flags (see price_header_bindings), restricted to the files to
-    load.  It is small (one row per file) and broadcast behind a size check;
-    the inner join also drops lines of every other file.
+    load.  It has one row per file; adaptive execution broadcasts it after
+    measuring it.  The inner join also drops lines of every other file.
     """
-    from pricefold.operators.joins import bounded_broadcast
-
     files = bindings.where("yields_rows").select(
         "source_file", *[f"has_{c}" for c in PRICE_COLUMNS[1:]])
-    joined = lines.join(bounded_broadcast(files), "source_file", "inner")
+    joined = lines.join(files, "source_file", "inner")
     masked = [F.when(F.col(f"has_{c}"), F.col(c)).alias(c) for c in PRICE_COLUMNS[1:]]
     keep = [c for c in lines.columns if c not in PRICE_COLUMNS[1:]]
     return joined.select(*keep, *masked)

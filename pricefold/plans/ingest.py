@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from pricefold.config import DEFAULT_ALLOWED_RETAILERS, REJECT_REASONS
 from pricefold.operators.dedup import cheapest, last_write_wins
-from pricefold.operators.joins import bounded_broadcast
 from pricefold.operators.quarantine import failed_files, without_failed_files
 from pricefold.operators.validation import bind_price_lines, classify_prices, classify_retailers
 from pricefold.sources.headers import price_header_bindings
@@ -94,7 +93,7 @@ class BundleLoad:
         """Lines of the selected retailer members, with kept, retailer_id and
         banner_id."""
         files = selected_members(self.selection, "comercio").select("source_file")
-        lines = self.tables.retailer_lines.join(bounded_broadcast(files), "source_file", "left_semi")
+        lines = self.tables.retailer_lines.join(files, "source_file", "left_semi")
         return classify_retailers(lines, self.allowed)
 
     @cached_property

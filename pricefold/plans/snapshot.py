@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from pricefold.config import DEFAULT_ALLOWED_RETAILERS
 from pricefold.functions.labels import display_name
-from pricefold.operators.joins import bounded_broadcast
 from pricefold.plans.ingest import RETAILER_COLUMNS, SNAPSHOT_COLUMNS, BundleLoad
 from pricefold.sources.tables import FeedTables, latest_bundle
 
@@ -22,12 +21,13 @@ def attach_retailers(prices: DataFrame, retailers: DataFrame) -> DataFrame:
     banner_id); prices without a retailer row drop out.  store_name is the
     banner name, or the legal name when that is null or ''.
 
-    The dimension has one row per banner and is broadcast behind a size
-    check, so the price side is never shuffled and a retailer holding a large
-    share of the prices does not skew the join.
+    The dimension has one row per banner; adaptive execution measures it and
+    broadcasts it when it is under the broadcast threshold, so the price side
+    is not shuffled and a retailer holding a large share of the prices does
+    not skew the join.
     """
     dim = retailers.select(*RETAILER_COLUMNS)
-    return (prices.join(bounded_broadcast(dim), ["retailer_id", "banner_id"], "inner")
+    return (prices.join(dim, ["retailer_id", "banner_id"], "inner")
             .select("barcode", "description", "brand",
                     F.col("list_price").cast("double").alias("list_price"),
                     "retailer_id", "banner_id",
@@ -38,7 +38,7 @@ def attach_retailers(prices: DataFrame, retailers: DataFrame) -> DataFrame:
 def orphans(prices: DataFrame, retailers: DataFrame) -> DataFrame:
     """Prices whose (retailer_id, banner_id) has no retailer row."""
     keys = retailers.select("retailer_id", "banner_id")
-    return prices.join(bounded_broadcast(keys), ["retailer_id", "banner_id"], "left_anti")
+    return prices.join(keys, ["retailer_id", "banner_id"], "left_anti")
 
 
 class CurrentSnapshot:
