@@ -64,6 +64,16 @@ def price_double(stripped: Column | str) -> Column:
     return F.when(is_float_text(s), F.regexp_replace(s, "_", "").try_cast("double"))
 
 
+def stored_price(d: Column) -> Column:
+    """decimal(10,2) of a parsed price double; null when infinite, NaN or of
+    magnitude 10^8 or more after rounding half away from zero to cents.
+
+    Spark's double -> decimal cast goes through the shortest decimal text of
+    the double and rounds HALF_UP.
+    """
+    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d.try_cast("decimal(10,2)"))
+
+
 def parse_price(stripped: Column | str) -> Column:
     """Stored price: the parsed float's shortest decimal text rounded half away
     from zero to cents, as decimal(10,2); null when not a number, infinite or
@@ -72,8 +82,7 @@ def parse_price(stripped: Column | str) -> Column:
     Spark's double -> decimal cast goes through the shortest decimal text of
     the double and rounds HALF_UP, which is exactly that rule.
     """
-    d = price_double(stripped)
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d.try_cast("decimal(10,2)"))
+    return stored_price(price_double(stripped))
 
 
 _SCI = "^(-?)([0-9])\\.([0-9]+)E(-?[0-9]+)$"

@@ -12,14 +12,26 @@ from pyspark.sql import Column, functions as F
 WHITESPACE_CHARS = "".join(chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace())
 
 
+# Their code points, for testing one character without building substrings.
+WHITESPACE_CODES = tuple(sorted(ord(c) for c in WHITESPACE_CHARS))
+
+
+def _is_space_code(code: Column) -> Column:
+    return code.isin(*WHITESPACE_CODES)
+
+
 def strip_blank(col: Column | str) -> Column:
     """Strip leading and trailing Unicode whitespace; null becomes ''.
 
-    Inner whitespace is kept.  Uses btrim with an explicit character set, which
-    stays inside whole-stage codegen and is linear in the text length.
+    Inner whitespace is kept.  Most values have no whitespace at either end,
+    so the first and last characters are tested first (ascii() reads one code
+    point) and only values that need it go through btrim with the full
+    character set, which is the expensive part.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.btrim(F.coalesce(c, F.lit("")), F.lit(WHITESPACE_CHARS))
+    value = F.coalesce(c, F.lit(""))
+    edge = _is_space_code(F.ascii(value)) | _is_space_code(F.ascii(F.right(value, F.lit(1))))
+    return F.when(edge, F.btrim(value, F.lit(WHITESPACE_CHARS))).otherwise(value)
 
 
 def is_blank(col: Column | str) -> Column:

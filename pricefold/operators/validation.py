@@ -11,9 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from pricefold.config import DEFAULT_ALLOWED_RETAILERS, PRICE_COLUMNS
-from pricefold.functions.numbers import (
-    is_float_text, is_infinite_text, is_integer_text, parse_price, price_double,
-)
+from pricefold.functions.numbers import is_float_text, is_infinite_text, is_integer_text, stored_price
 from pricefold.functions.text import strip_blank
 
 
@@ -50,32 +48,46 @@ def classify_prices(bound: DataFrame,
     after rounding to cents, or a banner outside 32 bits.  The line's retailer
     is never compared with the archive's.
     """
-    barcode = strip_blank("id_producto")
-    retailer = strip_blank("id_comercio")
-    banner = strip_blank("id_bandera")
-    price = strip_blank("productos_precio_lista")
-    description = strip_blank("productos_descripcion")
-    brand = strip_blank("productos_marca")
-    retailer_value = _int_value(retailer, "bigint")
-    reason = (F.when(barcode == F.lit(""), F.lit("missing_barcode"))
-              .when(~is_integer_text(retailer), F.lit("bad_retailer_id"))
-              .when(~F.coalesce(retailer_value.isin(list(allowed)), F.lit(False)),
+    texts = {"_barcode": "id_producto", "_retailer": "id_comercio", "_banner": "id_bandera",
+             "_price": "productos_precio_lista", "_description": "productos_descripcion",
+             "_brand": "productos_marca"}
+    # Three projections, so that every strip, pattern test and cast runs once
+    # per line: Spark does not share work between branches of a CASE, and
+    # keeps separate projections apart when merging them would repeat
+    # expensive expressions.
+    stripped = bound.select("*", *[strip_blank(src).alias(alias) for alias, src in texts.items()])
+    price = F.col("_price")
+    parsed = stripped.select(
+        "*",
+        is_integer_text(F.col("_retailer")).alias("_retailer_ok"),
+        is_integer_text(F.col("_banner")).alias("_banner_ok"),
+        (is_float_text(price) | is_infinite_text(price)).alias("_price_ok"))
+    valued = parsed.select(
+        "*",
+        F.when(F.col("_retailer_ok"), F.regexp_replace("_retailer", "_", "").try_cast("bigint"))
+        .alias("_retailer_value"),
+        F.when(F.col("_banner_ok"), F.regexp_replace("_banner", "_", "").try_cast("int")).alias("_banner_value"),
+        F.when(F.col("_price_ok") & ~is_infinite_text(price), F.regexp_replace(price, "_", "").try_cast("double"))
+        .alias("_price_double"))
+    reason = (F.when(F.col("_barcode") == F.lit(""), F.lit("missing_barcode"))
+              .when(~F.col("_retailer_ok"), F.lit("bad_retailer_id"))
+              .when(~F.coalesce(F.col("_retailer_value").isin(list(allowed)), F.lit(False)),
                     F.lit("retailer_not_allowed"))
-              .when(~is_integer_text(banner), F.lit("bad_banner_id"))
-              .when(~(is_float_text(price) | is_infinite_text(price)), F.lit("bad_price"))
-              .when(description == F.lit(""), F.lit("missing_description")))
-    stored_price = parse_price(price)
-    banner_id = _int_value(banner, "int")
-    return (bound
-            .withColumn("reject_reason", reason)
-            .withColumn("retailer_id", retailer_value.try_cast("int"))
-            .withColumn("banner_id", banner_id)
-            .withColumn("barcode", barcode)
-            .withColumn("list_price", stored_price)
-            .withColumn("description", description)
-            .withColumn("brand", F.when(brand != F.lit(""), brand))
-            .withColumn("fatal", F.col("reject_reason").isNull()
-                        & (F.col("list_price").isNull() | F.col("banner_id").isNull())))
+              .when(~F.col("_banner_ok"), F.lit("bad_banner_id"))
+              .when(~F.col("_price_ok"), F.lit("bad_price"))
+              .when(F.col("_description") == F.lit(""), F.lit("missing_description")))
+    brand = F.col("_brand")
+    typed = valued.select(
+        *bound.columns,
+        reason.alias("reject_reason"),
+        F.col("_retailer_value").try_cast("int").alias("retailer_id"),
+        F.col("_banner_value").alias("banner_id"),
+        F.col("_barcode").alias("barcode"),
+        stored_price(F.col("_price_double")).alias("list_price"),
+        F.col("_description").alias("description"),
+        F.when(brand != F.lit(""), brand).alias("brand"))
+    return typed.withColumn("fatal", F.col("reject_reason").isNull()
+                            & (F.col("list_price").isNull() | F.col("banner_id").isNull()))
 
 
 def classify_retailers(lines: DataFrame,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from pricefold.config import DEFAULT_ALLOWED_RETAILERS, REJECT_REASONS
 from pricefold.operators.dedup import cheapest, last_write_wins
-from pricefold.operators.quarantine import failed_files, without_failed_files
+from pricefold.operators.quarantine import failed_files, may_be_fatal, without_failed_files
 from pricefold.operators.validation import bind_price_lines, classify_prices, classify_retailers
 from pricefold.sources.headers import price_header_bindings
 from pricefold.sources.manifest import archive_selection, selected_members
@@ -55,18 +55,25 @@ class BundleLoad:
                         F.coalesce("yields_rows", F.lit(False)).alias("yields_rows")))
 
     # -- price lines --------------------------------------------------------
+    @cached_property
+    def file_bindings(self) -> DataFrame:
+        """Header bindings of the selected price files that yield rows."""
+        files = self.price_files.where("yields_rows").select("source_file")
+        return self.bindings.join(files, "source_file", "left_semi")
+
     @cached_property
     def classified(self) -> DataFrame:
         """Lines of selected price files that yield rows, each with its
         reject_reason, fatal flag and typed values."""
-        files = self.price_files.where("yields_rows").select("source_file")
-        file_bindings = self.bindings.join(files, "source_file", "left_semi")
-        return classify_prices(bind_price_lines(self.tables.price_lines, file_bindings), self.allowed)
+        return classify_prices(bind_price_lines(self.tables.price_lines, self.file_bindings), self.allowed)
 
     @cached_property
     def failed(self) -> DataFrame:
-        """Selected price files that fail whole."""
-        return failed_files(self.classified)
+        """Selected price files that fail whole.  Only lines whose raw texts
+        could hold an unstorable value are classified for this pass."""
+        lines = self.tables.price_lines.where(
+            may_be_fatal(F.col("productos_precio_lista"), F.col("id_bandera")))
+        return failed_files(classify_prices(bind_price_lines(lines, self.file_bindings), self.allowed))
 
     @cached_property
     def counted(self) -> DataFrame:
