@@ -22,6 +22,13 @@ from pricefold.operators.dedup import cheapest, last_write_wins
 from pricefold.sources.headers import price_header_bindings
 from pricefold.sources.manifest import archive_selection as select_archives, member_source
 from pricefold.sources.tables import FeedTables, bundle_arrivals, read_table
+from pricefold.session import new_work_dir
+from pricefold.sinks.snapshot_store import cluster_by_barcode, read_current, read_history
+from pricefold.streaming.refresh import refresh_snapshots
+from pricefold.streaming.requests import answer_stream, read_answers
+
+REQUEST_SCHEMA = "request_id bigint, requested_at timestamp, barcode string, client string"
+SEARCH_SCHEMA = "search_id bigint, asked_at timestamp, term string, max_results int"
 
 
 def _load(spark: SparkSession, root: str) -> BundleLoad:
@@ -287,3 +294,71 @@ def daily_feed_choice(spark: SparkSession, root: str) -> DataFrame:
     day = local_date("started_at")
     return runs.select("run_id", day.alias("local_date"), feed_day(day).alias("feed_day"))
 
+
+
+# -- published snapshots and streams --------------------------------------------------
+
+def _refreshed_store(spark: SparkSession, root: str, name: str) -> str:
+    """Run the snapshot refresh over the folder's bundle listing into a fresh
+    work folder under the checkpoint root (the store is <work>/store) and
+    return the work folder."""
+    work = new_work_dir(spark, name)
+    refresh_snapshots(spark, root, FeedTables.read(spark, root), f"{work}/store",
+                      f"{work}/refresh-checkpoint", listing_glob="bundle_entries.parquet")
+    return work
+
+
+def snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed bundle listings, publish one snapshot version per
+    bundle in arrival order, and read the newest complete version."""
+    prices, _ = read_current(spark, _refreshed_store(spark, root, "snapshot-refresh") + "/store")
+    return prices.select(*SNAPSHOT_COLUMNS)
+
+
+def price_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every bundle's published snapshot side by side, tagged with its version
+    and bundle, so earlier loads stay readable after newer ones."""
+    history = read_history(spark, _refreshed_store(spark, root, "snapshot-history") + "/store")
+    return history.select("version", "bundle", *SNAPSHOT_COLUMNS)
+
+
+def lookup_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the current price snapshot clustered and sorted by barcode and
+    read it back; lookups of a few barcodes then skip files and row groups by
+    their min/max statistics."""
+    folder = new_work_dir(spark, "lookup-layout")
+    cluster_by_barcode(_current(spark, root).prices).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder).select(*SNAPSHOT_COLUMNS)
+
+
+def _stream_folder(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    return (spark.readStream.format("parquet").schema(schema)
+            .option("pathGlobFilter", f"{name}.parquet").option("maxFilesPerTrigger", 1).load(root))
+
+
+def lookup_request_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Answer barcode requests read as a stream against the published current
+    snapshot, each request id once; the answers accumulate in a sink table."""
+    work = _refreshed_store(spark, root, "lookup-stream")
+    prices, retailers = read_current(spark, f"{work}/store")
+    offers = attach_retailers(prices, retailers)
+    sink = f"{work}/answers"
+    answer_stream(spark, _stream_folder(spark, root, "barcode_requests", REQUEST_SCHEMA),
+                  lambda batch: lk.lookup_requests(batch, offers), "request_id", sink,
+                  f"{work}/answer-checkpoint")
+    return read_answers(spark, sink).select(
+        "request_id", "barcode", "position", "retailer_id", "banner_id", "store_name", "price_label", "list_price")
+
+
+def search_request_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Answer description searches read as a stream against the published
+    current snapshot, each search id once."""
+    work = _refreshed_store(spark, root, "search-stream")
+    prices, _ = read_current(spark, f"{work}/store")
+    stats = price_stats(prices)
+    sink = f"{work}/answers"
+    answer_stream(spark, _stream_folder(spark, root, "search_requests", SEARCH_SCHEMA),
+                  lambda batch: answer_searches(batch, stats), "search_id", sink,
+                  f"{work}/answer-checkpoint")
+    return read_answers(spark, sink).select(
+        "search_id", "position", "barcode", "description", "brand", "min_price", "max_price", "n_offers")
