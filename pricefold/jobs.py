@@ -24,6 +24,8 @@ from pricefold.sources.manifest import archive_selection as select_archives, mem
 from pricefold.sources.tables import FeedTables, bundle_arrivals, read_table
 from pricefold.session import new_work_dir
 from pricefold.sinks.snapshot_store import cluster_by_barcode, read_current, read_history
+from pricefold.sinks.delimited import clean_rows, write_clean_feed
+from pricefold.config import PRICE_COLUMNS
 from pricefold.streaming.refresh import refresh_snapshots
 from pricefold.streaming.requests import answer_stream, read_answers
 
@@ -124,6 +126,15 @@ def staged_prices(spark: SparkSession, root: str) -> DataFrame:
     return _load(spark, root).staged
 
 
+def clean_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write every selected, unfailed price file's valid lines as a clean
+    six-column pipe-delimited file (one folder per source file) under the
+    checkpoint root, and return the rows written."""
+    rows = clean_rows(_load(spark, root).counted)
+    write_clean_feed(rows, new_work_dir(spark, "clean-export"))
+    return rows.select("source_file", "line_no", *PRICE_COLUMNS)
+
+
 def dedup_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per bundle and retailer: staged lines against prices kept."""
     return _load(spark, root).dedup_counts

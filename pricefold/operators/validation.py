@@ -39,7 +39,8 @@ def _int_value(stripped: Column, to: str) -> Column:
 def classify_prices(bound: DataFrame,
                     allowed: Sequence[int] = DEFAULT_ALLOWED_RETAILERS) -> DataFrame:
     """Add reject_reason (the first failing rule, or null), a `fatal` flag and
-    the typed values of a valid line.
+    the typed values of a valid line (price_value is the parsed double the
+    stored list_price is rounded from).
 
     Rules, first failure wins: blank barcode; retailer blank or not an integer;
     retailer not allowed; banner blank or not an integer; price blank or not a
@@ -84,6 +85,7 @@ def classify_prices(bound: DataFrame,
         F.col("_banner_value").alias("banner_id"),
         F.col("_barcode").alias("barcode"),
         stored_price(F.col("_price_double")).alias("list_price"),
+        F.col("_price_double").alias("price_value"),
         F.col("_description").alias("description"),
         F.when(brand != F.lit(""), brand).alias("brand"))
     return typed.withColumn("fatal", F.col("reject_reason").isNull()
