@@ -113,7 +113,8 @@ def python_float_text(d: Column | str) -> Column:
     mantissa = F.when(frac == F.lit(""), lead).otherwise(F.concat(lead, F.lit("."), frac))
     scientific = F.concat(
         sign, mantissa, F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"))
+        F.when(F.abs(exp) < 10, F.concat(F.lit("0"), F.abs(exp).cast("string")))
+        .otherwise(F.abs(exp).cast("string")))
     converted = (F.when((exp >= 0) & (exp < 16), plain_large)
                  .when((exp < 0) & (exp >= -4), plain_small)
                  .otherwise(scientific))

@@ -55,7 +55,13 @@ def _text_lines(stream, state: dict) -> Iterator[str]:
     while True:
         chunk = stream.read(CHUNK_BYTES)
         final = not chunk
-        text = pending + decoder.decode(chunk or b"", final=final)
+        try:
+            text = pending + decoder.decode(chunk or b"", final=final)
+        except UnicodeDecodeError as exc:
+            # line of the offending byte: lines already yielded, plus line
+            # breaks before it in this chunk, plus one
+            state["error_line"] = state["line"] + (chunk or b"")[:max(exc.start, 0)].count(b"\n") + 1
+            raise
         parts = text.split("\n")
         pending = parts.pop()
         for line in parts:
@@ -84,7 +90,7 @@ def delimited_records(name: str, stream, sep: str = "|") -> Iterator[tuple]:
             yield (name, start, fields, None)
             start = state["line"] + 1
     except UnicodeDecodeError:
-        yield (name, state["line"] + 1, None, "invalid_utf8")
+        yield (name, state.get("error_line", state["line"] + 1), None, "invalid_utf8")
     except csv.Error as exc:
         yield (name, state["line"], None, f"malformed: {exc}")
 
