@@ -68,12 +68,30 @@ class BundleLoad:
         return classify_prices(bind_price_lines(self.tables.price_lines, self.file_bindings), self.allowed)
 
     @cached_property
-    def failed(self) -> DataFrame:
-        """Selected price files that fail whole.  Only lines whose raw texts
-        could hold an unstorable value are classified for this pass."""
+    def failure_reasons(self) -> DataFrame:
+        """Selected price files that fail whole, with the reason:
+        'unstorable_value' (a valid line holds a value that cannot be stored)
+        or the read error ('invalid_utf8', ...) of a file that could not be
+        read whole.  Only lines whose raw texts could hold an unstorable
+        value are classified for this pass."""
         lines = self.tables.price_lines.where(
             may_be_fatal(F.col("productos_precio_lista"), F.col("id_bandera")))
-        return failed_files(classify_prices(bind_price_lines(lines, self.file_bindings), self.allowed))
+        by_value = failed_files(classify_prices(bind_price_lines(lines, self.file_bindings), self.allowed)) \
+            .withColumn("reason", F.lit("unstorable_value"))
+        if self.tables.read_errors is None:
+            return by_value
+        selected = self.price_files.select("source_file")
+        unread = (self.tables.read_errors.join(selected, "source_file", "left_semi")
+                  .join(by_value.select("source_file"), "source_file", "left_anti")
+                  .select("bundle", "source_file", F.lit(0).cast("bigint").alias("fatal_lines"),
+                          F.col("error_line").cast("bigint").alias("first_fatal_line"),
+                          F.col("error").alias("reason")))
+        return by_value.unionByName(unread)
+
+    @cached_property
+    def failed(self) -> DataFrame:
+        """Selected price files that fail whole (see failure_reasons)."""
+        return self.failure_reasons.drop("reason")
 
     @cached_property
     def counted(self) -> DataFrame:

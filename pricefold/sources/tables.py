@@ -31,6 +31,9 @@ class FeedTables:
     price_lines: DataFrame
     retailer_lines: DataFrame
     headers: DataFrame
+    # Files that could not be read whole (source_file, bundle, error,
+    # error_line), for example invalid UTF-8; None when reading tables.
+    read_errors: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "FeedTables":
@@ -51,6 +54,7 @@ class FeedTables:
             price_lines=self.price_lines.where(cond),
             retailer_lines=self.retailer_lines.where(cond),
             headers=self.headers.where(cond),
+            read_errors=None if self.read_errors is None else self.read_errors.where(cond),
         )
 
 
