@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for large loads: adaptive execution re-plans joins and partition
 # counts from measured stage sizes and splits skewed join partitions.
@@ -54,6 +54,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/pricefold/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as Parquet under the checkpoint root and return the
+    table read back.  Used where an expensive scan (decompressing archives,
+    parsing files) feeds several consumers: each then reads the staged
+    columns it needs instead of repeating the scan, and the lineage is cut."""
+    spark = df.sparkSession
+    folder = new_work_dir(spark, name)
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 _SHIPPED: set[str] = set()
 
 

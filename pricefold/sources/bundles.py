@@ -174,10 +174,14 @@ def feed_tables_from_scan(listing: DataFrame, records: DataFrame):
     member's first record is its header; its other records become lines
     bound by that header's names (the retailer id under any spelling that
     contains 'comercio'), which is how the tables of a landed feed look.
+    The scan runs once: its records are staged as a table first.
     """
+    from pricefold.session import stage_table
     from pricefold.sources.delimited import bind_by_header
     from pricefold.sources.tables import FeedTables
 
+    records = stage_table(records, "scanned-records")
+    listing = stage_table(listing, "scanned-listing")
     arrivals = listing.groupBy("bundle").agg(F.first("landed_at").alias("landed_at"))
     opened = records.where(F.col("member_path").isNotNull()).select(
         "bundle", "entry_path", "member_path").distinct()
@@ -196,11 +200,10 @@ def feed_tables_from_scan(listing: DataFrame, records: DataFrame):
                .join(arrivals, "bundle")
                .select("bundle", "landed_at", "entry_path", "member_path", "size_bytes", "status"))
     files = records.where(F.col("member_path").isNotNull() & F.col("error").isNull())
-    first = files.groupBy("source_file").agg(F.min("line_no").alias("_first"))
     kind = (F.when(F.substring_index("member_path", "/", -1) == F.lit("productos.csv"), F.lit("productos"))
             .when(F.substring_index("member_path", "/", -1) == F.lit("comercio.csv"), F.lit("comercio"))
             .otherwise(F.lit("otros")))
-    headers = (files.join(first, "source_file").where(F.col("line_no") == F.col("_first"))
+    headers = (files.where(F.col("line_no") == F.lit(1))
                .select("source_file", "bundle", kind.alias("kind"),
                        F.array_join("fields", "|").alias("header")))
     price_columns = ("id_comercio", "id_bandera", "id_sucursal", "id_producto", "productos_descripcion",

@@ -142,38 +142,42 @@ def _normal(name: Column) -> Column:
 
 def header_positions(records: DataFrame, columns: Sequence[str], retailer_column: str = "id_comercio",
                      retailer_marker: str = "id_comercio") -> DataFrame:
-    """Per file: the 1-based position in its header of each canonical column
-    (0 when absent), from the file's first record.
+    """Per file: the 1-based position in its header (its first record, line
+    1) of each canonical column, 0 when absent.
 
     Every column binds to the first header name equal to it; the retailer
     column binds to the first name that, lower-cased without spaces or BOM,
     contains `retailer_marker`.
     """
-    first = records.groupBy("source_file").agg(F.min("line_no").alias("header_line"))
-    header = (records.join(first, "source_file").where(F.col("line_no") == F.col("header_line"))
-              .select("source_file", "header_line",
-                      F.transform("fields", lambda n: F.regexp_replace(F.regexp_replace(n, "^\ufeff", ""),
-                                                                        "[\r\n]+$", "")).alias("names")))
+    header = records.where((F.col("line_no") == F.lit(1)) & F.col("error").isNull()).select(
+        "source_file",
+        F.transform("fields", lambda n: F.regexp_replace(F.regexp_replace(n, "^\ufeff", ""),
+                                                          "[\r\n]+$", "")).alias("names"))
     pos = {}
     for c in columns:
         if c == retailer_column:
             pos[c] = F.array_position(F.transform("names", lambda n: _normal(n).contains(retailer_marker)), True)
         else:
             pos[c] = F.array_position(F.col("names"), c)
-    return header.select("source_file", "header_line", *[p.cast("int").alias(f"_pos_{c}") for c, p in pos.items()])
+    return header.select("source_file", *[p.cast("int").alias(f"_pos_{c}") for c, p in pos.items()])
 
 
 def bind_by_header(records: DataFrame, columns: Sequence[str], retailer_column: str = "id_comercio",
                    retailer_marker: str = "id_comercio") -> DataFrame:
     """Data records as rows of the canonical `columns`, each file bound by its
     own header names, never by position.  A column the header lacks, or a
-    short record, reads as null; extra names are ignored.  The per-file
-    position table has one row per file."""
-    positions = header_positions(records, columns, retailer_column, retailer_marker)
-    rows = records.where(F.col("error").isNull()).join(positions, "source_file")
+    short record, reads as null; extra names are ignored.
+
+    The position table has one row per file, so it is broadcast: records are
+    never shuffled by file (one file can hold a large share of all lines).
+    Records are read twice (header rows and data rows), so pass records
+    staged as a table (see stage_table) rather than a fresh file scan.
+    """
+    positions = F.broadcast(header_positions(records, columns, retailer_column, retailer_marker))
+    rows = records.where(F.col("error").isNull() & (F.col("line_no") > F.lit(1))).join(positions, "source_file")
     values = [F.when(F.col(f"_pos_{c}") > 0, F.try_element_at("fields", F.col(f"_pos_{c}"))).alias(c)
               for c in columns]
-    return rows.where(F.col("line_no") > F.col("header_line")).select("source_file", "line_no", *values)
+    return rows.select("source_file", "line_no", *values)
 
 
 def file_errors(records: DataFrame) -> DataFrame:
