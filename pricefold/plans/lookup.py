@@ -32,8 +32,9 @@ def presented_offers(offers: DataFrame, aliases=None) -> DataFrame:
 
 
 def unique_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id (logged copies collapse)."""
-    return requests.select("request_id", "barcode").dropDuplicates(["request_id"])
+    """One row per request_id: logged copies are identical rows, so a plain
+    distinct collapses them (a hash aggregate, partial before the shuffle)."""
+    return requests.select("request_id", "barcode").distinct()
 
 
 def lookup_requests(requests: DataFrame, offers: DataFrame, aliases=None) -> DataFrame:
