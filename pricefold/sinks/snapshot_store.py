@@ -16,7 +16,7 @@ the same rows instead of adding a second copy.
 from __future__ import annotations
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -25,10 +25,13 @@ from pricefold.plans.ingest import RETAILER_COLUMNS, SNAPSHOT_COLUMNS
 MANIFEST = "_manifest"
 
 
-def version_name(landed_at: datetime, bundle: str) -> str:
-    """Version folder name that sorts in arrival order (landed_at, bundle)."""
+def version_name(landed_at_micros: int, bundle: str) -> str:
+    """Version folder name that sorts in arrival order (landed_at, bundle),
+    from the landing instant in microseconds since the epoch (UTC), so it
+    does not depend on any time zone setting."""
+    instant = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=landed_at_micros)
     safe = re.sub(r"[^A-Za-z0-9._-]", "_", bundle)
-    return f"{landed_at.strftime('%Y%m%dT%H%M%S%f')}_{safe}"
+    return f"{instant.strftime('%Y%m%dT%H%M%S%f')}_{safe}"
 
 
 def cluster_by_barcode(prices: DataFrame, num_partitions: int | None = None) -> DataFrame:
