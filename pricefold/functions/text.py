@@ -17,7 +17,9 @@ WHITESPACE_CODES = tuple(sorted(ord(c) for c in WHITESPACE_CHARS))
 
 
 def _is_space_code(code: Column) -> Column:
-    return code.isin(*WHITESPACE_CODES)
+    # One SQL array literal instead of one literal per code point keeps plan
+    # construction cheap (each literal would be a separate call into the JVM).
+    return F.array_contains(F.expr(f"array({', '.join(map(str, WHITESPACE_CODES))})"), code)
 
 
 def strip_blank(col: Column | str) -> Column:
