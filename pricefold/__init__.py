@@ -8,5 +8,3 @@ snapshot, and answers barcode lookups and description searches over it.
 Everything is expressed as DataFrame -> DataFrame or Column -> Column
 functions so Catalyst can prune, push down and plan the work.
 """
-
-__all__ = ["config"]

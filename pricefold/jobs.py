@@ -9,23 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pricefold.config import DEFAULT_SEARCH_LIMIT
+from pricefold.config import DEFAULT_SEARCH_LIMIT, PRICE_COLUMNS
 from pricefold.functions.calendar import feed_day, local_date
 from pricefold.functions.numbers import is_float_text, is_infinite_text, is_integer_text, parse_price
 from pricefold.functions.text import strip_blank
+from pricefold.operators.dedup import cheapest, last_write_wins
 from pricefold.operators.validation import bind_price_lines, classify_prices
 from pricefold.plans import lookup as lk
 from pricefold.plans.ingest import RETAILER_COLUMNS, SNAPSHOT_COLUMNS, BundleLoad
 from pricefold.plans.search import answer_searches, price_stats, search_term, top_products
 from pricefold.plans.snapshot import OFFER_COLUMNS, CurrentSnapshot, attach_retailers
-from pricefold.operators.dedup import cheapest, last_write_wins
+from pricefold.session import new_work_dir
+from pricefold.sinks.delimited import clean_rows, write_clean_feed
+from pricefold.sinks.snapshot_store import cluster_by_barcode, read_current, read_history
 from pricefold.sources.headers import price_header_bindings
 from pricefold.sources.manifest import archive_selection as select_archives, member_source
 from pricefold.sources.tables import FeedTables, bundle_arrivals, read_table
-from pricefold.session import new_work_dir
-from pricefold.sinks.snapshot_store import cluster_by_barcode, read_current, read_history
-from pricefold.sinks.delimited import clean_rows, write_clean_feed
-from pricefold.config import PRICE_COLUMNS
 from pricefold.streaming.refresh import refresh_snapshots
 from pricefold.streaming.requests import answer_stream, read_answers
 

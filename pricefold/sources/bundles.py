@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pricefold.config import DEFAULT_ALLOWED_RETAILERS
 from pricefold.session import ship_package
-from pricefold.sources.delimited import _open_binary, delimited_records, list_files
+from pricefold.sources.delimited import _open_binary, delimited_records
 from pricefold.sources.manifest import ARCHIVE_RETAILER_PATTERN, date_folders
 
 LISTING_SCHEMA = ("bundle string, bundle_path string, entry_path string, member_path string, "
