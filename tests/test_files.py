@@ -121,3 +121,23 @@ def test_request_stream_answers_each_id_once(spark, tmp_path, files):
     answer_stream(spark, stream, answer, "request_id", sink, ck)
     got = sorted((r.request_id, r.position) for r in read_answers(spark, sink).collect())
     assert got == [(1, 1), (1, 2), (2, 1), (3, 1), (3, 2), (5, 1)]
+
+
+def test_unreadable_bundle_keeps_previous_snapshot(spark, tmp_path):
+    import datetime
+
+    from feed_fixture import LANDED, feed_tables
+    from pricefold.sources.tables import FeedTables
+    from pricefold.streaming.refresh import load_and_publish
+
+    good = feed_tables(spark)
+    later = LANDED + datetime.timedelta(days=1)
+    broken = spark.createDataFrame([("feed_2024-01-05.zip", later, "", None, 0, "unreadable_bundle: bad zip")],
+                                   good.entries.schema)
+    tables = FeedTables(entries=good.entries.unionByName(broken), price_lines=good.price_lines,
+                        retailer_lines=good.retailer_lines, headers=good.headers)
+    store = str(tmp_path / "store")
+    published = load_and_publish(spark, tables.entries, tables, store)
+    assert len(published) == 1
+    prices, _ = read_current(spark, store)
+    assert prices.count() == 5
