@@ -17,9 +17,16 @@ WHITESPACE_CODES = tuple(sorted(ord(c) for c in WHITESPACE_CHARS))
 
 
 def _is_space_code(code: Column) -> Column:
-    # One SQL array literal instead of one literal per code point keeps plan
-    # construction cheap (each literal would be a separate call into the JVM).
-    return F.array_contains(F.expr(f"array({', '.join(map(str, WHITESPACE_CODES))})"), code)
+    return code.isin(*WHITESPACE_CODES)
+
+
+def _strip_sql(value: str) -> str:
+    """strip_blank as SQL text over the SQL expression `value`."""
+    codes = ", ".join(map(str, WHITESPACE_CODES))
+    chars = "".join(f"\\u{ord(c):04x}" for c in WHITESPACE_CHARS)
+    v = f"coalesce({value}, '')"
+    return (f"CASE WHEN ascii({v}) IN ({codes}) OR ascii(right({v}, 1)) IN ({codes}) "
+            f"THEN btrim({v}, '{chars}') ELSE {v} END")
 
 
 def strip_blank(col: Column | str) -> Column:
@@ -30,7 +37,11 @@ def strip_blank(col: Column | str) -> Column:
     point) and only values that need it go through btrim with the full
     character set, which is the expensive part.
     """
-    c = F.col(col) if isinstance(col, str) else col
+    if isinstance(col, str):
+        # A named column gets the whole rule as one SQL expression: built with
+        # a single call into the JVM, evaluated with a hashed IN list.
+        return F.expr(_strip_sql("`" + col.replace("`", "``") + "`"))
+    c = col
     value = F.coalesce(c, F.lit(""))
     edge = _is_space_code(F.ascii(value)) | _is_space_code(F.ascii(F.right(value, F.lit(1))))
     return F.when(edge, F.btrim(value, F.lit(WHITESPACE_CHARS))).otherwise(value)
