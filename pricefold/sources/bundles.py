@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pricefold.config import DEFAULT_ALLOWED_RETAILERS
 from pricefold.session import ship_package
-from pricefold.sources.delimited import _open_binary, delimited_records
+from pricefold.sources.delimited import _open_binary, delimited_records, spread_by_size
 from pricefold.sources.manifest import ARCHIVE_RETAILER_PATTERN, date_folders
 
 LISTING_SCHEMA = ("bundle string, bundle_path string, entry_path string, member_path string, "
@@ -150,12 +150,15 @@ def _scan_archives(sep: str):
 
 def scan_archives(archives: DataFrame, sep: str = "|", num_partitions: int | None = None) -> DataFrame:
     """Records of every member of every archive in `archives` (bundle,
-    bundle_path, entry_path, size_bytes).  Archives are spread over tasks by
-    a hash of (bundle, entry_path), so retailers are read in parallel."""
+    bundle_path, entry_path, size_bytes).  Archives are dealt out to tasks
+    in descending size, so retailers are read in parallel and the largest
+    archives land in different tasks."""
     spark = archives.sparkSession
     ship_package(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return archives.repartition(n, "bundle", "entry_path").mapInArrow(_scan_archives(sep), RECORD_SCHEMA)
+    keyed = archives.withColumn("path", F.concat_ws("/", "bundle_path", "entry_path"))
+    return (spread_by_size(keyed, "size_bytes", n).drop("path")
+            .mapInArrow(_scan_archives(sep), RECORD_SCHEMA))
 
 
 def scan_bundles(spark: SparkSession, landing: str, allowed: Sequence[int] = DEFAULT_ALLOWED_RETAILERS,

@@ -21,7 +21,7 @@ import sys
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from pricefold.session import ship_package
 
@@ -124,16 +124,26 @@ def _file_reader(sep: str, name_column: str):
     return read
 
 
+def spread_by_size(files: DataFrame, size_column: str, n: int) -> DataFrame:
+    """Deal files out to `n` tasks round-robin in descending size, so large
+    files land in different tasks.  The listing has one row per file, so the
+    ordering window over it is small."""
+    order = Window.orderBy(F.col(size_column).desc_nulls_last(), F.col("path"))
+    slot = (F.row_number().over(order) - 1) % F.lit(n)
+    return files.withColumn("_slot", slot).repartition(n, "_slot").drop("_slot")
+
+
 def read_delimited(files: DataFrame, sep: str = "|", name_column: str = "path",
                    num_partitions: int | None = None) -> DataFrame:
-    """Records of every file in `files` (a DataFrame with `path` and the
-    column giving the source name).  Each file is read whole by one task,
-    streaming; files are spread over tasks by a hash of the path."""
+    """Records of every file in `files` (a DataFrame with `path`, the column
+    giving the source name and optionally `length` in bytes).  Each file is
+    read whole by one task, streaming; large files go to different tasks."""
     spark = files.sparkSession
     ship_package(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = files.select("path", name_column).repartition(n, "path")
-    return spread.mapInArrow(_file_reader(sep, name_column), LINE_SCHEMA)
+    sized = files if "length" in files.columns else files.withColumn("length", F.lit(0).cast("bigint"))
+    spread = spread_by_size(sized.select("path", name_column, "length"), "length", n)
+    return spread.select("path", name_column).mapInArrow(_file_reader(sep, name_column), LINE_SCHEMA)
 
 
 def _normal(name: Column) -> Column:
