@@ -44,6 +44,18 @@ class FeedTables:
             headers=read_table(spark, root, "file_headers"),
         )
 
+    def only_bundles(self, bundles: list[str]) -> "FeedTables":
+        """Restrict every table to a few bundles (an IN filter on a literal
+        list, pushed to the Parquet scans)."""
+        cond = F.col("bundle").isin(list(bundles))
+        return FeedTables(
+            entries=self.entries.where(cond),
+            price_lines=self.price_lines.where(cond),
+            retailer_lines=self.retailer_lines.where(cond),
+            headers=self.headers.where(cond),
+            read_errors=None if self.read_errors is None else self.read_errors.where(cond),
+        )
+
     def only_bundle(self, bundle: str) -> "FeedTables":
         """Restrict every table to one bundle.  The equality on a literal
         reaches the Parquet scans as a pushed filter, so row groups and (with a
