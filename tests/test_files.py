@@ -141,3 +141,28 @@ def test_unreadable_bundle_keeps_previous_snapshot(spark, tmp_path):
     assert len(published) == 1
     prices, _ = read_current(spark, store)
     assert prices.count() == 5
+
+
+def test_clustered_layout_gives_disjoint_barcode_ranges(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    from pricefold.sinks.snapshot_store import cluster_by_barcode
+
+    prices = spark.range(0, 5000).select(
+        F.lit(9).alias("retailer_id"), (F.col("id") % 3).cast("int").alias("banner_id"),
+        F.format_string("779%010d", (F.col("id") * 7919) % 100000).alias("barcode"),
+        F.lit(1).cast("decimal(10,2)").alias("list_price"), F.lit("x").alias("description"),
+        F.lit(None).cast("string").alias("brand"))
+    folder = str(tmp_path / "layout")
+    cluster_by_barcode(prices, num_partitions=8).write.parquet(folder)
+    ranges = []
+    for name in sorted(os.listdir(folder)):
+        if name.endswith(".parquet"):
+            meta = pq.ParquetFile(os.path.join(folder, name)).metadata
+            col = meta.schema.names.index("barcode")
+            stats = [meta.row_group(i).column(col).statistics for i in range(meta.num_row_groups)]
+            ranges.append((min(s.min for s in stats), max(s.max for s in stats)))
+    ranges.sort()
+    assert len(ranges) > 1
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert spark.read.parquet(folder).count() == 5000
