@@ -47,12 +47,13 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
 
 def minhash(shingles: np.ndarray) -> np.ndarray:
-    """Smallest value of the set under each of the hash functions."""
+    """Low 16 bits of the smallest value of the set under each of the hash
+    functions: different minima agree in them once in 65,536 times."""
     least = np.full(SIGNATURE, 0xFFFFFFFF, np.uint32)
     for start in range(0, len(shingles), 4096):
         part = shingles[start:start + 4096]
         least = np.minimum(least, ((_MULTIPLIERS[:, None] * part) >> np.uint64(32)).min(axis=1).astype(np.uint32))
-    return least
+    return least.astype(np.uint16)
 
 
 def least_matches(threshold: float, miss: float) -> np.ndarray:
@@ -82,7 +83,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     salt = np.arange(BANDS, dtype=np.uint64)
     for batch in batches:
         if batch.num_rows:
-            values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).astype(np.uint64)
+            values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).astype(np.uint64)
             keys = salt + np.uint64(1)
             for k in range(BAND_ROWS):
                 keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values.reshape(-1, BANDS, BAND_ROWS)[:, :, k])
@@ -101,7 +102,7 @@ def _links(rows: DataFrame, threshold: float, miss: float) -> DataFrame:
         ids = table["doc_id"].to_numpy()
         probe = table["probe"].to_numpy(zero_copy_only=False)
         component = table["component"].to_numpy().copy()
-        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, SIGNATURE)
+        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, SIGNATURE)
         sets: dict[int, np.ndarray] = {}
 
         def shingles(row: int) -> np.ndarray:
