@@ -166,7 +166,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, miss: float = 1e-4
     buckets = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
     clusters = stage_table(bands.join(buckets, "band").select("leader", "doc_id").distinct()
                            .join(sketches.select("doc_id", "n_shingles").dropDuplicates(["doc_id"]), "doc_id"), "clusters")
-    met = clusters.select("doc_id").distinct()
+    # Candidates grow with the documents, so they are always met by a shuffle.
+    met = clusters.select("doc_id").distinct().hint("merge")
     documents = stage_table(sketches.select("doc_id", "signature").join(met, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                             .join(texts.join(met, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "doc_id"), "candidates")
 
