@@ -21,7 +21,7 @@ from pricefold.plans.search import answer_searches, price_stats, search_term, to
 from pricefold.plans.snapshot import OFFER_COLUMNS, CurrentSnapshot, attach_retailers
 from pricefold.session import new_work_dir
 from pricefold.sinks.delimited import clean_rows, write_clean_feed
-from pricefold.sinks.snapshot_store import cluster_by_barcode, read_current, read_history
+from pricefold.sinks.snapshot_store import cluster_by_barcode, publish, read_current, read_history, read_version
 from pricefold.sources.headers import price_header_bindings
 from pricefold.sources.manifest import archive_selection as select_archives, member_source
 from pricefold.sources.tables import FeedTables, bundle_arrivals, read_table
@@ -37,7 +37,17 @@ def _load(spark: SparkSession, root: str) -> BundleLoad:
 
 
 def _current(spark: SparkSession, root: str) -> CurrentSnapshot:
-    return CurrentSnapshot(FeedTables.read(spark, root))
+    """The last landed bundle, published once per application and folder and
+    then served from its stored, barcode-sorted prices."""
+    snapshot = CurrentSnapshot(FeedTables.read(spark, root))
+    key = (spark.sparkContext.applicationId, root, snapshot.bundle)
+    if key not in _PUBLISHED:
+        _PUBLISHED[key] = publish(spark, new_work_dir(spark, "current"), "current", snapshot.prices, snapshot.retailers,
+                                  snapshot.bundle or "")
+    return snapshot.served_from(*read_version(spark, _PUBLISHED[key]))
+
+
+_PUBLISHED: dict[tuple, str] = {}
 
 
 # -- archives, headers and validation -------------------------------------------------
@@ -308,13 +318,19 @@ def daily_feed_choice(spark: SparkSession, root: str) -> DataFrame:
 
 # -- published snapshots and streams --------------------------------------------------
 
+def _stream_path(root: str, name: str) -> str:
+    """A table's path as a pattern (of one match): file streams take a single
+    file, as well as a folder of part files, only by pattern."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def _refreshed_store(spark: SparkSession, root: str, name: str) -> str:
     """Run the snapshot refresh over the folder's bundle listing into a fresh
     work folder under the checkpoint root (the store is <work>/store) and
     return the work folder."""
     work = new_work_dir(spark, name)
-    refresh_snapshots(spark, root, FeedTables.read(spark, root), f"{work}/store",
-                      f"{work}/refresh-checkpoint", listing_glob="bundle_entries.parquet")
+    refresh_snapshots(spark, _stream_path(root, "bundle_entries"), FeedTables.read(spark, root), f"{work}/store",
+                      f"{work}/refresh-checkpoint")
     return work
 
 
@@ -343,7 +359,7 @@ def lookup_layout(spark: SparkSession, root: str) -> DataFrame:
 
 def _stream_folder(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     return (spark.readStream.format("parquet").schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet").option("maxFilesPerTrigger", 1).load(root))
+            .option("maxFilesPerTrigger", 1).load(_stream_path(root, name)))
 
 
 def lookup_request_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from pricefold.config import DEFAULT_STORE_ALIASES, NOT_FOUND_MESSAGE
 from pricefold.functions.labels import display_name, price_label, store_name
-from pricefold.operators.joins import join_splitting_hot_keys
 from pricefold.operators.ranking import positions_in_small_groups
 
 DOCUMENT_OFFER_FIELDS = ("retailer_id", "banner_id", "store_name", "price_label")
@@ -41,19 +40,19 @@ def lookup_requests(requests: DataFrame, offers: DataFrame, aliases=None) -> Dat
     """Every request's offers in document order: one row per (request_id,
     offer).  The request's barcode must equal the offer's exactly.
 
-    A few barcodes can draw a large share of all requests; those are joined
-    by broadcasting their (bounded) offers instead of shuffling them.
+    A few barcodes can draw a large share of all requests; adaptive execution
+    splits their partitions.
     """
     shown = presented_offers(offers, aliases).select(
         "barcode", "position", "retailer_id", "banner_id", "store_name", "price_label", "list_price")
-    return join_splitting_hot_keys(unique_requests(requests), shown, ["barcode"], "inner").select(
+    return unique_requests(requests).join(shown, "barcode").select(
         "request_id", "barcode", "position", "retailer_id", "banner_id", "store_name",
         "price_label", "list_price")
 
 
 def lookup_barcode(offers: DataFrame, barcode: str, aliases=None) -> DataFrame:
-    """One barcode's offers in document order.  The equality on a literal is
-    pushed through the dedup window down to the Parquet scan."""
+    """One barcode's offers in document order.  Over stored prices the
+    equality reaches the Parquet scan, which skips files by their statistics."""
     return (presented_offers(offers.where(F.col("barcode") == F.lit(barcode)), aliases)
             .select("barcode", "position", "retailer_id", "banner_id", "store_name", "price_label"))
 
@@ -117,7 +116,7 @@ def document_json(documents: DataFrame) -> DataFrame:
 def lookup_responses(requests: DataFrame, documents_json: DataFrame) -> DataFrame:
     """Every distinct request's full response: 200 with the document, or 404
     with the not-found body echoing the requested text."""
-    answered = join_splitting_hot_keys(unique_requests(requests), documents_json, ["barcode"], "left")
+    answered = unique_requests(requests).join(documents_json, "barcode", "left")
     not_found = F.to_json(F.struct(F.lit(NOT_FOUND_MESSAGE).alias("error"),
                                    F.col("barcode").alias("id_producto")))
     return answered.select(

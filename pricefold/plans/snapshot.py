@@ -54,6 +54,11 @@ class CurrentSnapshot:
         scoped = tables.only_bundle(self.bundle if self.bundle is not None else "")
         self.load = BundleLoad(scoped, allowed)
 
+    def served_from(self, prices: DataFrame, retailers: DataFrame) -> "CurrentSnapshot":
+        """Read prices and retailers from stored tables instead of the load."""
+        self.prices, self.retailers = prices, retailers
+        return self
+
     @cached_property
     def prices(self) -> DataFrame:
         return self.load.prices.select(*SNAPSHOT_COLUMNS)

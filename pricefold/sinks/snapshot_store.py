@@ -3,19 +3,20 @@
 Parquet overwrites are not atomic and two tables (prices and retailers) must
 change together.  Each load therefore writes a new version folder
 
-    <store>/versions/<version>/prices/
-    <store>/versions/<version>/retailers/
-    <store>/versions/<version>/_manifest/     written last
+    <store>/versions/<version>/<attempt>/prices/
+    <store>/versions/<version>/<attempt>/retailers/
+    <store>/versions/<version>/_manifest/     written last, names the attempt
 
 and readers take the greatest version whose manifest exists.  A version is
-named after what it loads (arrival time and bundle), so writing it again,
-for example when a stream batch is retried, rewrites the same folder with
-the same rows instead of adding a second copy.
+named after what it loads (arrival time and bundle) and never changes once it
+is complete: publishing it again, for example when a stream batch is retried,
+leaves it as it is, and a retry after a failure writes to a folder of its own.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -46,34 +47,36 @@ def cluster_by_barcode(prices: DataFrame, num_partitions: int | None = None) ->
 
 def publish(spark: SparkSession, store: str, version: str, prices: DataFrame,
             retailers: DataFrame, bundle: str) -> str:
-    """Write one complete version: both tables, then the manifest.  Returns
-    the version folder."""
-    folder = f"{store.rstrip('/')}/versions/{version}"
-    cluster_by_barcode(prices.select(*SNAPSHOT_COLUMNS)).write.mode("overwrite").parquet(f"{folder}/prices")
-    retailers.select(*RETAILER_COLUMNS).coalesce(1).write.mode("overwrite").parquet(f"{folder}/retailers")
-    manifest = spark.createDataFrame([(version, bundle)], "version string, bundle string")
-    manifest.coalesce(1).write.mode("overwrite").json(f"{folder}/{MANIFEST}")
-    return folder
+    """Write one complete version, both tables and then the manifest, unless
+    it is there already.  Returns the folder of its tables."""
+    done = published_versions(spark, store).where(F.col("version") == version).first()
+    if done is not None:
+        return done["folder"]
+    attempt = uuid.uuid4().hex[:12]
+    home = f"{store.rstrip('/')}/versions/{version}"
+    cluster_by_barcode(prices.select(*SNAPSHOT_COLUMNS)).write.parquet(f"{home}/{attempt}/prices")
+    retailers.select(*RETAILER_COLUMNS).coalesce(1).write.parquet(f"{home}/{attempt}/retailers")
+    manifest = spark.createDataFrame([(version, bundle, attempt)], "version string, bundle string, attempt string")
+    manifest.coalesce(1).write.mode("overwrite").json(f"{home}/{MANIFEST}")
+    return f"{home}/{attempt}"
 
 
 def published_versions(spark: SparkSession, store: str) -> DataFrame:
     """(version, bundle, folder) of every complete version."""
-    pattern = f"{store.rstrip('/')}/versions/*/{MANIFEST}"
+    versions = f"{store.rstrip('/')}/versions"
     try:
-        found = spark.read.schema("version string, bundle string").json(pattern)
+        found = spark.read.schema("version string, bundle string, attempt string").json(f"{versions}/*/{MANIFEST}")
     except Exception as exc:  # no version written yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], "version string, bundle string, folder string")
         raise
-    return found.withColumn("folder", F.concat(F.lit(f"{store.rstrip('/')}/versions/"), F.col("version")))
+    return found.select("version", "bundle", F.concat_ws("/", F.lit(versions), "version", "attempt").alias("folder"))
 
 
 def current_version(spark: SparkSession, store: str) -> str | None:
     """Folder of the newest complete version, or None."""
-    row = published_versions(spark, store).agg(F.max("version").alias("v")).first()
-    if row is None or row["v"] is None:
-        return None
-    return f"{store.rstrip('/')}/versions/{row['v']}"
+    row = published_versions(spark, store).agg(F.max_by("folder", "version").alias("folder")).first()
+    return None if row is None else row["folder"]
 
 
 def read_current(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
@@ -81,6 +84,11 @@ def read_current(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]
     folder = current_version(spark, store)
     if folder is None:
         raise FileNotFoundError(f"no complete snapshot version under {store}")
+    return read_version(spark, folder)
+
+
+def read_version(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(prices, retailers) in the folder that publish returned."""
     return spark.read.parquet(f"{folder}/prices"), spark.read.parquet(f"{folder}/retailers")
 
 
@@ -88,8 +96,9 @@ def read_history(spark: SparkSession, store: str) -> DataFrame:
     """Prices of every complete version side by side, tagged with version and
     bundle.  Versions are read through their folder path, so a half-written
     version (no manifest yet) is never included."""
-    versions = published_versions(spark, store)
+    place = r"/versions/([^/]+/[^/]+)"
+    versions = published_versions(spark, store).withColumn("_attempt", F.regexp_extract("folder", place, 1)).drop("folder")
     prices = (spark.read.option("basePath", f"{store.rstrip('/')}/versions")
-              .parquet(f"{store.rstrip('/')}/versions/*/prices")
-              .withColumn("version", F.regexp_extract(F.col("_metadata.file_path"), r"/versions/([^/]+)/prices/", 1)))
-    return prices.join(versions.select("version", "bundle"), "version", "inner")
+              .parquet(f"{store.rstrip('/')}/versions/*/*/prices")
+              .withColumn("_attempt", F.regexp_extract(F.col("_metadata.file_path"), place, 1)))
+    return prices.join(versions, "_attempt").drop("_attempt")

@@ -18,10 +18,13 @@ An unreadable inner archive becomes one 'corrupt' row and the others go on.
 
 from __future__ import annotations
 
+import csv
 import io
 import shutil
+import sys
 import tempfile
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -39,6 +42,9 @@ RECORD_SCHEMA = ("bundle string, entry_path string, member_path string, source_f
 # Inner archives larger than this are copied to task-local disk before reading.
 SPOOL_BYTES = 64 << 20
 BATCH_ROWS = 8192
+# What opening or reading an archive raises when it is no ZIP, cut short,
+# damaged, encrypted (RuntimeError) or compressed by an unknown method.
+UNREADABLE = (OSError, zipfile.BadZipFile, EOFError, zlib.error, RuntimeError, NotImplementedError)
 
 
 def _bundle_name(path: str) -> str:
@@ -121,6 +127,7 @@ def _scan_archives(sep: str):
                         ("fields", pa.list_(pa.string())), ("error", pa.string())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(sys.maxsize)
         rows = []
         for batch in batches:
             for item in batch.to_pylist():
@@ -140,7 +147,7 @@ def _scan_archives(sep: str):
                                         yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows],
                                                                          schema=schema)
                                         rows.clear()
-                except (OSError, zipfile.BadZipFile, EOFError) as exc:
+                except UNREADABLE as exc:
                     rows.append((bundle, entry, None, None, 0, None, f"corrupt: {exc}"[:200]))
         if rows:
             yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema=schema)
@@ -184,6 +191,10 @@ def feed_tables_from_scan(listing: DataFrame, records: DataFrame):
     from pricefold.sources.tables import FeedTables
 
     records = stage_table(records, "scanned-records")
+    # An archive with any member that cannot be read is skipped whole.
+    damaged = records.where(F.col("member_path").isNull()).select("bundle", "entry_path").distinct()
+    records = records.join(damaged, ["bundle", "entry_path"], "left_anti").unionByName(
+        records.where(F.col("member_path").isNull()))
     listing = stage_table(listing, "scanned-listing")
     arrivals = listing.groupBy("bundle").agg(F.first("landed_at").alias("landed_at"))
     opened = records.where(F.col("member_path").isNotNull()).select(

@@ -96,9 +96,8 @@ def delimited_records(name: str, stream, sep: str = "|") -> Iterator[tuple]:
 
 
 def _file_reader(sep: str, name_column: str):
-    csv.field_size_limit(sys.maxsize)
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(sys.maxsize)  # a setting of each worker process
         rows: list[tuple] = []
 
         def flush():

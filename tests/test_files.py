@@ -88,15 +88,15 @@ def test_store_publishes_complete_versions_only(spark, tmp_path):
     publish(spark, store, "20240102T000000000000_b", *snapshot(spark, "2.00"), bundle="b")
     # a newer version whose manifest was never written stays invisible
     prices, _ = snapshot(spark, "3.00")
-    prices.write.parquet(f"{store}/versions/20240103T000000000000_c/prices")
+    prices.write.parquet(f"{store}/versions/20240103T000000000000_c/attempt/prices")
     current, _ = read_current(spark, store)
     assert [r.list_price for r in current.collect()] == [decimal.Decimal("2.00")]
-    # writing a version again replaces it
+    # a complete version never changes, also when it is published again
     publish(spark, store, "20240102T000000000000_b", *snapshot(spark, "2.50"), bundle="b")
-    assert [r.list_price for r in read_current(spark, store)[0].collect()] == [decimal.Decimal("2.50")]
+    assert [r.list_price for r in read_current(spark, store)[0].collect()] == [decimal.Decimal("2.00")]
     history = read_history(spark, store).select("bundle", *SNAPSHOT_COLUMNS).collect()
     assert sorted((h.bundle, h.list_price) for h in history) == [("a", decimal.Decimal("1.00")),
-                                                                  ("b", decimal.Decimal("2.50"))]
+                                                                  ("b", decimal.Decimal("2.00"))]
 
 
 @pytest.mark.parametrize("files", [1, 3])
