@@ -14,21 +14,27 @@ from pricefold.functions.calendar import feed_day, local_date
 from pricefold.functions.numbers import is_float_text, is_infinite_text, is_integer_text, parse_price
 from pricefold.functions.text import strip_blank
 from pricefold.operators.dedup import cheapest, last_write_wins
+from pricefold.operators.history import HISTORY_SCHEMA, in_force, merge_retailers, numbered_versions
+from pricefold.operators.history import price_changes as follow_prices
 from pricefold.operators.validation import bind_price_lines, classify_prices
 from pricefold.plans import lookup as lk
 from pricefold.plans.ingest import RETAILER_COLUMNS, SNAPSHOT_COLUMNS, BundleLoad
 from pricefold.plans.search import answer_searches, price_stats, search_term, top_products
 from pricefold.plans.snapshot import OFFER_COLUMNS, CurrentSnapshot, attach_retailers
-from pricefold.session import new_work_dir
+from pricefold.session import new_work_dir, stage_table
 from pricefold.sinks.delimited import clean_rows, write_clean_feed
-from pricefold.sinks.snapshot_store import cluster_by_barcode, publish, read_current, read_history, read_version
+from pricefold.sinks.snapshot_store import (cluster_by_barcode, current_version, publish, read_current, read_history,
+                                            read_version)
+from pricefold.sources.bundle_contents import open_bundles
 from pricefold.sources.headers import price_header_bindings
 from pricefold.sources.manifest import archive_selection as select_archives, member_source
 from pricefold.sources.tables import FeedTables, bundle_arrivals, read_table
-from pricefold.streaming.refresh import refresh_snapshots
+from pricefold.streaming.refresh import load_and_publish, publish_bundle_files, refresh_snapshots
 from pricefold.streaming.requests import answer_stream, read_answers
 
 REQUEST_SCHEMA = "request_id bigint, requested_at timestamp, barcode string, client string"
+PUBLISHED_SCHEMA = ("bundle string, retailer_id int, banner_id int, barcode string, list_price decimal(10,2), "
+                    "description string, brand string, legal_name string, banner_name string")
 SEARCH_SCHEMA = "search_id bigint, asked_at timestamp, term string, max_results int"
 
 
@@ -137,9 +143,9 @@ def staged_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_export(spark: SparkSession, root: str) -> DataFrame:
     """Write every selected, unfailed price file's valid lines as a clean
-    six-column pipe-delimited file (one folder per source file) under the
+    six-column pipe-delimited file (one per source file) under the
     checkpoint root, and return the rows written."""
-    rows = clean_rows(_load(spark, root).counted)
+    rows = stage_table(clean_rows(_load(spark, root).counted), "clean-rows")
     write_clean_feed(rows, new_work_dir(spark, "clean-export"))
     return rows.select("source_file", "line_no", *PRICE_COLUMNS)
 
@@ -165,11 +171,7 @@ def retailer_merge(spark: SparkSession, root: str) -> DataFrame:
     """All bundles' retailer lines merged in arrival order, last write winning."""
     load = _load(spark, root)
     arrivals = bundle_arrivals(load.tables.entries)
-    kept = load.retailer_lines.where("kept").join(arrivals, "bundle", "inner").select(
-        "landed_at", "bundle", "source_file", "line_no", "retailer_id", "banner_id",
-        F.col("comercio_razon_social").alias("legal_name"),
-        F.col("comercio_bandera_nombre").alias("banner_name"),
-        F.col("comercio_bandera_url").alias("banner_url"))
+    kept = load.retailer_rows.join(arrivals, "bundle", "inner")
     return (last_write_wins(kept, ["retailer_id", "banner_id"], ["landed_at", "bundle", "source_file", "line_no"])
             .select(*RETAILER_COLUMNS, F.col("bundle").alias("last_bundle")))
 
@@ -270,6 +272,24 @@ def search_products(spark: SparkSession, root: str) -> DataFrame:
     return answer_searches(read_table(spark, root, "search_requests"), stats)
 
 
+def banner_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """For every two banners of the current snapshot: the barcodes both offer,
+    at how many of them the first is cheaper or dearer, and both totals."""
+    snapshot = _current(spark, root)
+    banner = ("retailer_id", "banner_id")
+    offers = snapshot.prices.join(snapshot.retailers.select(*banner), list(banner), "left_semi").select(
+        "barcode", *banner, "list_price")
+    others = offers.select("barcode", *[F.col(c).alias(f"other_{c}") for c in (*banner, "list_price")])
+    comes_first = F.struct(*banner) < F.struct(*[F.col(f"other_{c}") for c in banner])
+    price, other_price = F.col("list_price"), F.col("other_list_price")
+    return (offers.join(others, "barcode").where(comes_first)
+            .groupBy(*banner, *[f"other_{c}" for c in banner])
+            .agg(F.count(F.lit(1)).alias("n_shared"), F.count_if(price < other_price).alias("n_cheaper"),
+                 F.count_if(price > other_price).alias("n_dearer"),
+                 F.sum(price).cast("decimal(20,2)").alias("total"),
+                 F.sum(other_price).cast("decimal(20,2)").alias("other_total")))
+
+
 # -- audits of raw values ---------------------------------------------------------
 
 def strip_blank_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -348,6 +368,72 @@ def price_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
     return history.select("version", "bundle", *SNAPSHOT_COLUMNS)
 
 
+def _all_versions(spark: SparkSession, root: str) -> str:
+    """The store with every bundle's snapshot, published once per application
+    and folder."""
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _PUBLISHED:
+        tables, store = FeedTables.read(spark, root), new_work_dir(spark, "versions")
+        load_and_publish(spark, tables.entries, tables, store)
+        _PUBLISHED[key] = store
+    return _PUBLISHED[key]
+
+
+def price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per retailer, banner and barcode, the price in each published version
+    next to the one in the version before."""
+    versions = numbered_versions(bundle_arrivals(read_table(spark, root, "bundle_entries")))
+    return follow_prices(read_history(spark, _all_versions(spark, root)).drop("version"), versions)
+
+
+def replayed_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged barcode request answered from the snapshot in force when it
+    was asked: the number of offers and the cheapest."""
+    store = _all_versions(spark, root)
+    banner = ["bundle", "retailer_id", "banner_id"]
+    offers = read_history(spark, store).join(read_history(spark, store, "retailers").select(*banner), banner, "left_semi")
+    answers = offers.groupBy("bundle", "barcode").agg(
+        F.count(F.lit(1)).alias("n_offers"), F.min(F.struct("list_price", "retailer_id", "banner_id")).alias("best"))
+    requests = read_table(spark, root, "barcode_requests").select("request_id", "requested_at", "barcode") \
+        .dropDuplicates(["request_id"])
+    asked = in_force(requests, bundle_arrivals(read_table(spark, root, "bundle_entries")), "requested_at")
+    return asked.join(answers, ["bundle", "barcode"], "left").select(
+        "request_id", "barcode", "bundle", F.coalesce("n_offers", F.lit(0)).cast("bigint").alias("n_offers"), "best.*")
+
+
+def retailer_history(spark: SparkSession, root: str) -> DataFrame:
+    """The retailer dimension's history, merged and stored bundle by bundle in
+    arrival order: one row per banner and period without a change."""
+    retailers = read_history(spark, _all_versions(spark, root), "retailers")
+    arrivals = bundle_arrivals(read_table(spark, root, "bundle_entries")).orderBy("landed_at", "bundle").collect()
+    history = spark.createDataFrame([], HISTORY_SCHEMA)
+    for bundle in [row["bundle"] for row in arrivals]:
+        arrived = retailers.where(F.col("bundle") == F.lit(bundle))
+        history = stage_table(merge_retailers(history, arrived, bundle), "retailer-history")
+    return history
+
+
+def bundle_scan_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed bundle file: whether it can be read, its archives found,
+    opened, omitted and unreadable, and the member files read."""
+    return open_bundles(read_table(spark, root, "bundle_files")).report
+
+
+def publish_landed_bundles(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed bundle files, load and publish each readable one in
+    arrival order, and return the prices published in the end with their
+    retailer's names."""
+    work = new_work_dir(spark, "landed-bundles")
+    publish_bundle_files(spark, _stream_path(root, "bundle_files"), f"{work}/store", f"{work}/checkpoint")
+    current = current_version(spark, f"{work}/store")
+    if current is None:
+        return spark.createDataFrame([], PUBLISHED_SCHEMA)
+    prices, retailers = read_version(spark, current["folder"])
+    names = retailers.select("retailer_id", "banner_id", "legal_name", "banner_name")
+    return prices.join(names, ["retailer_id", "banner_id"], "left").select(
+        F.lit(current["bundle"]).alias("bundle"), *SNAPSHOT_COLUMNS, "legal_name", "banner_name")
+
+
 def lookup_layout(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the current price snapshot clustered and sorted by barcode and
     read it back; lookups of a few barcodes then skip files and row groups by

@@ -1,4 +1,4 @@
-"""Whole-file failure: a price file loads completely or not at all."""
+"""Whole-file failure: a file loads completely or not at all."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ def failed_files(classified: DataFrame) -> DataFrame:
 def without_failed_files(classified: DataFrame, failed: DataFrame) -> DataFrame:
     """Lines of files that did not fail.
 
-    The failed-file list has at most one row per price file named in the
+    The failed-file list has at most one row per file named in the
     bundle listing, so it is broadcast: the lines are filtered where they are
     read and never shuffled by file (one file can hold a large share of all
     lines).

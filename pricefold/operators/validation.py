@@ -94,18 +94,21 @@ def classify_prices(bound: DataFrame,
 
 def classify_retailers(lines: DataFrame,
                        allowed: Sequence[int] = DEFAULT_ALLOWED_RETAILERS) -> DataFrame:
-    """Add `kept` and the parsed retailer_id and banner_id of retailer lines.
+    """Add `kept`, `fatal` and the parsed retailer_id and banner_id of retailer
+    lines.
 
     A line is dropped, uncounted, when its retailer id is blank, not an
     integer or not allowed, or its banner id is blank or not an integer.  Ids
     are compared after stripping whitespace; text fields are left untouched.
+    A line that passes is fatal instead of kept when its banner does not fit
+    32 bits, so that it cannot be stored.
     """
     retailer = strip_blank("id_comercio")
     banner = strip_blank("id_bandera")
     retailer_value = _int_value(retailer, "bigint")
     banner_value = _int_value(banner, "int")
-    kept = (F.coalesce(retailer_value.isin(list(allowed)), F.lit(False))
-            & banner_value.isNotNull())
-    return (lines.withColumn("kept", kept)
+    passes = F.coalesce(retailer_value.isin(list(allowed)), F.lit(False)) & is_integer_text(banner)
+    kept = passes & banner_value.isNotNull()
+    return (lines.withColumn("kept", kept).withColumn("fatal", passes & banner_value.isNull())
             .withColumn("retailer_id", F.when(kept, retailer_value.cast("int")))
             .withColumn("banner_id", F.when(kept, banner_value)))

@@ -78,10 +78,13 @@ class BundleLoad:
             may_be_fatal(F.col("productos_precio_lista"), F.col("id_bandera")))
         by_value = failed_files(classify_prices(bind_price_lines(lines, self.file_bindings), self.allowed)) \
             .withColumn("reason", F.lit("unstorable_value"))
+        return self._with_unread(by_value, self.price_files)
+
+    def _with_unread(self, by_value: DataFrame, files: DataFrame) -> DataFrame:
+        """Files that fail by value, and those of `files` not readable whole."""
         if self.tables.read_errors is None:
             return by_value
-        selected = self.price_files.select("source_file")
-        unread = (self.tables.read_errors.join(selected, "source_file", "left_semi")
+        unread = (self.tables.read_errors.join(files.select("source_file"), "source_file", "left_semi")
                   .join(by_value.select("source_file"), "source_file", "left_anti")
                   .select("bundle", "source_file", F.lit(0).cast("bigint").alias("fatal_lines"),
                           F.col("error_line").cast("bigint").alias("first_fatal_line"),
@@ -122,15 +125,27 @@ class BundleLoad:
         return classify_retailers(lines, self.allowed)
 
     @cached_property
-    def retailers(self) -> DataFrame:
-        """Retailer dimension per bundle: last write wins per (retailer,
-        banner), by (source_file, line_no); names copied exactly."""
-        kept = self.retailer_lines.where("kept").select(
+    def retailer_failures(self) -> DataFrame:
+        """Selected retailer files that fail whole, with the reason (see
+        failure_reasons)."""
+        by_value = failed_files(self.retailer_lines).withColumn("reason", F.lit("unstorable_value"))
+        return self._with_unread(by_value, selected_members(self.selection, "comercio"))
+
+    @cached_property
+    def retailer_rows(self) -> DataFrame:
+        """Kept lines of retailer files that did not fail, under the
+        dimension's column names."""
+        return without_failed_files(self.retailer_lines.where("kept"), self.retailer_failures).select(
             "bundle", "source_file", "line_no", "retailer_id", "banner_id",
             F.col("comercio_razon_social").alias("legal_name"),
             F.col("comercio_bandera_nombre").alias("banner_name"),
             F.col("comercio_bandera_url").alias("banner_url"))
-        return last_write_wins(kept, ["bundle", "retailer_id", "banner_id"],
+
+    @cached_property
+    def retailers(self) -> DataFrame:
+        """Retailer dimension per bundle: last write wins per (retailer,
+        banner), by (source_file, line_no); names copied exactly."""
+        return last_write_wins(self.retailer_rows, ["bundle", "retailer_id", "banner_id"],
                                ["source_file", "line_no"]).select("bundle", *RETAILER_COLUMNS)
 
     # -- reports ------------------------------------------------------------
@@ -159,7 +174,9 @@ class BundleLoad:
 
     @cached_property
     def summary(self) -> DataFrame:
-        """One closing line per bundle."""
+        """One closing line per bundle.  Prices and rejects come from one pass
+        over the lines: lines are counted per key of the snapshot, rejected
+        ones under a null key."""
         sel = self.selection
         decisions = sel.groupBy("bundle").agg(
             F.count_if((F.col("decision") == F.lit("selected")) & F.col("price_member").isNotNull())
@@ -167,26 +184,34 @@ class BundleLoad:
             F.count_if(F.col("decision") == F.lit("omitted")).alias("omitted_archives"),
             F.count_if(F.col("decision") == F.lit("unreadable")).alias("unreadable_archives"))
         retailers = self.retailers.groupBy("bundle").agg(F.count(F.lit(1)).alias("retailer_rows"))
-        prices = self.prices.groupBy("bundle").agg(F.count(F.lit(1)).alias("price_rows"))
-        rejects = self.reject_report.groupBy("bundle").agg(
-            sum(F.sum(F.col(r)) for r in REJECT_REASONS).alias("rejected_lines"))
+        valid = F.col("reject_reason").isNull()
+        keys = self.counted.groupBy("bundle", *[F.when(valid, F.col(k)).alias(k) for k in PRICE_KEY[1:]]).agg(
+            F.count(F.lit(1)).alias("lines"))
+        prices = keys.groupBy("bundle").agg(
+            F.count("barcode").alias("price_rows"),
+            F.sum(F.when(F.col("barcode").isNull(), F.col("lines"))).alias("rejected_lines"))
         failed = self.failed.groupBy("bundle").agg(F.count(F.lit(1)).alias("failed_files"))
         out = decisions
-        for part in (retailers, prices, rejects, failed):
+        for part in (retailers, prices, failed):
             out = out.join(part, "bundle", "left")
         cols = ["archives_with_prices", "retailer_rows", "price_rows", "rejected_lines",
                 "failed_files", "omitted_archives", "unreadable_archives"]
         return out.select("bundle", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
+    @cached_property
+    def failures(self) -> DataFrame:
+        """Per bundle, the price and retailer files that failed whole, each
+        with its reason and the line where it failed."""
+        files = self.failure_reasons.unionByName(self.retailer_failures)
+        entry = F.struct("source_file", "reason", F.col("first_fatal_line").alias("line_no"))
+        return files.groupBy("bundle").agg(F.array_sort(F.collect_list(entry)).alias("failures"))
+
     @cached_property
     def dedup_counts(self) -> DataFrame:
         """Per bundle and retailer: staged lines, prices kept, banners."""
-        staged = self.staged.groupBy("bundle", "retailer_id").agg(
-            F.count(F.lit(1)).alias("staged_lines"))
-        kept = self.prices.groupBy("bundle", "retailer_id").agg(
-            F.count(F.lit(1)).alias("kept_prices"),
-            F.count_distinct("banner_id").alias("banners"))
-        return (staged.join(kept, ["bundle", "retailer_id"], "left")
-                .select("bundle", "retailer_id", "staged_lines",
-                        F.coalesce("kept_prices", F.lit(0)).cast("bigint").alias("kept_prices"),
-                        F.coalesce("banners", F.lit(0)).cast("bigint").alias("banners")))
+        keys = self.staged.groupBy(*PRICE_KEY).agg(F.count(F.lit(1)).alias("lines"))
+        banners = keys.groupBy("bundle", "retailer_id", "banner_id").agg(
+            F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("prices"))
+        return banners.groupBy("bundle", "retailer_id").agg(
+            F.sum("lines").alias("staged_lines"), F.sum("prices").alias("kept_prices"),
+            F.count(F.lit(1)).alias("banners"))

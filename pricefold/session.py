@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,15 +55,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/pricefold/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stage_table(df: DataFrame, name: str) -> DataFrame:
+def stage_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `df` once as Parquet under the checkpoint root and return the
     table read back.  Used where an expensive scan (decompressing archives,
     parsing files) feeds several consumers: each then reads the staged
-    columns it needs instead of repeating the scan, and the lineage is cut."""
+    columns it needs instead of repeating the scan, and the lineage is cut.
+    With `partition_by`, a consumer that filters on those columns reads only
+    their folders."""
     spark = df.sparkSession
     folder = new_work_dir(spark, name)
-    df.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    df.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder).select(*df.columns)
 
 
 _SHIPPED: set[str] = set()

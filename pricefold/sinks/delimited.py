@@ -24,21 +24,18 @@ def clean_rows(classified: DataFrame) -> DataFrame:
         F.coalesce(F.col("brand"), F.lit("")).alias("productos_marca"))
 
 
-def write_clean_feed(rows: DataFrame, folder: str, num_partitions: int | None = None) -> None:
-    """Write one folder of clean files per source file, lines in file order,
-    with the six-column header.  Fields holding '|', '"' or line breaks are
+def write_clean_feed(rows: DataFrame, folder: str) -> None:
+    """Write one clean file per source file, in a folder named after it, lines
+    in file order, with the six-column header.  Fields holding '|', '"' or line breaks are
     quoted with inner quotes doubled; nothing else is quoted or trimmed.
 
-    Rows are range partitioned by (source_file, line_no): a small source ends
-    up in one file, and a very large one is split into consecutive parts
-    instead of being written by a single task.
+    One task writes each file, as one task reads it when it is loaded.
     """
-    spark = rows.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = rows.withColumn("source", F.regexp_replace("source_file", "[^A-Za-z0-9._-]", "_"))
-    (keyed.repartitionByRange(n, "source", "line_no").sortWithinPartitions("source", "line_no")
+    keyed = rows.withColumnRenamed("source_file", "source")
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (keyed.repartition(n, "source").sortWithinPartitions("source", "line_no")
      .select("source", *PRICE_COLUMNS)
-     .write.mode("overwrite").partitionBy("source")
+     .write.partitionBy("source")
      .option("sep", "|").option("header", "true").option("quote", '"').option("escape", '"')
      .option("escapeQuotes", "true").option("quoteAll", "false").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")

@@ -11,6 +11,9 @@ and readers take the greatest version whose manifest exists.  A version is
 named after what it loads (arrival time and bundle) and never changes once it
 is complete: publishing it again, for example when a stream batch is retried,
 leaves it as it is, and a retry after a failure writes to a folder of its own.
+
+Next to the versions, <store>/reports/ has one row per load, of bundles that
+could not be read as well.
 """
 
 from __future__ import annotations
@@ -19,8 +22,9 @@ import re
 import uuid
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 
+from pricefold.operators.dedup import keep_first
 from pricefold.plans.ingest import RETAILER_COLUMNS, SNAPSHOT_COLUMNS
 
 MANIFEST = "_manifest"
@@ -31,7 +35,7 @@ def version_name(landed_at_micros: int, bundle: str) -> str:
     from the landing instant in microseconds since the epoch (UTC), so it
     does not depend on any time zone setting."""
     instant = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=landed_at_micros)
-    safe = re.sub(r"[^A-Za-z0-9._-]", "_", bundle)
+    safe = re.sub(r"[^A-Za-z0-9._-]", lambda c: f"~{ord(c.group()):x}~", bundle)
     return f"{instant.strftime('%Y%m%dT%H%M%S%f')}_{safe}"
 
 
@@ -73,18 +77,20 @@ def published_versions(spark: SparkSession, store: str) -> DataFrame:
     return found.select("version", "bundle", F.concat_ws("/", F.lit(versions), "version", "attempt").alias("folder"))
 
 
-def current_version(spark: SparkSession, store: str) -> str | None:
-    """Folder of the newest complete version, or None."""
-    row = published_versions(spark, store).agg(F.max_by("folder", "version").alias("folder")).first()
-    return None if row is None else row["folder"]
+def current_version(spark: SparkSession, store: str) -> Row | None:
+    """(bundle, folder) of the newest complete version, or None: the last
+    landed, ties to the greatest bundle name."""
+    arrival = F.struct(F.substring_index("version", "_", 1), "bundle")
+    newest = published_versions(spark, store).agg(F.max_by(F.struct("bundle", "folder"), arrival).alias("newest"))
+    return newest.first()["newest"]
 
 
 def read_current(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
     """(prices, retailers) of the newest complete version."""
-    folder = current_version(spark, store)
-    if folder is None:
+    current = current_version(spark, store)
+    if current is None:
         raise FileNotFoundError(f"no complete snapshot version under {store}")
-    return read_version(spark, folder)
+    return read_version(spark, current["folder"])
 
 
 def read_version(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -92,13 +98,26 @@ def read_version(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     return spark.read.parquet(f"{folder}/prices"), spark.read.parquet(f"{folder}/retailers")
 
 
-def read_history(spark: SparkSession, store: str) -> DataFrame:
-    """Prices of every complete version side by side, tagged with version and
-    bundle.  Versions are read through their folder path, so a half-written
+def append_load_report(report: DataFrame, store: str) -> None:
+    """Add one row per load to the store's report.  A retried load adds its row
+    again; read_load_report keeps the last."""
+    report.withColumn("reported_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
+        f"{store.rstrip('/')}/reports")
+
+
+def read_load_report(spark: SparkSession, store: str) -> DataFrame:
+    """The last report of every bundle that was loaded or could not be read."""
+    reports = spark.read.parquet(f"{store.rstrip('/')}/reports")
+    return keep_first(reports, ["bundle"], [F.col("reported_at").desc()])
+
+
+def read_history(spark: SparkSession, store: str, table: str = "prices") -> DataFrame:
+    """Prices (or retailers) of every complete version side by side, tagged
+    with version and bundle.  Versions are read through their folder path, so a half-written
     version (no manifest yet) is never included."""
     place = r"/versions/([^/]+/[^/]+)"
     versions = published_versions(spark, store).withColumn("_attempt", F.regexp_extract("folder", place, 1)).drop("folder")
-    prices = (spark.read.option("basePath", f"{store.rstrip('/')}/versions")
-              .parquet(f"{store.rstrip('/')}/versions/*/*/prices")
-              .withColumn("_attempt", F.regexp_extract(F.col("_metadata.file_path"), place, 1)))
-    return prices.join(versions, "_attempt").drop("_attempt")
+    rows = (spark.read.option("basePath", f"{store.rstrip('/')}/versions")
+            .parquet(f"{store.rstrip('/')}/versions/*/*/{table}")
+            .withColumn("_attempt", F.regexp_extract(F.col("_metadata.file_path"), place, 1)))
+    return rows.join(versions, "_attempt").drop("_attempt")

@@ -20,20 +20,23 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
 import shutil
+import struct
 import sys
 import tempfile
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pricefold.config import DEFAULT_ALLOWED_RETAILERS
-from pricefold.session import ship_package
-from pricefold.sources.delimited import _open_binary, delimited_records, spread_by_size
-from pricefold.sources.manifest import ARCHIVE_RETAILER_PATTERN, date_folders
+from pricefold.session import ship_package, stage_table
+from pricefold.sources.delimited import _open_binary, arrow_uri, bind_by_header, delimited_records, spread_by_size
+from pricefold.sources.manifest import archive_selection
+from pricefold.sources.tables import FeedTables
 
 LISTING_SCHEMA = ("bundle string, bundle_path string, entry_path string, member_path string, "
                   "size_bytes bigint, status string")
@@ -44,7 +47,8 @@ SPOOL_BYTES = 64 << 20
 BATCH_ROWS = 8192
 # What opening or reading an archive raises when it is no ZIP, cut short,
 # damaged, encrypted (RuntimeError) or compressed by an unknown method.
-UNREADABLE = (OSError, zipfile.BadZipFile, EOFError, zlib.error, RuntimeError, NotImplementedError)
+UNREADABLE = (OSError, zipfile.BadZipFile, EOFError, zlib.error, lzma.LZMAError, struct.error, RuntimeError,
+              NotImplementedError)
 
 
 def _bundle_name(path: str) -> str:
@@ -55,7 +59,7 @@ def _open_seekable(path: str):
     if path.startswith("file:"):
         return _open_binary(path)
     from pyarrow import fs
-    filesystem, inner = fs.FileSystem.from_uri(path)
+    filesystem, inner = fs.FileSystem.from_uri(arrow_uri(path))
     return filesystem.open_input_file(inner)
 
 
@@ -91,21 +95,12 @@ def list_bundle_entries(spark: SparkSession, landing: str, glob: str = "*.zip")
 
 
 def candidate_archives(listing: DataFrame, allowed: Sequence[int] = DEFAULT_ALLOWED_RETAILERS) -> DataFrame:
-    """Entries the loader would open: direct children of the bundle's date
-    folder (or root) named '*.zip' with an allowed retailer id in the name."""
-    path = F.col("entry_path")
-    name = F.substring_index(path, "/", -1)
-    parent = F.when(path.contains("/"), F.expr(
-        "substring(entry_path, 1, length(entry_path) - length(substring_index(entry_path, '/', -1)) - 1)")
-    ).otherwise(F.lit(""))
-    folder = F.col("date_folder")
-    direct = F.when(folder.isNull(), parent == F.lit("")).otherwise(parent == folder)
-    rid = F.regexp_extract(name, ARCHIVE_RETAILER_PATTERN, 1)
-    allowed_id = F.coalesce(F.when(rid != F.lit(""), rid.try_cast("bigint")).isin(list(allowed)), F.lit(False))
+    """Entries the loader would open, decided by their names alone (see
+    sources.manifest.archive_selection)."""
     entries = listing.where(F.col("status").isNull())
-    return (entries.join(date_folders(entries), "bundle", "left")
-            .where(direct & name.endswith(".zip") & allowed_id)
-            .select("bundle", "bundle_path", "entry_path", "size_bytes"))
+    chosen = archive_selection(entries, allowed).where(F.col("decision") == F.lit("selected")).select(
+        "bundle", "entry_path")
+    return entries.join(chosen, ["bundle", "entry_path"]).select("bundle", "bundle_path", "entry_path", "size_bytes")
 
 
 def _spooled(outer: zipfile.ZipFile, entry: str, size: int):
@@ -120,12 +115,46 @@ def _spooled(outer: zipfile.ZipFile, entry: str, size: int):
     return spool
 
 
-def _scan_archives(sep: str):
-    names = ["bundle", "entry_path", "member_path", "source_file", "line_no", "fields", "error"]
-    schema = pa.schema([("bundle", pa.string()), ("entry_path", pa.string()), ("member_path", pa.string()),
-                        ("source_file", pa.string()), ("line_no", pa.int64()),
-                        ("fields", pa.list_(pa.string())), ("error", pa.string())])
+_RECORD_ARROW = pa.schema([("bundle", pa.string()), ("entry_path", pa.string()), ("member_path", pa.string()),
+                           ("source_file", pa.string()), ("line_no", pa.int64()),
+                           ("fields", pa.list_(pa.string())), ("error", pa.string())])
+
+
+def record_batch(rows: list[tuple]) -> pa.RecordBatch:
+    """Rows of RECORD_SCHEMA as one Arrow batch."""
+    return pa.RecordBatch.from_pylist([dict(zip(_RECORD_ARROW.names, r)) for r in rows], schema=_RECORD_ARROW)
+
+
+def archive_records(bundle: str, entry: str, archive, sep: str = "|",
+                    wanted: Callable[[str], bool] = lambda member: True) -> Iterator[tuple]:
+    """Rows of RECORD_SCHEMA for the wanted members of one inner archive.
 
+    Every member is first read to its end, wanted or not, so an archive that
+    cannot be extracted whole raises (see UNREADABLE) before any row comes
+    out.  Each member gives a row with line_no 0 that names it, then its
+    records.
+    """
+    with zipfile.ZipFile(archive) as inner:
+        members = [info for info in inner.infolist() if not info.is_dir()]
+        for info in members:
+            read_through(inner, info)
+        for info in members:
+            if wanted(info.filename):
+                source = f"{bundle}/{entry}/{info.filename}"
+                yield (bundle, entry, info.filename, source, 0, None, None)
+                with inner.open(info) as member:
+                    for _, line_no, fields, error in delimited_records(source, member, sep):
+                        yield (bundle, entry, info.filename, source, line_no, fields, error)
+
+
+def read_through(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> None:
+    """Extract an entry without keeping it; its checksum is verified at the end."""
+    with archive.open(info) as member:
+        while member.read(1 << 20):
+            pass
+
+
+def _scan_archives(sep: str):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(sys.maxsize)
         rows = []
@@ -134,23 +163,16 @@ def _scan_archives(sep: str):
                 bundle, entry = item["bundle"], item["entry_path"]
                 try:
                     with _open_seekable(item["bundle_path"]) as raw, zipfile.ZipFile(raw) as outer, \
-                            _spooled(outer, entry, item["size_bytes"] or 0) as inner_file, \
-                            zipfile.ZipFile(inner_file) as inner:
-                        for info in inner.infolist():
-                            if info.is_dir():
-                                continue
-                            source = f"{bundle}/{entry}/{info.filename}"
-                            with inner.open(info) as member:
-                                for _, line_no, fields, error in delimited_records(source, member, sep):
-                                    rows.append((bundle, entry, info.filename, source, line_no, fields, error))
-                                    if len(rows) >= BATCH_ROWS:
-                                        yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows],
-                                                                         schema=schema)
-                                        rows.clear()
+                            _spooled(outer, entry, item["size_bytes"] or 0) as inner_file:
+                        for record in archive_records(bundle, entry, inner_file, sep):
+                            rows.append(record)
+                            if len(rows) >= BATCH_ROWS:
+                                yield record_batch(rows)
+                                rows.clear()
                 except UNREADABLE as exc:
                     rows.append((bundle, entry, None, None, 0, None, f"corrupt: {exc}"[:200]))
         if rows:
-            yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema=schema)
+            yield record_batch(rows)
 
     return scan
 
@@ -172,29 +194,22 @@ def scan_bundles(spark: SparkSession, landing: str, allowed: Sequence[int] = DEF
                  glob: str = "*.zip") -> DataFrame:
     """Every member record of the archives the loader opens, for all bundles
     under `landing`."""
-    return scan_archives(candidate_archives(list_bundle_entries(spark, landing, glob), allowed))
+    records = scan_archives(candidate_archives(list_bundle_entries(spark, landing, glob), allowed))
+    return records.where((F.col("line_no") > F.lit(0)) | F.col("error").isNotNull())
 
 
-def feed_tables_from_scan(listing: DataFrame, records: DataFrame):
+def feed_tables_from_scan(listing: DataFrame, records: DataFrame) -> FeedTables:
     """The four feed tables from a bundle scan, ready for BundleLoad.
 
     listing: list_bundle_entries output with a landed_at column; records:
     scan_archives output.  Member rows come from the records of opened
     archives; an archive that could not be opened is marked corrupt.  Each
     member's first record is its header; its other records become lines
-    bound by that header's names (the retailer id under any spelling that
-    contains 'comercio'), which is how the tables of a landed feed look.
+    bound by that header's names, which is how the tables of a landed feed
+    look.  Empty lines are skipped.
     The scan runs once: its records are staged as a table first.
     """
-    from pricefold.session import stage_table
-    from pricefold.sources.delimited import bind_by_header
-    from pricefold.sources.tables import FeedTables
-
     records = stage_table(records, "scanned-records")
-    # An archive with any member that cannot be read is skipped whole.
-    damaged = records.where(F.col("member_path").isNull()).select("bundle", "entry_path").distinct()
-    records = records.join(damaged, ["bundle", "entry_path"], "left_anti").unionByName(
-        records.where(F.col("member_path").isNull()))
     listing = stage_table(listing, "scanned-listing")
     arrivals = listing.groupBy("bundle").agg(F.first("landed_at").alias("landed_at"))
     opened = records.where(F.col("member_path").isNotNull()).select(
@@ -213,7 +228,7 @@ def feed_tables_from_scan(listing: DataFrame, records: DataFrame):
     entries = (member_rows.unionByName(corrupt_rows).unionByName(unopened)
                .join(arrivals, "bundle")
                .select("bundle", "landed_at", "entry_path", "member_path", "size_bytes", "status"))
-    files = records.where(F.col("member_path").isNotNull() & F.col("error").isNull())
+    files = records.where(F.col("member_path").isNotNull() & F.col("error").isNull() & (F.size("fields") > 0))
     kind = (F.when(F.substring_index("member_path", "/", -1) == F.lit("productos.csv"), F.lit("productos"))
             .when(F.substring_index("member_path", "/", -1) == F.lit("comercio.csv"), F.lit("comercio"))
             .otherwise(F.lit("otros")))
@@ -225,10 +240,9 @@ def feed_tables_from_scan(listing: DataFrame, records: DataFrame):
     retailer_columns = ("id_comercio", "id_bandera", "comercio_razon_social", "comercio_bandera_nombre",
                         "comercio_bandera_url", "comercio_cuit", "comercio_ultima_actualizacion")
     bundles = records.select("source_file", "bundle").distinct()
-    price_lines = bind_by_header(files.where(kind == F.lit("productos")), price_columns,
-                                 retailer_marker="comercio").join(bundles, "source_file")
-    retailer_lines = bind_by_header(files.where(kind == F.lit("comercio")), retailer_columns,
-                                    retailer_marker="id_comercio").join(bundles, "source_file")
+    price_lines = bind_by_header(files.where(kind == F.lit("productos")), price_columns).join(bundles, "source_file")
+    retailer_lines = bind_by_header(files.where(kind == F.lit("comercio")), retailer_columns).join(
+        bundles, "source_file")
     read_errors = (records.where(F.col("member_path").isNotNull() & F.col("error").isNotNull())
                    .groupBy("bundle", "source_file")
                    .agg(F.min("line_no").alias("error_line"), F.first("error").alias("error")))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import codecs
 import csv
+import re
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -30,6 +31,7 @@ _ARROW_SCHEMA = pa.schema([("source_file", pa.string()), ("line_no", pa.int64())
                            ("fields", pa.list_(pa.string())), ("error", pa.string())])
 BATCH_ROWS = 8192
 CHUNK_BYTES = 1 << 20
+_LINE = re.compile(r"[^\r\n]*(?:\r\n|\r|\n)")
 
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
@@ -44,12 +46,18 @@ def _open_binary(path: str):
         from urllib.parse import unquote, urlparse
         return open(unquote(urlparse(path).path), "rb")
     from pyarrow import fs
-    filesystem, inner = fs.FileSystem.from_uri(path)
+    filesystem, inner = fs.FileSystem.from_uri(arrow_uri(path))
     return filesystem.open_input_stream(inner)
 
 
+def arrow_uri(path: str) -> str:
+    """Hadoop names S3 paths s3a:// or s3n://; Arrow knows them as s3://."""
+    return re.sub("^s3[an]://", "s3://", path)
+
+
 def _text_lines(stream, state: dict) -> Iterator[str]:
-    """Decode UTF-8 incrementally (strictly) and yield lines ending in '\\n'."""
+    """Decode UTF-8 incrementally (strictly) and yield lines with their ends:
+    LF, CR or CRLF."""
     decoder = codecs.getincrementaldecoder("utf-8")(errors="strict")
     pending = ""
     while True:
@@ -58,15 +66,19 @@ def _text_lines(stream, state: dict) -> Iterator[str]:
         try:
             text = pending + decoder.decode(chunk or b"", final=final)
         except UnicodeDecodeError as exc:
-            # line of the offending byte: lines already yielded, plus line
-            # breaks before it in this chunk, plus one
-            state["error_line"] = state["line"] + (chunk or b"")[:max(exc.start, 0)].count(b"\n") + 1
+            # line of the offending byte: lines already yielded, plus the
+            # lines that end before it in the text not yet yielded, plus one
+            unread = pending + exc.object[:exc.start].decode("utf-8")
+            state["error_line"] = state["line"] + len(_LINE.findall(unread)) + 1
             raise
-        parts = text.split("\n")
-        pending = parts.pop()
-        for line in parts:
+        end = 0
+        for match in _LINE.finditer(text):
+            if match.end() == len(text) and text.endswith("\r") and not final:
+                break  # the next chunk may begin with this line's LF
+            end = match.end()
             state["line"] += 1
-            yield line + "\n"
+            yield match.group()
+        pending = text[end:]
         if final:
             if pending:
                 state["line"] += 1

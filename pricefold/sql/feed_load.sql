@@ -144,16 +144,20 @@ retailer_checked AS (
       '^[\p{Z}\t\n\x0B\f\r\x1C-\x1F\x{85}]+|[\p{Z}\t\n\x0B\f\r\x1C-\x1F\x{85}]+$', '', 'g') AS bt
   FROM retailer_lines r WHERE r.source_file IN (SELECT source_file FROM retailer_files)
 ),
-retailer_kept AS (
+retailer_passed AS (
   SELECT *,
     (regexp_full_match(rt, '[+-]?[0-9](_?[0-9])*')
      AND coalesce(TRY_CAST(replace(rt, '_', '') AS HUGEINT) IN (9, 10, 12, 15), false)
-     AND regexp_full_match(bt, '[+-]?[0-9](_?[0-9])*')
-     AND TRY_CAST(replace(bt, '_', '') AS INTEGER) IS NOT NULL) AS kept,
+     AND regexp_full_match(bt, '[+-]?[0-9](_?[0-9])*')) AS passes,
     TRY_CAST(replace(rt, '_', '') AS INTEGER) AS r_id,
     TRY_CAST(replace(bt, '_', '') AS INTEGER) AS b_id
   FROM retailer_checked
 ),
+retailer_kept AS (
+  SELECT *, passes AND b_id IS NOT NULL
+      AND source_file NOT IN (SELECT source_file FROM retailer_passed WHERE passes AND b_id IS NULL) AS kept
+  FROM retailer_passed
+),
 retailers AS (
   SELECT bundle, r_id AS retailer_id, b_id AS banner_id, comercio_razon_social AS legal_name,
          comercio_bandera_nombre AS banner_name, comercio_bandera_url AS banner_url FROM (

@@ -61,7 +61,7 @@ def test_clean_export_round_trip(spark, tmp_path):
          ("f/1.csv", 3, "9", "2", "780", "1000.0", "leche\nentera", "M"),
          ("f/2.csv", 2, "10", "1", "781", "0.5", "  ", "X")],
         "source_file string, line_no bigint, " + ", ".join(f"{c} string" for c in COLUMNS))
-    write_clean_feed(rows, str(tmp_path / "out"), num_partitions=2)
+    write_clean_feed(rows, str(tmp_path / "out"))
     back = spark.read.option("sep", "|").option("header", "true").option("escape", '"') \
         .option("multiLine", "true").option("ignoreLeadingWhiteSpace", "false") \
         .option("ignoreTrailingWhiteSpace", "false").schema(", ".join(f"{c} string" for c in COLUMNS)) \
@@ -69,7 +69,7 @@ def test_clean_export_round_trip(spark, tmp_path):
     got = sorted(tuple("" if v is None else v for v in r) for r in back.collect())
     assert got == sorted(tuple(r)[2:] for r in rows.collect())
     assert sorted(n for n in os.listdir(tmp_path / "out") if n.startswith("source=")) == \
-        ["source=f_1.csv", "source=f_2.csv"]
+        ["source=f%2F1.csv", "source=f%2F2.csv"]
 
 
 def snapshot(spark, price):
