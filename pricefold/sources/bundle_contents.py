@@ -17,7 +17,6 @@ from __future__ import annotations
 import csv
 import io
 import sys
-import zipfile
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame, functions as F
 from pricefold.config import DEFAULT_ALLOWED_RETAILERS, PRICE_MEMBER, RETAILER_MEMBER
 from pricefold.session import ship_package, stage_table
 from pricefold.sources.bundles import (BATCH_ROWS, RECORD_SCHEMA, UNREADABLE, archive_records, feed_tables_from_scan,
-                                       read_through, record_batch)
+                                       open_zip, read_through, record_batch, scanned_entries)
 from pricefold.sources.manifest import archive_selection
 from pricefold.sources.tables import FeedTables
 
@@ -49,7 +48,7 @@ def _take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bundle, landed, content in zip(batch.column("bundle").to_pylist(), batch.column("landed").to_pylist(),
                                            batch.column("content")):
             try:
-                with zipfile.ZipFile(io.BytesIO(content.as_buffer())) as outer:
+                with open_zip(io.BytesIO(content.as_buffer())) as outer:
                     entries = [info for info in outer.infolist() if not info.is_dir()]
                     for info in entries:
                         read_through(outer, info)
@@ -98,16 +97,21 @@ class OpenedBundles:
         """One row per bundle: bundle, landed_at, status (null when readable)."""
         return self.listing.where(F.col("entry_path").isNull()).select("bundle", "landed_at", "status")
 
+    @cached_property
+    def entries(self) -> DataFrame:
+        """One row per entry of every readable bundle."""
+        return self.listing.where(F.col("entry_path").isNotNull())
+
     @cached_property
     def tables(self) -> FeedTables:
         """The feed tables of the readable bundles, ready for BundleLoad."""
-        return feed_tables_from_scan(self.listing.where(F.col("entry_path").isNotNull()), self.records)
+        return feed_tables_from_scan(self.entries, self.records)
 
     @cached_property
     def report(self) -> DataFrame:
         """Per bundle: readable or not, its archives found, opened, omitted and
         unreadable, and the member files read, in binary order."""
-        entries = self.tables.entries
+        entries = scanned_entries(self.entries, stage_table(self.records, "scanned-records"))
         decision = F.col("decision")
         members = F.filter(F.array("price_member", "retailer_member"), lambda m: m.isNotNull())
         archives = (archive_selection(entries, self.allowed)

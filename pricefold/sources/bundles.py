@@ -69,11 +69,11 @@ def _list_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for path in batch.column("path").to_pylist():
             bundle = _bundle_name(path)
             try:
-                with _open_seekable(path) as raw, zipfile.ZipFile(raw) as outer:
+                with _open_seekable(path) as raw, open_zip(raw) as outer:
                     for info in outer.infolist():
                         if not info.is_dir():
                             rows.append((bundle, path, info.filename, None, info.file_size, None))
-            except (OSError, zipfile.BadZipFile) as exc:
+            except UNREADABLE as exc:
                 rows.append((bundle, path, "", None, 0, f"unreadable_bundle: {exc}"[:200]))
     yield pa.RecordBatch.from_pylist(
         [dict(zip(["bundle", "bundle_path", "entry_path", "member_path", "size_bytes", "status"], r)) for r in rows],
@@ -134,7 +134,7 @@ def archive_records(bundle: str, entry: str, archive, sep: str = "|",
     out.  Each member gives a row with line_no 0 that names it, then its
     records.
     """
-    with zipfile.ZipFile(archive) as inner:
+    with open_zip(archive) as inner:
         members = [info for info in inner.infolist() if not info.is_dir()]
         for info in members:
             read_through(inner, info)
@@ -147,6 +147,20 @@ def archive_records(bundle: str, entry: str, archive, sep: str = "|",
                         yield (bundle, entry, info.filename, source, line_no, fields, error)
 
 
+def open_zip(file) -> zipfile.ZipFile:
+    """Open a ZIP that begins where its file begins.
+
+    A bundle cut short can end with the directory of one of its inner
+    archives, which would pass for the bundle's own; its entries then begin
+    later in the file, and it is refused as damaged.
+    """
+    archive = zipfile.ZipFile(file)
+    if min((info.header_offset for info in archive.infolist()), default=archive.start_dir) != 0:
+        archive.close()
+        raise zipfile.BadZipFile("File is cut short")
+    return archive
+
+
 def read_through(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> None:
     """Extract an entry without keeping it; its checksum is verified at the end."""
     with archive.open(info) as member:
@@ -162,7 +176,7 @@ def _scan_archives(sep: str):
             for item in batch.to_pylist():
                 bundle, entry = item["bundle"], item["entry_path"]
                 try:
-                    with _open_seekable(item["bundle_path"]) as raw, zipfile.ZipFile(raw) as outer, \
+                    with _open_seekable(item["bundle_path"]) as raw, open_zip(raw) as outer, \
                             _spooled(outer, entry, item["size_bytes"] or 0) as inner_file:
                         for record in archive_records(bundle, entry, inner_file, sep):
                             rows.append(record)
@@ -198,19 +212,10 @@ def scan_bundles(spark: SparkSession, landing: str, allowed: Sequence[int] = DEF
     return records.where((F.col("line_no") > F.lit(0)) | F.col("error").isNotNull())
 
 
-def feed_tables_from_scan(listing: DataFrame, records: DataFrame) -> FeedTables:
-    """The four feed tables from a bundle scan, ready for BundleLoad.
-
-    listing: list_bundle_entries output with a landed_at column; records:
-    scan_archives output.  Member rows come from the records of opened
-    archives; an archive that could not be opened is marked corrupt.  Each
-    member's first record is its header; its other records become lines
-    bound by that header's names, which is how the tables of a landed feed
-    look.  Empty lines are skipped.
-    The scan runs once: its records are staged as a table first.
-    """
-    records = stage_table(records, "scanned-records")
-    listing = stage_table(listing, "scanned-listing")
+def scanned_entries(listing: DataFrame, records: DataFrame) -> DataFrame:
+    """The bundle listing with the members of every opened archive (from
+    list_bundle_entries and scan_archives); an archive that could not be opened
+    is marked corrupt."""
     arrivals = listing.groupBy("bundle").agg(F.first("landed_at").alias("landed_at"))
     opened = records.where(F.col("member_path").isNotNull()).select(
         "bundle", "entry_path", "member_path").distinct()
@@ -225,9 +230,22 @@ def feed_tables_from_scan(listing: DataFrame, records: DataFrame) -> FeedTables:
         .join(corrupt, ["bundle", "entry_path"], "left_anti").select(
             "bundle", "entry_path", F.lit(None).cast("string").alias("member_path"), "size_bytes",
             F.lit(None).cast("string").alias("status"))
-    entries = (member_rows.unionByName(corrupt_rows).unionByName(unopened)
-               .join(arrivals, "bundle")
-               .select("bundle", "landed_at", "entry_path", "member_path", "size_bytes", "status"))
+    return (member_rows.unionByName(corrupt_rows).unionByName(unopened)
+            .join(arrivals, "bundle")
+            .select("bundle", "landed_at", "entry_path", "member_path", "size_bytes", "status"))
+
+
+def feed_tables_from_scan(listing: DataFrame, records: DataFrame) -> FeedTables:
+    """The four feed tables from a bundle scan, ready for BundleLoad.
+
+    listing: list_bundle_entries output with a landed_at column; records:
+    scan_archives output.  Each member's first record is its header; its other
+    records become lines bound by that header's names, which is how the tables
+    of a landed feed look.  Empty lines are skipped.  The scan runs once, and
+    so does the binding: records and tables are staged.
+    """
+    records = stage_table(records, "scanned-records")
+    entries = scanned_entries(stage_table(listing, "scanned-listing"), records)
     files = records.where(F.col("member_path").isNotNull() & F.col("error").isNull() & (F.size("fields") > 0))
     kind = (F.when(F.substring_index("member_path", "/", -1) == F.lit("productos.csv"), F.lit("productos"))
             .when(F.substring_index("member_path", "/", -1) == F.lit("comercio.csv"), F.lit("comercio"))
@@ -246,5 +264,6 @@ def feed_tables_from_scan(listing: DataFrame, records: DataFrame) -> FeedTables:
     read_errors = (records.where(F.col("member_path").isNotNull() & F.col("error").isNotNull())
                    .groupBy("bundle", "source_file")
                    .agg(F.min("line_no").alias("error_line"), F.first("error").alias("error")))
-    return FeedTables(entries=entries, price_lines=price_lines, retailer_lines=retailer_lines, headers=headers,
-                      read_errors=read_errors)
+    tables = {"entries": entries, "price_lines": price_lines, "retailer_lines": retailer_lines, "headers": headers,
+              "read_errors": read_errors}
+    return FeedTables(**{name: stage_table(table, f"scanned-{name}") for name, table in tables.items()})
