@@ -1,9 +1,11 @@
-"""Passages that repeat across documents, found by content-defined chunks.
-
-A gear hash rolls over the bytes of a text and cuts where its top bits are all
-zero, so the borders depend only on the bytes just before them: a passage is
-cut alike wherever it stands.  Chunks are compared by digest; a repeated
-passage is a stretch of consecutive chunks that other places have too.
+"""Passages that repeat across documents, found by content-defined seeds.
+
+A rolling hash goes over the bytes of a text, and in every stretch as long as
+the shortest passage the seed with the smallest hash is marked.  The choice
+depends only on the bytes of the stretch, so two texts that share a passage
+have at least one marked seed of it in common, wherever it stands.  Shared seeds
+that overlap alike in both texts are joined, and the two ends are extended to
+the exact common text.
 """
 
 from __future__ import annotations
@@ -12,82 +14,187 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from pricefold.llm.textkernel import BYTE_CODES, chunks, mix, powers, text_buffer
 from pricefold.session import ship_package, stage_table
 
-# Top bits that are zero at a border: chunks of 2^5 bytes on average.
-BORDER_BITS = 5
-MAX_CHUNK = 1024
-# Bytes of a repeated stretch from which it counts as a passage.
+# Bytes of common text from which it counts as a passage.
 MIN_PASSAGE = 160
-
-_GEAR = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 32, 256, dtype=np.uint32)
-
-
-def chunk_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """First byte of every chunk.  The hash after byte i is the sum of the gear
-    values of the last 32 bytes, each shifted by its distance; summing pairs,
-    then pairs of pairs, gives it for all bytes in five steps."""
-    gear = _GEAR[data]
-    for shift in (1, 2, 4, 8, 16):
-        gear[shift:] += gear[:-shift] << np.uint32(shift)
-    cuts = np.flatnonzero(gear >> np.uint32(32 - BORDER_BITS) == 0) + 1
-    cuts = np.union1d(cuts[cuts < len(data)], offsets[:-1][offsets[:-1] < len(data)])
-    gaps = np.diff(np.r_[cuts, len(data)])
-    extra = (gaps - 1) // MAX_CHUNK  # very long chunks are cut at fixed steps
-    inner = np.arange(int(extra.sum())) - np.repeat(np.cumsum(extra) - extra, extra) + 1
-    cuts = np.sort(np.r_[cuts, np.repeat(cuts, extra) + inner * MAX_CHUNK])
-    return cuts[data[cuts] & 0xC0 != 0x80]  # never inside a character
-
-
-def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digest, start and length of every chunk of every document."""
-    for batch in batches:
-        for part in chunks(batch, "text"):
-            data, offsets = text_buffer(part.column("text"))
-            if not len(data):
-                continue
-            starts = chunk_borders(data, offsets)
-            lengths = np.diff(np.r_[starts, len(data)])
-            values = BYTE_CODES[data] * powers(int(lengths.max()))[np.arange(len(data)) - np.repeat(starts, lengths)]
-            digests = mix(np.add.reduceat(values, starts) + lengths.astype(np.uint64))
-            row = np.searchsorted(offsets, starts, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(digests.view(np.int64)), part.column("doc_id").take(pa.array(row)),
-                 pa.array(starts - offsets[row], pa.int32()), pa.array(lengths, pa.int32())],
-                names=["digest", "doc_id", "start", "length"])
+# Bytes that a side shares with the seed, enough for a whole character.
+MARGIN = 4
+# Stands for what is before or after a text; no UTF-8 text holds it.
+OUTSIDE = 0xFF
+
+
+def seed_size(min_bytes: int) -> int:
+    """Bytes of a seed: over half of the shortest passage, so that neighbouring
+    seeds of a passage touch, and few are mere turns of phrase."""
+    return min_bytes // 2 + 1
+
+
+def seed_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the `size` bytes from each place on; joining neighbours, then
+    pairs of neighbours, gives it for all places in a few steps."""
+    count = len(data) - size + 1
+    if count <= 0:
+        return np.zeros(0, np.uint64)
+    total, at, span, part, power = np.zeros(count, np.uint64), 0, 1, BYTE_CODES[data], powers(1)[0]
+    while True:
+        if size & span:
+            total = total * power + part[at:at + count]
+            at += span
+        if at == size:
+            return mix(total) | np.uint64(1)
+        part = part[:-span] * power + part[span:]
+        span, power = 2 * span, power * power
+
+
+def mark_seeds(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and hash of the marked seeds: those with the smallest hash in
+    some stretch of `min_bytes` bytes of one row."""
+    size = seed_size(min_bytes)
+    hashes, width = seed_hashes(data, size), min_bytes - size + 1
+    if len(data) < min_bytes:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+
+    def slide(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+        span = 1
+        while 2 * span <= width:
+            values, span = pick(values[:-span], values[span:]), 2 * span
+        return pick(values[:len(values) - width + span], values[width - span:]) if width > span else values
+
+    least = slide(hashes, np.minimum)
+    ends = np.repeat(offsets[1:], np.diff(offsets))[:len(least)]
+    least[np.arange(len(least)) + min_bytes > ends] = 0  # runs into the next row
+    edge = np.zeros(width - 1, np.uint64)
+    at = np.flatnonzero(slide(np.r_[edge, least, edge], np.maximum) == hashes)
+    # Where a text repeats itself at short distance, not every equal seed is needed.
+    found = hashes[at]
+    again = np.r_[False, (found[1:] == found[:-1]) & (np.diff(at) < width)][:len(at)]
+    if again.any():
+        opens = np.flatnonzero(~again)
+        step = (at - np.repeat(at[opens], np.diff(np.r_[opens, len(at)]))) // max(1, width // 2)
+        kept = ~again | np.r_[False, step[1:] != step[:-1]]
+        at, found = at[kept], found[kept]
+    return at, found
+
+
+def _surroundings(data: np.ndarray, offsets: np.ndarray, row: np.ndarray, at: np.ndarray, min_bytes: int) -> np.ndarray:
+    """Per seed the bytes to its left, read leftwards, then those to its right,
+    both beginning MARGIN bytes inside the seed.  Common text goes no further
+    beyond its last common seed on either side."""
+    size = seed_size(min_bytes)
+    reach = np.arange(min_bytes - size + 1 + 2 * MARGIN)
+    place = np.concatenate([at[:, None] + MARGIN - 1 - reach, at[:, None] + size - MARGIN + reach], axis=1)
+    inside = (place >= offsets[row][:, None]) & (place < offsets[row + 1][:, None])
+    return np.where(inside, data[np.clip(place, 0, len(data) - 1)], np.uint8(OUTSIDE))
+
+
+def _binary(table: np.ndarray) -> pa.Array:
+    ends = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(table), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(table))])
+
+
+def _common(mine: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes that two sides of surroundings share, left and right of where they
+    begin, whole characters only."""
+    half = mine.shape[1] // 2
+    reach = []
+    for side, first in ((slice(0, half), 1), (slice(half, None), 0)):
+        own = mine[:, side]
+        same = np.logical_and.accumulate((own == theirs[:, side]) & (own != OUTSIDE), axis=1).sum(axis=1)
+        # Leftwards the last byte taken begins a character, rightwards the next one does.
+        border = ((own & 0xC0) != 0x80) & (np.arange(half) + first <= same[:, None])
+        reach.append(half - 1 - np.argmax(border[:, ::-1], axis=1) + first)
+    return reach[0], reach[1]
 
 
 def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFrame:
     """One row per repeated passage that a later document shares with an
     earlier one: doc_id, `start` and `length` in bytes of its UTF-8 text, and
-    `first_id`, the document where its longest chunk stands first.
+    `first_id`, the document with the longest part of it.
 
     Documents are taken in the order of doc_id; the first keeps the passage.
-    Whole copies are passages too.  A null or empty text has none, and rows
-    without a doc_id are left out.  Rows that share a doc_id count as one
-    document.
+    Whole copies are passages too, and passages that overlap are one.  A null
+    or empty text has none, and rows without a doc_id are left out.  Rows that
+    share a doc_id count as one document.
     """
+    if min_bytes < 3 * MARGIN:
+        raise ValueError(f"min_bytes must be at least {3 * MARGIN}")
     ship_package(docs.sparkSession)
-    found = stage_table(docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        _chunk, f"digest bigint, doc_id {docs.schema['doc_id'].dataType.simpleString()}, start int, length int"), "chunks")
-    shared = (found.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-              .where("first_id < last_id").select("digest", "first_id"))
-    later = found.join(shared, "digest").where("doc_id > first_id")
-    # Stretches: consecutive chunks, told by where one ends and the next begins.
-    spans = later.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "length", "first_id"))).alias("chunks"))
-    merged = F.expr("""aggregate(chunks,
-        cast(array() AS array<struct<start:int,length:int,longest:struct<length:int,first_id:bigint>>>),
-        (a, c) -> CASE WHEN size(a) > 0 AND element_at(a, -1).start + element_at(a, -1).length = c.start
-            THEN concat(slice(a, 1, size(a) - 1), array(struct(element_at(a, -1).start AS start,
-                element_at(a, -1).length + c.length AS length,
-                greatest(element_at(a, -1).longest, struct(c.length AS length, c.first_id AS first_id)) AS longest)))
-            ELSE concat(a, array(struct(c.start AS start, c.length AS length,
-                struct(c.length AS length, c.first_id AS first_id) AS longest))) END)""")
-    return (spans.select("doc_id", F.inline(merged)).where(F.col("length") >= min_bytes)
-            .select("doc_id", "start", "length", F.col("longest.first_id").alias("first_id")))
+    size = seed_size(min_bytes)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
+
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                data, offsets = text_buffer(part.column("text"))
+                at, hashes = mark_seeds(data, offsets, min_bytes)
+                row = np.searchsorted(offsets, at, side="right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.view(np.int64)), part.column("doc_id").take(pa.array(row)), pa.array(at - offsets[row], pa.int32())],
+                    names=["seed", "doc_id", "at"])
+
+    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                data, offsets = text_buffer(part.column("text"))
+                wanted, hashes = part.column("seeds"), seed_hashes(data, size)
+                row, fields = wanted.value_parent_indices().to_numpy(), wanted.flatten()
+                at = fields.field("at").to_numpy() + offsets[row]
+                # Another text under the same doc_id does not have the seed there.
+                held = np.flatnonzero(at + size <= offsets[row + 1])
+                held = held[hashes[at[held]].view(np.int64) == fields.field("seed").to_numpy()[held]]
+                for some in np.array_split(held, len(held) // 20_000 + 1):
+                    yield pa.RecordBatch.from_arrays(
+                        [*fields.take(pa.array(some)).flatten(), part.column("doc_id").take(pa.array(row[some])),
+                         _binary(_surroundings(data, offsets, row[some], at[some], min_bytes))],
+                        names=["seed", "at", "first_id", "opens", "closes", "doc_id", "around"])
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                mine, theirs = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+                                for c in ("around", "first_around"))
+                left, right = _common(mine, theirs)
+                at, opens, closes = (batch.column(c).to_numpy() for c in ("at", "opens", "closes"))
+                start, end = np.minimum(opens, at + MARGIN - left), np.maximum(closes, at + size - MARGIN + right)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), batch.column("first_id"), pa.array(start, pa.int32()), pa.array(end, pa.int32())],
+                    names=["doc_id", "first_id", "start", "end"])
+
+    found = stage_table(texts.mapInArrow(seeds, f"seed bigint, doc_id {kind}, at int"), "seeds")
+    shared = (found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("places"))
+              .where("places > 1").select("seed", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at")))
+    later = found.join(shared, "seed").where("doc_id > first_id").withColumn("shift", F.col("at") - F.col("first_at"))
+    # Runs of seeds that touch, at one distance from those of the first document; only their ends need extending.
+    line = Window.partitionBy("doc_id", "first_id", "shift").orderBy("at")
+    apart = F.coalesce(F.col("at") - F.lag("at").over(line) > size, F.lit(True)).cast("int")
+    end = F.struct("at", "seed")
+    runs = (later.withColumn("apart", apart).withColumn("run", F.sum("apart").over(line))
+            .groupBy("doc_id", "first_id", "shift", "run").agg(F.min(end).alias("low"), F.max(end).alias("high")))
+    ends = stage_table(runs.select(
+        "doc_id", "first_id", "shift", F.col("low.at").alias("opens"), (F.col("high.at") + size).alias("closes"),
+        F.inline(F.array_distinct(F.array("low", "high")))), "passage-ends")
+    asked = ends.select("doc_id", "seed", "at", "first_id", "opens", "closes").unionAll(ends.select(
+        F.col("first_id").alias("doc_id"), "seed", F.col("at") - F.col("shift"), "first_id", F.lit(0), F.lit(0)).distinct())
+    wanted = asked.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "at", "first_id", "opens", "closes")).alias("seeds"))
+    around = stage_table(texts.join(wanted, "doc_id").mapInArrow(
+        surround, f"seed bigint, at int, first_id {kind}, opens int, closes int, doc_id {kind}, around binary"), "seed-surroundings")
+    first = around.where("doc_id = first_id").select("seed", F.col("around").alias("first_around"))
+    parts = (around.where("doc_id > first_id").join(first, "seed")
+             .select("doc_id", "first_id", "at", "opens", "closes", "around", "first_around")
+             .mapInArrow(extend, f"doc_id {kind}, first_id {kind}, start int, end int"))
+    # Parts that touch or overlap make one passage.
+    order = Window.partitionBy("doc_id").orderBy("start", "end")
+    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = parts.withColumn("opens", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
+    return (opened.withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "passage").agg(F.min("start").alias("start"), (F.max("end") - F.min("start")).alias("length"),
+                                              F.max(F.struct(F.col("end") - F.col("start"), "first_id")).alias("longest"))
+            .where(F.col("length") >= min_bytes).select("doc_id", "start", "length", F.col("longest.first_id").alias("first_id")))
 
 
 def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFrame:

@@ -91,6 +91,16 @@ def test_repeated_passages(spark):
     assert len(texts[31]) < len(shared[1][1]) - 160 and all(texts[i] == t for i, t in clean + shared if i != 31)
 
 
+def test_short_passages_are_found_to_the_byte(spark):
+    # Made-up texts: each pair shares one passage of just 160 bytes or a little more, between different capitals.
+    shared = [("é " * 9 + prose(60))[:160 + i % 30] for i in range(150)]
+    rows = [(2 * i + k, f"{prose(20)} {'AB'[k]}{s}{'CD'[k]} {prose(20)}") for i, s in enumerate(shared) for k in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = dict(rows)
+    found = {r.doc_id: (texts[r.doc_id].encode()[r.start:r.start + r.length].decode(), r.first_id) for r in repeated_passages(docs).collect()}
+    assert found == {2 * i + 1: (s, 2 * i) for i, s in enumerate(shared)}
+
+
 def test_licenses(spark):
     docs = spark.createDataFrame([
         (1, "Copyright (c) 2020 Jane Doe\n\n" + FULL_TEXTS["MIT"].upper()), (2, "Text.\nReleased under the MIT Licence!"),
