@@ -1,10 +1,12 @@
 """Toxicity scores learnt by weak supervision.
 
-Many voters look at a text: each word of hand-written insult lists and each
-word beginning that is much more common in texts marked toxic.  A generative
-label model estimates how often every voter speaks up in toxic and in harmless
-texts, and which voters merely repeat each other.  A linear classifier is then
-trained on the model's posterior labels and scores every document.
+Many voters look at a text: hand-written lists of insults and each word
+beginning that is much more common in texts marked toxic.  A generative label
+model estimates how often every voter speaks up in toxic and in harmless texts,
+and which voters merely repeat each other.  A linear classifier is then trained
+on the model's posterior labels and scores every document.  Every listed word
+is an input of it, and also a training text of its own, so it counts even where
+no labelled text has it.
 """
 
 from __future__ import annotations
@@ -19,20 +21,21 @@ from pricefold.llm.linear import fit_logistic
 from pricefold.llm.textkernel import BYTE_CODES, byte_class, chunks, find_words, mix, powers, text_buffer
 from pricefold.session import ship_package, stage_table
 
-# Common insults and terms of contempt in English, French, German and Spanish.
-INSULTS = """
+# Common insults and terms of contempt in English, French, German and Spanish; each line votes as one.
+INSULTS = [line.split() for line in """
 idiot idiots moron morons stupid dumb loser losers scum trash garbage worthless pathetic disgusting clown
 fool imbecile jerk bastard bitch whore slut retard freak vermin parasite ugly filthy
 imbécile crétin connard connasse salope pute ordure déchet débile abruti minable dégoûtant bouffon
 idiotin trottel depp arschloch dreckig abschaum widerlich wertlos erbärmlich hurensohn schlampe missgeburt
 idiota imbécil estúpido estúpida basura inútil asqueroso asquerosa payaso escoria cabrón puta mierda perdedor
-""".split()
+""".strip().splitlines()]
 
 # Labelled documents used for training, chosen by hash.
 TRAINING_ROWS = 12_000
 FEATURES = 1 << 20
 STEM_BYTES = (3, 4, 5, 6, 7, 8, 9)
-CANDIDATES, INPUTS, FRESH = 800, 300, 0.05
+# Words that may vote and enter the classifier, each with all its beginnings, and signs of harmless texts.
+TOXIC_WORDS, HARMLESS, FRESH = 300, 75, 0.05
 # Weight of the penalty on large weights, and how far a given label is trusted.
 PENALTY, MARKED = 0.3, 0.95
 LETTERS = byte_class((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
@@ -42,10 +45,11 @@ _CODES[0x41:0x5B] = _CODES[0x61:0x7B]
 _CODES[0x80:0x9F] = _CODES[0xA0:0xBF]  # capitals with accents, as small ones
 
 
-def text_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def text_features(texts: pa.Array, wanted: np.ndarray | None = None,
+                  sizes: tuple[int, ...] = (0, *STEM_BYTES)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct features of each text: rows, feature numbers, and words per
-    text.  A feature is a word or one of its beginnings, hashed; with `wanted`
-    only those marked there are returned."""
+    text.  A feature is a word (size 0) or one of its beginnings, hashed; with
+    `wanted` only those marked there are returned."""
     data, offsets = text_buffer(texts)
     starts, lengths = find_words(data, offsets, LETTERS)
     bounds = np.searchsorted(starts, offsets)
@@ -56,7 +60,7 @@ def text_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np
     sums = np.r_[np.uint64(0), np.cumsum(_CODES[data[place + np.repeat(starts, lengths)]] * powers(int(lengths.max()))[place])]
     rows = np.repeat(np.arange(len(texts)), np.diff(bounds))
     keys = []
-    for size in (0, *STEM_BYTES):
+    for size in sizes:
         has = lengths > size if size else lengths > 0
         ends = heads[has] + (size or lengths[has])
         feature = (mix(sums[ends] - sums[heads[has]] + np.uint64(size)) >> np.uint64(44)).astype(np.int64)
@@ -90,23 +94,32 @@ def label_model(votes: np.ndarray, start: np.ndarray, steps: int = 25) -> np.nda
     return posterior
 
 
+def listed_words(words: list[str]) -> np.ndarray:
+    """Feature numbers of whole words."""
+    return np.unique(text_features(pa.array(words), sizes=(0,))[1])
+
+
 def choose_features(total: np.ndarray, hits: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
     """Features that may vote, best first, and the inputs of the classifier:
     from the number of texts with each feature, the toxic ones among them, and
     the share of toxic texts."""
     surprise = (hits - share * total) / np.sqrt(share * (1 - share) * total + 1)
     lift = hits / (share * np.maximum(total, 1))
-    _, insults, _ = text_features(pa.array([" ".join(INSULTS)]))
-    surprise[insults[lift[insults] > 2]] += 1
-    ranked = np.argsort(-np.where((hits >= 3) & (lift > 3), surprise, -1), kind="stable")[:CANDIDATES]
+    ranked = np.argsort(-np.where((hits >= 3) & (lift > 3), surprise, -1), kind="stable")[:TOXIC_WORDS * (1 + len(STEM_BYTES))]
     ranked = ranked[surprise[ranked] > 3]
-    return ranked, np.unique(np.r_[ranked[:INPUTS], np.argsort(surprise, kind="stable")[:INPUTS // 4]])
+    return ranked, np.unique(np.r_[ranked, np.argsort(surprise, kind="stable")[:HARMLESS], listed_words(sum(INSULTS, []))])
 
 
 def train(rows: np.ndarray, features: np.ndarray, toxic: np.ndarray, ranked: np.ndarray,
           inputs: np.ndarray) -> tuple[np.ndarray, float]:
     """Weight of every feature, and the bias, from the features of texts (row
-    and feature number of each) and their labels."""
+    and feature number of each) and their labels.  Listed words share a weight,
+    to which each adds what the texts tell about it."""
+    words = sum(INSULTS, [])
+    own, beginnings, _ = text_features(pa.array(words))
+    rows, features = np.r_[rows, own + len(toxic)], np.r_[features, beginnings]
+    toxic = np.r_[toxic, np.ones(len(words))]
+
     def presence(columns: np.ndarray) -> np.ndarray:
         matrix = np.zeros((len(toxic), len(columns)), np.float32)
         if len(columns):
@@ -122,10 +135,13 @@ def train(rows: np.ndarray, features: np.ndarray, toxic: np.ndarray, ranked: np.
         if silent @ spoken[:, column] >= max(3, FRESH * spoken[:, column].sum()):
             voters.append(column)
             silent *= 1 - spoken[:, column]
-    posterior = label_model(spoken[:, voters], np.where(toxic > 0, MARKED, 1 - MARKED))
-    learnt = fit_logistic(presence(inputs), posterior.astype(np.float32), PENALTY)
+    lists = np.stack([presence(listed_words(line)).max(axis=1) for line in INSULTS], axis=1)
+    posterior = label_model(np.c_[lists, spoken[:, voters]], np.where(toxic > 0, MARKED, 1 - MARKED))
+    listed = listed_words(words)
+    learnt = fit_logistic(np.c_[presence(inputs), presence(listed).sum(axis=1)], posterior.astype(np.float32), PENALTY)
     weights = np.zeros(FEATURES, np.float32)
-    weights[inputs] = learnt[:-1]
+    weights[inputs] = learnt[:-2]
+    weights[listed] += learnt[-2]
     return weights, float(learnt[-1])
 
 
