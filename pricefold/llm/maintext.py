@@ -35,15 +35,20 @@ LINK_SHARE = 0.5         # share of characters inside links in lists of links
 SKIPPED = ("script", "style", "noscript", "template", "svg", "math", "iframe", "textarea", "select", "button", "title", "object", "canvas")
 BOILERPLATE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "head", "fieldset"}
 CONTENT = {"article", "main"}
+WHOLE_PAGE = {"html", "body", "main"}  # never furniture, whatever their marks
 CONTAINERS = BOILERPLATE | CONTENT | {"div", "section", "body", "html", "ul", "ol", "dl", "table", "figure", "details", "blockquote"}
 BLOCKS = CONTAINERS | {"p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "td", "th", "tr", "pre", "dt", "dd", "hr", "br",
                        "figcaption", "summary", "address", "caption", "legend", "option", "thead", "tbody", "tfoot"}
 
-# Words in class, id and role that name page furniture.
-_FURNITURE = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|sidebar|
-    menu\w*|nav|navbar|navigation|breadcrumbs?|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscri\w*|shar(?:e|ing)|
-    social|related|recommend\w*|comments?|replies|disqus|footer|header|masthead|widget|login|signup|search|contentinfo|complementary
-    )(?![a-z])""", re.I | re.X)
+# Names in class, id and role that stand for page furniture: such a word, alone or with words for its place or kind.
+# Names that only mention furniture, like has-sidebar or header-fixed, say how a page is laid out.
+_WORD = r"""(?:ads?|advert[a-z]*|banner|promo[a-z]*|sponsor[a-z]*|sidebar|menu[a-z]*|nav|navbar|navigation|breadcrumbs?|cookies?|
+    consent|gdpr|notice|alert|popup|modal|newsletter|subscri[a-z]*|shar(?:e|ing)|social|related|recommend[a-z]*|comments?|replies|
+    disqus|footer|header|masthead|widget|login|signup|search|contentinfo|complementary)"""
+_KIND = r"""(?:site|page|main|top|bottom|left|right|global|primary|secondary|post|posts|entry|article|box|bar|banner|container|wrapper|inner|
+    list|links?|items?|section|area|block|slot|unit|icons?|buttons?|form|body|text|title|copyright|row|column)"""
+_FURNITURE = re.compile(rf"""(?:class|id|role)\s*=\s*(?:"[^"]*?|'[^']*?)?(?<![^\s"'=])(?:{_KIND}[-_]+)*{_WORD}\d*
+    (?:[-_]+(?:{_WORD}|{_KIND}|\d+))*(?![^\s"'>])""", re.I | re.X)
 _HIDDEN = re.compile(r"""\shidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(%s)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)>|<[!?][^>]*>"
                      % "|".join(SKIPPED), re.S | re.I)
@@ -61,8 +66,8 @@ class Block:
 def split_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, white space squeezed."""
     blocks: list[Block] = []
-    # Open containers: tag, number, inside content, inside furniture.
-    open_: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    # Open containers: tag, number, the article or main element around, what makes them furniture (a tag or a mark).
+    open_: list[tuple[str, int, str, str]] = [("", 0, "", "")]
     parts: list[str] = []
     linked, link_from, number = 0, -1, 0
 
@@ -74,7 +79,7 @@ def split_blocks(page: str) -> list[Block]:
             if text:
                 inside = linked + (len(raw) - link_from if link_from >= 0 else 0)
                 _, container, content, furniture = open_[-1]
-                blocks.append(Block(text, container, content, inside, furniture))
+                blocks.append(Block(text, container, bool(content), inside, bool(furniture)))
             parts.clear()
         linked, link_from = 0, 0 if link_from >= 0 else -1
 
@@ -92,7 +97,7 @@ def split_blocks(page: str) -> list[Block]:
             if link_from >= 0:
                 linked += length - link_from
             link_from = -1 if ending else length
-        furniture = not ending and attributes and not attributes.endswith("/") and bool(
+        furniture = not ending and tag not in WHOLE_PAGE and attributes and not attributes.endswith("/") and bool(
             _FURNITURE.search(attributes) or _HIDDEN.search(attributes))
         if tag in BLOCKS or furniture:
             close_block()
@@ -109,8 +114,12 @@ def split_blocks(page: str) -> list[Block]:
         elif tag in CONTAINERS or (furniture and tag not in ("br", "hr", "img", "input", "link", "meta")):
             _, _, content, inside = open_[-1]
             number += 1
-            content = content or tag in CONTENT
-            open_.append((tag, number, content, inside or furniture or tag in BOILERPLATE))
+            if tag in CONTENT and content != "article":
+                content = tag
+                if inside == "mark":  # on a wrapper: it does not speak of the article
+                    inside = ""
+            open_.append((tag, number, content, "tag" if inside == "tag" or tag in BOILERPLATE and tag != "form"
+                          else "mark" if inside or furniture or tag == "form" else ""))
     if at < len(page):
         parts.append(page[at:])
     close_block()

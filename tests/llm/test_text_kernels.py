@@ -104,3 +104,13 @@ def test_main_text_keeps_the_article_only():
     assert main_text(page) == ("Title & more The first of the paragraphs is a long one, and it says that there is a lot to read "
                                "in this article. Short. Point two")
     assert [main_text(p) for p in ("", " ", "<", "<p>Hello", "<!--")] == ["", "", "<", "Hello", ""]
+
+
+def test_marks_on_wrappers_do_not_reach_the_article():
+    text = "The first of the paragraphs is a long one, and it says that there is a lot to read in this article."
+    for before, after in (("<body class='home has-sidebar'>", ""), ("<body class=sidebar>", ""), ("<div class='no-sidebar'>", "</div>"),
+                          ('<div id="page" class="header-fixed">', "</div>"), ("<div class=sidebar><article>", "</article></div>"),
+                          ("<main><div class=sidebar-left><article>", "</article></div></main>"), ("<form><main>", "</main></form>")):
+        assert main_text(f"{before}<p>{text}</p>{after}") == text
+    for name in ("sidebar", "left-sidebar x", "a cookie-notice", "site_footer", "ad-slot-3", "menu2"):
+        assert main_text(f'<article><p>{text}</p><div class="{name}"><p>{text}</p></div></article>') == text
