@@ -1,7 +1,8 @@
 """Main text of web pages by two-pass block rules.
 
 The first pass decides what it can: blocks in menus, footers and the like, or
-made of links, are boilerplate; long blocks with many stop words are content.
+made of links, are boilerplate; long blocks with many stop words are content,
+and in languages without a list of stop words all other long blocks are.
 The second pass lets each undecided block, mostly short ones, take the label of
 the nearest decided block; inside an article only blocks of the article count.
 Where nothing at all is decided, a block is content.
@@ -126,14 +127,25 @@ def split_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def decide(block: Block) -> bool | None:
-    """First pass: content, boilerplate, or undecided."""
-    if block.boilerplate or block.linked > LINK_SHARE * len(block.text):
+def is_furniture(block: Block) -> bool:
+    """Whether a block stands in page furniture or is made of links."""
+    return block.boilerplate or block.linked > LINK_SHARE * len(block.text)
+
+
+def is_running_text(text: str) -> bool:
+    """Whether a text has as many stop words as prose in a listed language."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words)
+
+
+def decide(block: Block, listed: bool) -> bool | None:
+    """First pass: content, boilerplate, or undecided; `listed` tells whether
+    the language of the page has stop words to go by."""
+    if is_furniture(block):
         return False
     if len(block.text) < LONG_BLOCK:
         return None
-    words = block.text.lower().split()
-    if sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
+    if not listed or is_running_text(block.text):
         return True
     return None if block.in_content else False
 
@@ -141,7 +153,9 @@ def decide(block: Block) -> bool | None:
 def main_text(page: str) -> str:
     """The main text of a page, blocks joined by one space."""
     blocks = split_blocks(page)
-    first = [decide(b) for b in blocks]
+    # All long blocks together tell the language: a single one may be a list or a notice.
+    listed = is_running_text(" ".join(b.text for b in blocks if len(b.text) >= LONG_BLOCK and not is_furniture(b)))
+    first = [decide(b, listed) for b in blocks]
     kept = []
     for at, (block, label) in enumerate(zip(blocks, first)):
         if label is None:

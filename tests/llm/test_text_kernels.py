@@ -114,3 +114,12 @@ def test_marks_on_wrappers_do_not_reach_the_article():
         assert main_text(f"{before}<p>{text}</p>{after}") == text
     for name in ("sidebar", "left-sidebar x", "a cookie-notice", "site_footer", "ad-slot-3", "menu2"):
         assert main_text(f'<article><p>{text}</p><div class="{name}"><p>{text}</p></div></article>') == text
+
+
+def test_pages_in_languages_without_stop_words_keep_their_paragraphs():
+    # Made-up pages without an article element.
+    for text in ("Сегодня утром в городе открылась новая библиотека, куда жители смогут приходить каждый день до позднего вечера.",
+                 "今天早上市中心新图书馆正式开放，居民每天都可以来这里阅读，直到深夜。" * 3,
+                 "Dzisiaj rano w centrum miasta otwarto nową bibliotekę, do której mieszkańcy mogą przychodzić codziennie."):
+        page = f"<nav><a href=x>{text}</a></nav><div><p>{text}</p><p>{text}</p></div><p><a href=y>{text}</a></p><footer>{text}</footer>"
+        assert main_text(page) == f"{text} {text}"
