@@ -8,6 +8,9 @@ of known licences, so wording counts and formatting does not.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 # Spellings that licence texts use interchangeably, and the form they are given.
@@ -47,7 +50,7 @@ NOTICES = (
     "This project is licensed under the {}", "This file is licensed under the {}", "{}",
 )
 
-# Full texts of short licences.
+# Full texts of short licences; those of others lie in the folder licenses, named by identifier.
 FULL_TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -74,7 +77,7 @@ def canonical(text: Column) -> Column:
     single spaces and equivalent spellings made one."""
     text = F.lower(text)
     claims = text.contains("copyright") | text.contains("(c)") | text.contains("\u00a9")
-    text = F.when(claims, F.regexp_replace(text, r"(?m)^[^\w\n(]*(copyright\b|\(c\)|\u00a9)(?! notice| holder).*$", " ")).otherwise(text)
+    text = F.when(claims, F.regexp_replace(text, r"(?m)^[^\w\n(]*(copyright\b|\(c\)|\u00a9)(?! notice| holder| owner| law| license| interest).*$", " ")).otherwise(text)
     text = F.regexp_replace(F.regexp_replace(text, DROPPED, ""), PARTING, " ")
     text = F.regexp_replace(text, " {2,}", " ")
     for spelling, form in SPELLINGS:
@@ -82,11 +85,29 @@ def canonical(text: Column) -> Column:
     return F.trim(text)
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Identifier and full text of licences, in the forms they are handed on
+    in: with and without a heading, list numbers, and advice after the terms."""
+    texts = FULL_TEXTS | {path.stem: path.read_text("utf-8") for path in sorted(Path(__file__).with_name("licenses").glob("*.txt"))}
+    rows = []
+    for license_id, text in texts.items():
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        forms = [text, terms, terms + end]
+        if license_id.startswith("BSD"):
+            forms += [re.sub(r"(?m)^\d\. ", "", text)]
+            forms += [f"All rights reserved.\n{form}" for form in forms]
+        names = [*NAMES[license_id], license_id]
+        headings = [""]
+        if len(text) < 3000:  # longer ones begin with their own title
+            headings += [*names, *(f"The {name}" for name in names), *(f"{start}{names[0]} ({license_id})" for start in ("", "The "))]
+        rows += [(license_id, f"{heading}\n{form}") for heading in headings for form in dict.fromkeys(forms)]
+    return rows
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in licence texts and notices: license_id, text."""
     rows = [(i, notice.format(name)) for i, names in NAMES.items() for name in names for notice in NOTICES]
-    rows += [(i, text) for i, text in FULL_TEXTS.items()]
-    rows += [(i, f"{NAMES[i][0]}\n{text}") for i, text in FULL_TEXTS.items()]
+    rows += full_texts()
     return spark.createDataFrame(rows, "license_id string, text string")
 
 

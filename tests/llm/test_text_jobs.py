@@ -109,6 +109,16 @@ def test_licenses(spark):
         (1, 0, "MIT"), (2, 2, "MIT"), (3, 1, "Apache-2.0")}
 
 
+def test_full_license_texts(spark):
+    folder = os.path.join(os.path.dirname(license_matches.__code__.co_filename), "licenses")
+    texts = {name[:-4]: open(os.path.join(folder, name), encoding="utf-8").read() for name in sorted(os.listdir(folder))}
+    assert {"BSD-2-Clause", "BSD-3-Clause", "Unlicense", "CC0-1.0", "Apache-2.0", "GPL-3", "LGPL-3", "MPL-2.0"} <= set(texts)
+    texts["MIT"] = "The MIT License (MIT)\n\nCopyright (c) 2020 Jane Doe\n\n" + FULL_TEXTS["MIT"]
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    found = license_matches(docs).where("line_no = 0").collect()
+    assert sorted((r.doc_id, r.license_id) for r in found) == sorted((i, i) for i in texts)
+
+
 def test_tokens_and_sequences(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = encode_documents(docs, path).collect()
