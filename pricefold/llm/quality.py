@@ -124,8 +124,8 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel | float:
     """Co-train on at most `rows` labelled documents (labels: doc_id, quality
     0/1), those with the smallest hash of doc_id, and on pseudo-labels from all
-    others.  With labels of one kind only, or none, the result is that score
-    for all documents (1 without labels)."""
+    others.  With labels of one kind only, the result is that score for all
+    documents; with fewer than 20 labels, too few to learn from, it is 1."""
     def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
@@ -142,8 +142,10 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Qualit
               .orderBy(F.xxhash64("doc_id"), "good").limit(rows))
     known = table.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id")).drop("doc_id").toArrow()
     good = known["good"].to_numpy()
-    if len(good) < 20 or good.min() == good.max():
-        return float(good.mean()) if len(good) else 1.0
+    if len(good) < 20:
+        return 1.0
+    if good.min() == good.max():
+        return float(good[0])
     sides = {"content": _matrix(known["content"]), "metadata": _matrix(known["metadata"])}
     apart = np.arange(len(good)) % 4 == 0  # for calibration
     taught = {side: (rows_[~apart], good[~apart]) for side, rows_ in sides.items()}

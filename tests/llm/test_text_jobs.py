@@ -140,6 +140,12 @@ def test_toxicity_and_quality_on_held_out_rows(spark):
     assert good.where((F.col("quality_score") >= 0.5) != (F.col("quality") == 1)).count() <= 4
 
 
+def test_few_quality_labels_drop_nothing(spark):
+    docs = spark.createDataFrame([(i, prose(20)) for i in range(12)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i == 0)) for i in range(10)], "doc_id long, quality int")
+    assert drop_low_quality(docs, labels).count() == 12
+
+
 def test_listed_insults_count_without_labelled_examples(spark):
     # Made-up texts; of the listed words only two occur in labelled ones.
     rows = [(i, prose(40) + (" you idiot moron " if i % 4 == 0 else " ") + prose(40), int(i % 4 == 0)) for i in range(400)]
