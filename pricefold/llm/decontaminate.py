@@ -2,8 +2,8 @@
 
 The training texts are indexed in shards: a shard's suffix array lists, in the
 order of the words that follow, the positions where a benchmark window may
-begin.  Every window of every benchmark item is binary-searched in every
-shard's array; hits at consecutive positions join into the longest verbatim
+begin, found by the hash of the window.  Every benchmark window whose hash
+occurs in the shard is binary-searched in its array; hits at consecutive positions join into the longest verbatim
 matches, with their places in document and item.
 """
 
