@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from pricefold.llm.contexttree import context_tree_scores
 from pricefold.llm.decontaminate import contamination
 from pricefold.llm.exactdedup import exact_duplicates
 from pricefold.llm.license import license_matches
@@ -16,6 +17,8 @@ from pricefold.llm.packing import packed_sequences
 from pricefold.llm.pieces import token_digests
 from pricefold.llm.quality import quality_scores
 from pricefold.llm.repeats import repeated_passages
+from pricefold.llm.resampling import importance_sample
+from pricefold.llm.tokenalign import aligned_tokens
 from pricefold.llm.toxicity import toxicity_scores
 from pricefold.sources.tables import read_table
 
@@ -81,3 +84,25 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     texts = extract_main_text(read_table(spark, folder, "pages"))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a context-tree model and under
+    single-token counts; every tenth document, by the checksum of its doc_id, is
+    held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scores = context_tree_scores(read_table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the
+    benchmark texts, with the weight and score of every document."""
+    return importance_sample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def aligned_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the token ids of the byte-level and the SentencePiece tokenizer in
+    TOKENIZER_DIR line up in each document."""
+    return aligned_tokens(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), default_model())
