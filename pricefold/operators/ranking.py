@@ -44,7 +44,7 @@ def positions_within_groups(df: DataFrame, group_cols: Sequence[str], order: Seq
         "_part", *group_cols, "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (numbered.join(offsets, ["_part", *group_cols], "inner")
-            .withColumn(name, (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int"))
+            .withColumn(name, F.col("_offset") + F.col("_seq") - F.col("_first") + 1)
             .drop("_part", "_seq", "_first", "_offset"))
 
 

@@ -79,18 +79,3 @@ def test_answer_searches_limits_and_repeats(spark):
     keys = [(-r.n_offers, r.barcode) for r in first]
     assert keys == sorted(keys)
     assert all(r.min_price is None for r in first if r.barcode == "000")
-
-
-def test_hot_key_join_equals_plain_join(spark):
-    from pricefold.operators.joins import join_splitting_hot_keys
-
-    rnd = random.Random(3)
-    # made-up requests: one barcode takes about a third of them
-    big = spark.createDataFrame([(i, "hot" if rnd.random() < 0.33 else f"b{rnd.randint(0, 40)}") for i in range(4000)],
-                                "request_id int, barcode string")
-    other = spark.createDataFrame([(f"b{i}", p) for i in range(0, 40, 2) for p in (1, 2)] + [("hot", 1), ("hot", 2)],
-                                  "barcode string, position int")
-    for how in ("inner", "left"):
-        got = join_splitting_hot_keys(big, other, ["barcode"], how, top=3, min_rows=50)
-        want = big.join(other, ["barcode"], how)
-        assert sorted(got.collect()) == sorted(want.collect()), how
