@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -78,40 +79,77 @@ def load_byte_model(model: bytes) -> ByteModel:
     return ByteModel(model)
 
 
-def align_window(left: list[int], right: list[int], left_lengths: list[int], right_lengths: list[int]) -> list[tuple[list[int], list[int]]]:
-    """Groups of ids between the places where tokens of both sides end."""
-    groups, a, b, ahead = [], 0, 0, 0
-    first_a = first_b = 0
-    while a < len(left):
-        ahead += left_lengths[a]
-        a += 1
-        while ahead > 0:
-            ahead -= right_lengths[b]
-            b += 1
-        if not ahead:
-            groups.append((left[first_a:a], right[first_b:b]))
-            first_a, first_b = a, b
-    return groups
+class Alignment:
+    """The groups of two token sequences over the same bytes."""
+
+    def __init__(self, left: np.ndarray, right: np.ndarray, left_lengths: np.ndarray, right_lengths: np.ndarray):
+        self.left, self.right = left, right
+        _, a, b = np.intersect1d(np.cumsum(left_lengths), np.cumsum(right_lengths), assume_unique=True, return_indices=True)
+        # First token of each group on both sides, and the ends.
+        self.left_starts, self.right_starts = np.r_[0, a + 1], np.r_[0, b + 1]
+
+    def links(self, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All linked id pairs of some groups, and their number in each."""
+        n_left, n_right = np.diff(self.left_starts)[groups], np.diff(self.right_starts)[groups]
+        times = np.repeat(n_right, n_left)
+        first = np.repeat(self.left[_ragged(self.left_starts[groups], n_left)], times)
+        second = self.right[_ragged(np.repeat(self.right_starts[groups], n_left), times)]
+        return first << 32 | second, n_left * n_right
+
+    def spell(self, groups: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """Groups as text, each as ;a1,a2|b1,b2 and their lengths in bytes."""
+        n_left, n_right = np.diff(self.left_starts)[groups], np.diff(self.right_starts)[groups]
+        heads = np.cumsum(n_left + n_right) - n_left - n_right
+        ids = np.empty(int((n_left + n_right).sum()), np.int64)
+        marks = np.full(len(ids), ord(","), np.uint8)
+        ids[_ragged(heads, n_left)] = self.left[_ragged(self.left_starts[groups], n_left)]
+        ids[_ragged(heads + n_left, n_right)] = self.right[_ragged(self.right_starts[groups], n_right)]
+        marks[heads], marks[heads + n_left] = ord(";"), ord("|")
+        digits, starts, lengths = decimals(int(ids.max(initial=0)))
+        places = np.cumsum(lengths[ids] + 1) - lengths[ids] - 1
+        text = np.empty(int((lengths[ids] + 1).sum()), np.uint8)
+        text[places] = marks
+        text[_ragged(places + 1, lengths[ids])] = digits[_ragged(starts[ids], lengths[ids])]
+        return text.tobytes(), np.add.reduceat(lengths[ids] + 1, heads) if len(heads) else heads
+
+
+@lru_cache(maxsize=8)
+def decimals(largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The digits of all numbers from 0 to `largest`, end to end."""
+    numbers = [str(n).encode() for n in range(1 << largest.bit_length())]
+    lengths = np.fromiter(map(len, numbers), np.int64, len(numbers))
+    return np.frombuffer(b"".join(numbers), np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
 class Windows:
-    """Windows met in a block, each aligned once, numbered as they come."""
+    """Windows met in a block by their ids, each aligned once, numbered as they come."""
 
     def __init__(self) -> None:
-        self.numbers: dict[tuple[bytes, bytes], int] = {}
-        self.texts: list[str] = []
-        self.groups: list[int] = []
-        self.links: list[list[int]] = []
-
-    def number(self, left: bytes, right: bytes, left_lengths: np.ndarray, right_lengths: np.ndarray) -> int:
-        found = self.numbers.get((left, right))
-        if found is None:
-            found = self.numbers[left, right] = len(self.numbers)
-            a, b = np.frombuffer(left, np.int32), np.frombuffer(right, np.int32)
-            groups = align_window(a.tolist(), b.tolist(), left_lengths[a].tolist(), right_lengths[b].tolist())
-            self.texts.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups))
-            self.groups.append(len(groups))
-            self.links.append([i << 32 | j for x, y in groups for i in x for j in y])
+        self.numbers: defaultdict[tuple[bytes, bytes], int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.texts: list[bytes] = []
+        self.groups = self.lengths = self.links = np.zeros(0, np.int64)
+
+    def look_up(self, aligned: Alignment, starts: np.ndarray) -> np.ndarray:
+        """Numbers of the windows that begin at the given groups (and the end)."""
+        cuts, sides = (aligned.left_starts[starts], aligned.right_starts[starts]), (aligned.left, aligned.right)
+        parts = []
+        for side, cut in zip(sides, cuts):
+            data, ends = side.astype(np.int32).tobytes(), (4 * cut).tolist()
+            parts.append([data[i:j] for i, j in zip(ends[:-1], ends[1:])])
+        known = len(self.numbers)
+        found = np.fromiter(map(self.numbers.__getitem__, zip(*parts)), np.int64, len(starts) - 1)
+        # New windows are numbered in the order in which they first stand here.
+        fresh = np.flatnonzero(found > np.r_[known - 1, np.maximum.accumulate(np.maximum(found, known - 1))[:-1]]) if len(found) else found
+        sizes = np.diff(starts)[fresh]
+        if len(fresh):
+            groups, heads = _ragged(starts[:-1][fresh], sizes), np.cumsum(sizes) - sizes
+            text, lengths = aligned.spell(groups)
+            ends = np.r_[0, np.cumsum(np.add.reduceat(lengths, heads))].tolist()
+            self.texts += [text[i:j] for i, j in zip(ends[:-1], ends[1:])]
+            links, counts = aligned.links(groups)
+            self.groups, self.links = np.r_[self.groups, sizes], np.r_[self.links, links]
+            self.lengths = np.r_[self.lengths, np.add.reduceat(counts, heads)]
         return found
 
 
@@ -144,65 +182,56 @@ def tokenize(texts: list[str | None], byte_model: ByteModel, pieces: PieceModel)
     return tuple(out)
 
 
-def cut_windows(left: np.ndarray, right: np.ndarray, left_offsets: np.ndarray, right_offsets: np.ndarray,
-                left_surfaces: Surfaces, right_surfaces: Surfaces) -> tuple[np.ndarray, np.ndarray]:
-    """First tokens of all windows on both sides, with the ends of all."""
-    left_ends, right_ends = np.cumsum(left_surfaces.lengths[left]), np.cumsum(right_surfaces.lengths[right])
-    _, a, b = np.intersect1d(left_ends, right_ends, assume_unique=True, return_indices=True)
-    a, b = a + 1, b + 1
-    # An anchor: a space opens the next token on both sides, or the text is over.
-    anchor = np.r_[left_surfaces.spaced[left], True][a] & np.r_[right_surfaces.spaced[right], True][b] | np.isin(a, left_offsets)
-    return np.r_[0, a[anchor]], np.r_[0, b[anchor]]
+def cut_windows(aligned: Alignment, text_ends: np.ndarray, left_spaced: np.ndarray, right_spaced: np.ndarray) -> np.ndarray:
+    """First group of each window, and the end.  A window begins where a space
+    opens the next token on both sides, or a text begins."""
+    a, b = aligned.left_starts, aligned.right_starts
+    anchor = np.r_[left_spaced[aligned.left], True][a] & np.r_[right_spaced[aligned.right], True][b] | np.isin(a, text_ends)
+    return np.flatnonzero(anchor)
+
+
+def _held_pairs(row: np.ndarray, found: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct linked pairs, and how many rows hold each, however often."""
+    once = np.unique(row * max(1, len(windows.lengths)) + found)
+    row, kind = np.divmod(once, max(1, len(windows.lengths)))
+    heads = np.cumsum(windows.lengths) - windows.lengths
+    pairs, at = np.unique(windows.links[_ragged(heads[kind], windows.lengths[kind])], return_inverse=True)
+    held = np.unique(np.repeat(row, windows.lengths[kind]) * max(1, len(pairs)) + at)
+    return pairs, np.bincount(held % max(1, len(pairs)), minlength=len(pairs))
 
 
 def _pack(batches: Iterator[pa.RecordBatch], byte_model: ByteModel, pieces: PieceModel) -> Iterator[pa.RecordBatch]:
     """Blocks of documents: what is known of each, its windows by number, the
     links of every window by number, and the linked pairs of the block with the
-    documents that hold them."""
+    number of documents that hold them."""
     numbers = block_numbers()
-    surfaces = Surfaces(pieces.surface, pieces.surface_start, pieces.surface_length)
+    left_surfaces, right_surfaces = byte_model.surfaces, Surfaces(pieces.surface, pieces.surface_start, pieces.surface_length)
     windows, held, met, holders, size = Windows(), [], [], [], 0
 
     def block() -> pa.RecordBatch:
-        links = np.fromiter((k for part in windows.links for k in part), np.int64)
-        lengths = np.fromiter(map(len, windows.links), np.int64)
-        pairs, at = np.unique(links, return_inverse=True)
+        pairs, at = np.unique(windows.links, return_inverse=True)
         docs = np.zeros(len(pairs), np.int64)
         for keys, times in holders:
             docs[np.searchsorted(pairs, keys)] += times
-        table = pa.Table.from_batches(held).combine_chunks().to_batches()
-        rows = table[0].to_struct_array()
+        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0].to_struct_array()
+        arrays = [np.concatenate(met).astype(np.int32), windows.lengths.astype(np.int32), at.astype(np.int32), pairs, docs]
         return pa.RecordBatch.from_arrays(
             [pa.array([next(numbers)]), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)]
-            + [pa.array([squeeze_bytes(v)], pa.binary()) for v in (np.concatenate(met).astype(np.int32), lengths.astype(np.int32), at.astype(np.int32), pairs, docs)],
+            + [pa.array([squeeze_bytes(v)], pa.binary()) for v in arrays],
             names=["block", "docs", "windows", "lengths", "links", "pairs", "holders"])
 
     for batch in batches:
         for part in chunks(batch, "text"):
             left, left_offsets, right, right_offsets = tokenize(part.column("text").to_pylist(), byte_model, pieces)
-            a, b = cut_windows(left, right, left_offsets, right_offsets, byte_model.surfaces, surfaces)
-            left_bytes, right_bytes = left.astype(np.int32).tobytes(), right.astype(np.int32).tobytes()
-            ends_a, ends_b = (4 * a).tolist(), (4 * b).tolist()
-            found = np.fromiter((windows.number(left_bytes[i:j], right_bytes[k:m], byte_model.surfaces.lengths, surfaces.lengths)
-                                 for i, j, k, m in zip(ends_a[:-1], ends_a[1:], ends_b[:-1], ends_b[1:])), np.int64, len(a) - 1)
-            bounds = np.searchsorted(a, left_offsets)
-            counts = np.diff(bounds)
-            digests = []
-            listed = found.tolist()
-            for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                digests.append(hashlib.sha256(";".join([windows.texts[w] for w in listed[i:j]]).encode()).hexdigest() if j > i else "")
-            kinds, at = np.unique(found, return_inverse=True)
-            own = [windows.links[w] for w in kinds.tolist()]
-            lengths, groups = np.fromiter(map(len, own), np.int64, len(own)), np.array([windows.groups[w] for w in kinds.tolist()], np.int64)
-            row = np.repeat(np.arange(part.num_rows), counts)
-            # Each document holds a pair once, however often it is linked there.
-            pairs, place = np.unique(np.fromiter((k for p in own for k in p), np.int64), return_inverse=True)
-            once = np.unique(row * max(1, len(kinds)) + at)
-            row_once, kind_once = once // max(1, len(kinds)), once % max(1, len(kinds))
-            heads = np.cumsum(lengths) - lengths
-            held_pairs = np.unique(np.repeat(row_once, lengths[kind_once]) * max(1, len(pairs)) + place[_ragged(heads[kind_once], lengths[kind_once])])
-            holders.append((pairs, np.bincount(held_pairs % max(1, len(pairs)), minlength=len(pairs))))
-            sums = [np.diff(np.r_[0, np.cumsum(v[at])][bounds]) if len(v) else np.zeros(part.num_rows, np.int64) for v in (groups, lengths)]
+            aligned = Alignment(left, right, left_surfaces.lengths[left], right_surfaces.lengths[right])
+            starts = cut_windows(aligned, left_offsets, left_surfaces.spaced, right_surfaces.spaced)
+            found = windows.look_up(aligned, starts)
+            bounds = np.searchsorted(aligned.left_starts[starts], left_offsets)
+            counts, listed, ends = np.diff(bounds), found.tolist(), bounds.tolist()
+            digests = [hashlib.sha256(b"".join([windows.texts[w] for w in listed[i:j]])[1:]).hexdigest() if j > i else ""
+                       for i, j in zip(ends[:-1], ends[1:])]
+            sums = [np.diff(np.r_[0, np.cumsum(v[found])][bounds]) for v in (windows.groups, windows.lengths)]
+            holders.append(_held_pairs(np.repeat(np.arange(part.num_rows), counts), found, windows))
             held.append(pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(np.diff(left_offsets)), pa.array(np.diff(right_offsets)), *map(pa.array, sums),
                  pa.array(digests, pa.string()), pa.array(counts)],
