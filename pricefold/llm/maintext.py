@@ -3,8 +3,8 @@
 The first pass decides what it can: blocks in menus, footers and the like, or
 made of links, are boilerplate; long blocks with many stop words are content,
 and in languages without a list of stop words all other long blocks are.
-The second pass lets each undecided block, mostly short ones, take the label of
-the nearest decided block; inside an article only blocks of the article count.
+The second pass lets each undecided short block take the label of the nearest
+decided one; a long one is not dropped for its neighbours, so it stays; inside an article only blocks of the article count.
 Where nothing at all is decided, a block is content.
 """
 
@@ -48,10 +48,12 @@ _WORD = r"""(?:ads?|advert[a-z]*|banner|promo[a-z]*|sponsor[a-z]*|sidebar|menu[a
     disqus|footer|header|masthead|widget|login|signup|search|contentinfo|complementary)"""
 _KIND = r"""(?:site|page|main|top|bottom|left|right|global|primary|secondary|post|posts|entry|article|box|bar|banner|container|wrapper|inner|
     list|links?|items?|section|area|block|slot|unit|icons?|buttons?|form|body|text|title|copyright|row|column)"""
-_FURNITURE = re.compile(rf"""(?:class|id|role)\s*=\s*(?:"[^"]*?|'[^']*?)?(?<![^\s"'=])(?:{_KIND}[-_]+)*{_WORD}\d*
-    (?:[-_]+(?:{_WORD}|{_KIND}|\d+))*(?![^\s"'>])""", re.I | re.X)
+# A section for comments, whoever writes or serves them; not a word on whether a page has them.
+_COMMENTS = r"(?!(?:has|no|with|without|show|hide)[-_])(?:[a-z]+[-_])*comments?(?:[-_](?!open|closed|off|on|enabled|disabled)[a-z]+)*"
+_FURNITURE = re.compile(rf"""(?:class|id|role)\s*=\s*(?:"[^"]*?|'[^']*?)?(?<![^\s"'=])(?:(?:{_KIND}[-_]+)*{_WORD}\d*
+    (?:[-_]+(?:{_WORD}|{_KIND}|\d+))*|{_COMMENTS})(?![^\s"'>])""", re.I | re.X)
 _HIDDEN = re.compile(r"""\shidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(%s)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)>|<[!?][^>]*>"
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(%s)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>|<[!?][^>]*>"
                      % "|".join(SKIPPED), re.S | re.I)
 
 
@@ -119,7 +121,8 @@ def split_blocks(page: str) -> list[Block]:
                 content = tag
                 if inside == "mark":  # on a wrapper: it does not speak of the article
                     inside = ""
-            open_.append((tag, number, content, "tag" if inside == "tag" or tag in BOILERPLATE and tag != "form"
+            page_part = tag in BOILERPLATE and tag != "form" and not (tag == "header" and content == "article")  # there it holds the title
+            open_.append((tag, number, content, "tag" if inside == "tag" or page_part
                           else "mark" if inside or furniture or tag == "form" else ""))
     if at < len(page):
         parts.append(page[at:])
@@ -145,9 +148,7 @@ def decide(block: Block, listed: bool) -> bool | None:
         return False
     if len(block.text) < LONG_BLOCK:
         return None
-    if not listed or is_running_text(block.text):
-        return True
-    return None if block.in_content else False
+    return True if not listed or is_running_text(block.text) else None
 
 
 def main_text(page: str) -> str:
@@ -158,10 +159,10 @@ def main_text(page: str) -> str:
     first = [decide(b, listed) for b in blocks]
     kept = []
     for at, (block, label) in enumerate(zip(blocks, first)):
-        if label is None:
+        if label is None and len(block.text) < LONG_BLOCK:
             near = [(abs(k - at), -k, first[k]) for k in _neighbours(blocks, first, at, block.in_content)]
             label = min(near)[2] if near else True
-        if label:
+        if label is None or label:
             kept.append(block.text)
     return " ".join(kept)
 
@@ -189,12 +190,13 @@ def extract_main_text(pages: DataFrame, markup: str = "html") -> DataFrame:
     """
     ship_package(pages.sparkSession)
     kept = [c for c in pages.columns if c not in (markup, "text")]
-    source = pages.select(*[pages[c] for c in kept], pages[markup].cast("string").alias("_html"))
+    page = "page" + "_" * max(map(len, kept), default=0)  # no other column's name
+    source = pages.select(*[pages[c] for c in kept], pages[markup].cast("string").alias(page))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, "_html"):
-                texts = [main_text(p) if p else "" for p in part.column("_html").to_pylist()]
+            for part in chunks(batch, page):
+                texts = [main_text(p) if p else "" for p in part.column(page).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(k) for k in range(len(kept))] + [pa.array(texts, pa.string())],
                                                  names=[*kept, "text"])
 

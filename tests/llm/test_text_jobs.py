@@ -157,6 +157,12 @@ def test_listed_insults_count_without_labelled_examples(spark):
     assert found == {1000 + i for i in range(len(unseen))}
 
 
+def test_main_text_keeps_other_columns(spark):
+    pages = spark.createDataFrame([(1, "a", "<p>One</p>"), (1, "a", "<p>One</p>"), (2, None, None)], "page_id long, _html string, html string")
+    assert sorted(map(str, extract_main_text(pages).collect())) == [
+        "Row(page_id=1, _html='a', text='One')"] * 2 + ["Row(page_id=2, _html=None, text='')"]
+
+
 def test_empty_tables(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     none = docs.where("doc_id < 0")

@@ -123,3 +123,20 @@ def test_pages_in_languages_without_stop_words_keep_their_paragraphs():
                  "Dzisiaj rano w centrum miasta otwarto nową bibliotekę, do której mieszkańcy mogą przychodzić codziennie."):
         page = f"<nav><a href=x>{text}</a></nav><div><p>{text}</p><p>{text}</p></div><p><a href=y>{text}</a></p><footer>{text}</footer>"
         assert main_text(page) == f"{text} {text}"
+
+
+def test_pages_cut_off_inside_a_tag_end_quickly():
+    for page in ("<p>Text<a " + 'x="1" ' * 5000, "<p>Text<a " + "x='\"' " * 5000, "<p>Text<a b='" + "<" * 5000):
+        assert main_text(page).startswith("Text")
+
+
+def test_what_belongs_to_an_article_stays_and_comments_go():
+    # Made-up pages.
+    text = "The first of the paragraphs is a long one, and it says that there is a lot to read in this article."
+    goods = "Flour 500 g, butter 250 g, sugar 200 g, eggs 4, milk 100 ml, vanilla 1 pod, baking powder 10 g, salt 1 pinch"
+    assert main_text(f"<header>Site</header><article><header><h1>Title</h1></header><p>{text}</p></article>") == f"Title {text}"
+    for name in ("user-comments", "reader-comments", "comment-respond", "fb-comments", "blog-comments", "comments"):
+        assert main_text(f'<div><p>{text}</p></div><section class="{name}"><p>{text}</p></section>') == text
+    for name in ("has-comments", "post comments-open"):
+        assert main_text(f'<article class="{name}"><p>{text}</p></article>') == text
+    assert main_text(f"<nav><a href=x>Home</a></nav><div><p>{goods}</p></div><div><p>{text}</p></div>") == f"{goods} {text}"
