@@ -7,13 +7,15 @@ blocks they compose live in sources, operators, plans, sinks and streaming.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pricefold.config import DEFAULT_SEARCH_LIMIT, PRICE_COLUMNS
 from pricefold.functions.calendar import feed_day, local_date
 from pricefold.functions.numbers import is_float_text, is_infinite_text, is_integer_text, parse_price
 from pricefold.functions.text import strip_blank
-from pricefold.operators.dedup import cheapest, last_write_wins
+from pricefold.operators.dedup import cheapest, last_write_wins, upsert
 from pricefold.operators.history import HISTORY_SCHEMA, in_force, merge_retailers, numbered_versions
 from pricefold.operators.history import price_changes as follow_prices
 from pricefold.operators.validation import bind_price_lines, classify_prices
@@ -23,8 +25,10 @@ from pricefold.plans.search import answer_searches, price_stats, search_term, to
 from pricefold.plans.snapshot import OFFER_COLUMNS, CurrentSnapshot, attach_retailers
 from pricefold.session import new_work_dir, stage_table
 from pricefold.sinks.delimited import clean_rows, write_clean_feed
-from pricefold.sinks.snapshot_store import (cluster_by_barcode, current_version, publish, read_current, read_history,
-                                            read_version)
+from pricefold.sinks.json_lines import write_documents, write_responses
+from pricefold.sinks.running_table import follow_bundles
+from pricefold.sinks.snapshot_store import (RETAILER_SCHEMA, arrived_versions, cluster_by_barcode, current_version, publish,
+                                            read_current, read_history, read_load_report, read_version)
 from pricefold.sources.bundle_contents import open_bundles
 from pricefold.sources.headers import price_header_bindings
 from pricefold.sources.manifest import archive_selection as select_archives, member_source
@@ -107,18 +111,23 @@ def scan_coverage(spark: SparkSession, root: str) -> DataFrame:
 # -- loads of every bundle ----------------------------------------------------------
 
 def ingest_failed_files(spark: SparkSession, root: str) -> DataFrame:
-    """Selected price files that fail whole on a value that cannot be stored."""
-    return _load(spark, root).failed.select("bundle", "source_file", "fatal_lines", "first_fatal_line")
+    """Load new bundles; from the load report, the selected price files that
+    failed whole on a value that cannot be stored."""
+    reports = read_load_report(spark, _all_versions(spark, root))
+    return (reports.select("bundle", F.inline("failures")).where("kind = 'productos' and reason = 'unstorable_value'")
+            .select("bundle", "source_file", "fatal_lines", F.col("line_no").alias("first_fatal_line")))
 
 
 def ingest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Each bundle's price snapshot (cheapest row per retailer, banner, barcode)."""
-    return _load(spark, root).prices
+    """Load new bundles, publish each as one version of prices and retailers,
+    and return every bundle's prices (cheapest row per retailer, banner, barcode)."""
+    return read_history(spark, _all_versions(spark, root)).select("bundle", *SNAPSHOT_COLUMNS)
 
 
 def ingest_retailers(spark: SparkSession, root: str) -> DataFrame:
-    """Each bundle's retailer dimension (last write wins per banner)."""
-    return _load(spark, root).retailers
+    """Load new bundles and return every bundle's retailer dimension (last write
+    wins per banner), published with its prices."""
+    return read_history(spark, _all_versions(spark, root), "retailers").select("bundle", *RETAILER_COLUMNS)
 
 
 def ingest_reject_report(spark: SparkSession, root: str) -> DataFrame:
@@ -137,8 +146,9 @@ def ingest_load_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Typed valid lines of each load before dedup."""
-    return _load(spark, root).staged
+    """Typed valid lines of each load before dedup, written to a staging table
+    with a folder per bundle."""
+    return stage_table(_load(spark, root).staged, "staged-prices", partition_by=["bundle"])
 
 
 def clean_export(spark: SparkSession, root: str) -> DataFrame:
@@ -168,12 +178,13 @@ def retailer_line_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retailer_merge(spark: SparkSession, root: str) -> DataFrame:
-    """All bundles' retailer lines merged in arrival order, last write winning."""
-    load = _load(spark, root)
-    arrivals = bundle_arrivals(load.tables.entries)
-    kept = load.retailer_rows.join(arrivals, "bundle", "inner")
-    return (last_write_wins(kept, ["retailer_id", "banner_id"], ["landed_at", "bundle", "source_file", "line_no"])
-            .select(*RETAILER_COLUMNS, F.col("bundle").alias("last_bundle")))
+    """The running retailer dimension: each bundle's retailers replace the rows
+    of the same banners, in arrival order.  Only bundles that are new since the
+    last call are read."""
+    def merge(dimension: DataFrame, bundle: str, retailers: DataFrame) -> DataFrame:
+        return upsert(dimension, retailers.withColumn("last_bundle", F.lit(bundle)), ["retailer_id", "banner_id"])
+
+    return _follow_retailers(spark, root, "dimension", f"{RETAILER_SCHEMA}, last_bundle string", merge)
 
 
 # -- the current snapshot -------------------------------------------------------------
@@ -226,14 +237,18 @@ def product_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_documents_json(spark: SparkSession, root: str) -> DataFrame:
-    """Each product document as the service's JSON text."""
-    return lk.document_json(lk.product_documents(_current(spark, root).offers))
+    """Each product document as the service's JSON text, written as JSON lines
+    to a folder."""
+    documents = lk.document_json(lk.product_documents(_current(spark, root).offers))
+    return write_documents(documents, new_work_dir(spark, "documents-json"))
 
 
 def lookup_responses_json(spark: SparkSession, root: str) -> DataFrame:
-    """Every logged request's full response body, found or not found."""
+    """Every logged request's full response body, found or not found, written
+    as JSON lines to a folder."""
     docs = lk.document_json(lk.product_documents(_current(spark, root).offers))
-    return lk.lookup_responses(read_table(spark, root, "barcode_requests"), docs)
+    responses = lk.lookup_responses(read_table(spark, root, "barcode_requests"), docs)
+    return write_responses(responses, new_work_dir(spark, "responses-json"))
 
 
 def best_offer_per_barcode(spark: SparkSession, root: str) -> DataFrame:
@@ -369,14 +384,22 @@ def price_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _all_versions(spark: SparkSession, root: str) -> str:
-    """The store with every bundle's snapshot, published once per application
-    and folder."""
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _PUBLISHED:
-        tables, store = FeedTables.read(spark, root), new_work_dir(spark, "versions")
-        load_and_publish(spark, tables.entries, tables, store)
-        _PUBLISHED[key] = store
-    return _PUBLISHED[key]
+    """The store with every bundle's snapshot, one per application and folder.
+    Bundles that landed since the last call are loaded and published first."""
+    store = _PUBLISHED.setdefault((spark.sparkContext.applicationId, root), new_work_dir(spark, "versions"))
+    tables = FeedTables.read(spark, root)
+    load_and_publish(spark, tables.entries, tables, store)
+    return store
+
+
+def _follow_retailers(spark: SparkSession, root: str, name: str, schema: str,
+                      merge: Callable[[DataFrame, str, DataFrame], DataFrame]) -> DataFrame:
+    """A stored table that takes in every published bundle's retailers in
+    arrival order; `merge` gets the table, the next bundle and its retailers."""
+    store = _all_versions(spark, root)
+    folders = {row["bundle"]: row["folder"] for row in arrived_versions(spark, store)}
+    return follow_bundles(spark, f"{store}/{name}", list(folders), schema,
+                          lambda table, bundle: merge(table, bundle, read_version(spark, folders[bundle])[1]))
 
 
 def price_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -402,15 +425,10 @@ def replayed_lookups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retailer_history(spark: SparkSession, root: str) -> DataFrame:
-    """The retailer dimension's history, merged and stored bundle by bundle in
-    arrival order: one row per banner and period without a change."""
-    retailers = read_history(spark, _all_versions(spark, root), "retailers")
-    arrivals = bundle_arrivals(read_table(spark, root, "bundle_entries")).orderBy("landed_at", "bundle").collect()
-    history = spark.createDataFrame([], HISTORY_SCHEMA)
-    for bundle in [row["bundle"] for row in arrivals]:
-        arrived = retailers.where(F.col("bundle") == F.lit(bundle))
-        history = stage_table(merge_retailers(history, arrived, bundle), "retailer-history")
-    return history
+    """The retailer dimension's history: one row per banner and period without
+    a change.  Only bundles that are new since the last call are merged."""
+    return _follow_retailers(spark, root, "history", HISTORY_SCHEMA,
+                             lambda history, bundle, retailers: merge_retailers(history, retailers, bundle))
 
 
 def bundle_scan_report(spark: SparkSession, root: str) -> DataFrame:

@@ -30,3 +30,9 @@ def cheapest(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def last_write_wins(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row with the greatest values of `order` (latest write)."""
     return keep_first(df, keys, [F.col(c).desc_nulls_last() for c in order])
+
+
+def upsert(table: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`table` with every incoming row in place of the one with its key, or
+    added.  `incoming` has one row per key."""
+    return table.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming)

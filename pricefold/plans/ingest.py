@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, functions as F
 
 from pricefold.config import DEFAULT_ALLOWED_RETAILERS, REJECT_REASONS
-from pricefold.operators.dedup import cheapest, last_write_wins
+from pricefold.operators.dedup import last_write_wins
 from pricefold.operators.quarantine import failed_files, may_be_fatal, without_failed_files
 from pricefold.operators.validation import bind_price_lines, classify_prices, classify_retailers
 from pricefold.sources.headers import price_header_bindings
@@ -108,12 +108,23 @@ class BundleLoad:
         return (self.counted.where(F.col("reject_reason").isNull())
                 .select("bundle", "source_file", "line_no", *SNAPSHOT_COLUMNS))
 
+    @cached_property
+    def keyed(self) -> DataFrame:
+        """Lines gathered by the key of the snapshot: its columns from the
+        cheapest line (ties: smallest description, then brand, nulls last) and
+        the number of `lines`.  All rejected lines of a bundle count under a
+        null key, so prices, rejects and dedup counts come from one pass."""
+        valid = F.col("reject_reason").isNull()
+        order = [F.col("list_price"), F.col("description"), F.col("brand").isNull().alias("unbranded"), F.col("brand")]
+        keys = [F.when(valid, F.col(k)).alias(k) for k in PRICE_KEY[1:]]
+        return (self.counted.groupBy("bundle", *keys)
+                .agg(F.min(F.when(valid, F.struct(*order))).alias("first"), F.count(F.lit(1)).alias("lines"))
+                .select(*PRICE_KEY, *[F.col(f"first.{c}") for c in SNAPSHOT_COLUMNS if c not in PRICE_KEY], "lines"))
+
     @cached_property
     def prices(self) -> DataFrame:
-        """The price snapshot: per bundle, retailer, banner and barcode the
-        cheapest line (ties: smallest description, then brand, nulls last)."""
-        return cheapest(self.staged.drop("source_file", "line_no"), PRICE_KEY).select(
-            "bundle", *SNAPSHOT_COLUMNS)
+        """The price snapshot: one row per bundle, retailer, banner and barcode."""
+        return self.keyed.where("barcode is not null").select("bundle", *SNAPSHOT_COLUMNS)
 
     # -- retailer lines -----------------------------------------------------
     @cached_property
@@ -174,9 +185,7 @@ class BundleLoad:
 
     @cached_property
     def summary(self) -> DataFrame:
-        """One closing line per bundle.  Prices and rejects come from one pass
-        over the lines: lines are counted per key of the snapshot, rejected
-        ones under a null key."""
+        """One closing line per bundle."""
         sel = self.selection
         decisions = sel.groupBy("bundle").agg(
             F.count_if((F.col("decision") == F.lit("selected")) & F.col("price_member").isNotNull())
@@ -184,10 +193,7 @@ class BundleLoad:
             F.count_if(F.col("decision") == F.lit("omitted")).alias("omitted_archives"),
             F.count_if(F.col("decision") == F.lit("unreadable")).alias("unreadable_archives"))
         retailers = self.retailers.groupBy("bundle").agg(F.count(F.lit(1)).alias("retailer_rows"))
-        valid = F.col("reject_reason").isNull()
-        keys = self.counted.groupBy("bundle", *[F.when(valid, F.col(k)).alias(k) for k in PRICE_KEY[1:]]).agg(
-            F.count(F.lit(1)).alias("lines"))
-        prices = keys.groupBy("bundle").agg(
+        prices = self.keyed.groupBy("bundle").agg(
             F.count("barcode").alias("price_rows"),
             F.sum(F.when(F.col("barcode").isNull(), F.col("lines"))).alias("rejected_lines"))
         failed = self.failed.groupBy("bundle").agg(F.count(F.lit(1)).alias("failed_files"))
@@ -201,16 +207,17 @@ class BundleLoad:
     @cached_property
     def failures(self) -> DataFrame:
         """Per bundle, the price and retailer files that failed whole, each
-        with its reason and the line where it failed."""
-        files = self.failure_reasons.unionByName(self.retailer_failures)
-        entry = F.struct("source_file", "reason", F.col("first_fatal_line").alias("line_no"))
+        with its kind, the reason, the line where it failed first and the
+        number of lines that make it fail."""
+        files = self.failure_reasons.withColumn("kind", F.lit("productos")).unionByName(
+            self.retailer_failures.withColumn("kind", F.lit("comercio")))
+        entry = F.struct("source_file", "reason", F.col("first_fatal_line").alias("line_no"), "kind", "fatal_lines")
         return files.groupBy("bundle").agg(F.array_sort(F.collect_list(entry)).alias("failures"))
 
     @cached_property
     def dedup_counts(self) -> DataFrame:
         """Per bundle and retailer: staged lines, prices kept, banners."""
-        keys = self.staged.groupBy(*PRICE_KEY).agg(F.count(F.lit(1)).alias("lines"))
-        banners = keys.groupBy("bundle", "retailer_id", "banner_id").agg(
+        banners = self.keyed.where("barcode is not null").groupBy("bundle", "retailer_id", "banner_id").agg(
             F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("prices"))
         return banners.groupBy("bundle", "retailer_id").agg(
             F.sum("lines").alias("staged_lines"), F.sum("prices").alias("kept_prices"),

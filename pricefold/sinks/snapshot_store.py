@@ -28,6 +28,19 @@ from pricefold.operators.dedup import keep_first
 from pricefold.plans.ingest import RETAILER_COLUMNS, SNAPSHOT_COLUMNS
 
 MANIFEST = "_manifest"
+PRICE_SCHEMA = ("retailer_id int, banner_id int, barcode string, list_price decimal(10,2), description string, "
+                "brand string")
+RETAILER_SCHEMA = "retailer_id int, banner_id int, legal_name string, banner_name string, banner_url string"
+
+REPORT_SCHEMA = ("bundle string, landed_at timestamp, unreadable string, archives_with_prices bigint, retailer_rows bigint, "
+                 "price_rows bigint, rejected_lines bigint, failed_files bigint, omitted_archives bigint, "
+                 "unreadable_archives bigint, failures array<struct<source_file:string,reason:string,line_no:bigint,"
+                 "kind:string,fatal_lines:bigint>>, reported_at timestamp")
+
+
+def is_missing_path(error: Exception) -> bool:
+    """Whether a read failed because nothing was written there yet."""
+    return "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error)
 
 
 def version_name(landed_at_micros: int, bundle: str) -> str:
@@ -70,13 +83,19 @@ def published_versions(spark: SparkSession, store: str) -> DataFrame:
     versions = f"{store.rstrip('/')}/versions"
     try:
         found = spark.read.schema("version string, bundle string, attempt string").json(f"{versions}/*/{MANIFEST}")
-    except Exception as exc:  # no version written yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except Exception as exc:
+        if is_missing_path(exc):  # no version written yet
             return spark.createDataFrame([], "version string, bundle string, folder string")
         raise
     return found.select("version", "bundle", F.concat_ws("/", F.lit(versions), "version", "attempt").alias("folder"))
 
 
+def arrived_versions(spark: SparkSession, store: str) -> list[Row]:
+    """(bundle, folder) of every complete version in arrival order: landing
+    time, then bundle name.  One row per bundle."""
+    return published_versions(spark, store).orderBy(F.substring_index("version", "_", 1), "bundle").select("bundle", "folder").collect()
+
+
 def current_version(spark: SparkSession, store: str) -> Row | None:
     """(bundle, folder) of the newest complete version, or None: the last
     landed, ties to the greatest bundle name."""
@@ -106,18 +125,27 @@ def append_load_report(report: DataFrame, store: str) -> None:
 
 
 def read_load_report(spark: SparkSession, store: str) -> DataFrame:
-    """The last report of every bundle that was loaded or could not be read."""
-    reports = spark.read.parquet(f"{store.rstrip('/')}/reports")
+    """The last report of every bundle that was loaded or could not be read.
+    An empty store has none."""
+    try:
+        reports = spark.read.parquet(f"{store.rstrip('/')}/reports")
+    except Exception as exc:
+        if is_missing_path(exc):
+            return spark.createDataFrame([], REPORT_SCHEMA)
+        raise
     return keep_first(reports, ["bundle"], [F.col("reported_at").desc()])
 
 
 def read_history(spark: SparkSession, store: str, table: str = "prices") -> DataFrame:
     """Prices (or retailers) of every complete version side by side, tagged
     with version and bundle.  Versions are read through their folder path, so a half-written
-    version (no manifest yet) is never included."""
+    version (no manifest yet) is never included.  An empty store has no rows."""
+    schema = PRICE_SCHEMA if table == "prices" else RETAILER_SCHEMA
+    if published_versions(spark, store).isEmpty():
+        return spark.createDataFrame([], f"{schema}, version string, bundle string")
     place = r"/versions/([^/]+/[^/]+)"
     versions = published_versions(spark, store).withColumn("_attempt", F.regexp_extract("folder", place, 1)).drop("folder")
-    rows = (spark.read.option("basePath", f"{store.rstrip('/')}/versions")
+    rows = (spark.read.schema(schema).option("basePath", f"{store.rstrip('/')}/versions")
             .parquet(f"{store.rstrip('/')}/versions/*/*/{table}")
             .withColumn("_attempt", F.regexp_extract(F.col("_metadata.file_path"), place, 1)))
     return rows.join(versions, "_attempt").drop("_attempt")
