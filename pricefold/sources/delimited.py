@@ -6,10 +6,13 @@ own header names, physical line numbers (the last write of a retailer line
 wins by line order) and whole-file failure on invalid UTF-8.  So:
 
 1. the file listing is a DataFrame (paths only; contents are not loaded),
-2. files are spread over tasks and each task streams its files with Python's
-   csv module, emitting bounded Arrow batches of (source_file, line_no,
-   fields, error) rows, and
-3. binding header names to columns, and the union of all files, are Spark
+2. large files are cut into ranges: a first pass notes per range how many lines
+   it has and whether a quoted field runs over its end, from which running
+   totals give every range its first line number and state,
+3. files and ranges are spread over tasks and each task streams them with
+   Python's csv module, emitting bounded Arrow batches of (source_file,
+   line_no, fields, error) rows, and
+4. binding header names to columns, and the union of all files, are Spark
    expressions and joins over those rows.
 """
 
@@ -32,6 +35,10 @@ _ARROW_SCHEMA = pa.schema([("source_file", pa.string()), ("line_no", pa.int64())
 BATCH_ROWS = 8192
 CHUNK_BYTES = 1 << 20
 _LINE = re.compile(r"[^\r\n]*(?:\r\n|\r|\n)")
+_LINE_END = re.compile(rb"\r\n?|\n")
+# Bytes of a file that one task reads; a record belongs to the range where it begins.
+RANGE_BYTES = 64 << 20
+RANGE_SCHEMA = "path string, name string, part bigint, begin bigint, lines bigint, if_outside boolean, if_inside boolean"
 
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
@@ -47,7 +54,7 @@ def _open_binary(path: str):
         return open(unquote(urlparse(path).path), "rb")
     from pyarrow import fs
     filesystem, inner = fs.FileSystem.from_uri(arrow_uri(path))
-    return filesystem.open_input_stream(inner)
+    return filesystem.open_input_file(inner)
 
 
 def arrow_uri(path: str) -> str:
@@ -86,19 +93,73 @@ def _text_lines(stream, state: dict) -> Iterator[str]:
             return
 
 
-def delimited_records(name: str, stream, sep: str = "|") -> Iterator[tuple]:
-    """(source_file, line_no, fields, error) for every record of one file.
+def ends_inside(data: bytes, inside: bool, sep: str = "|") -> bool:
+    """Whether a quoted field is open at the end of `data`, which begins at the
+    start of a line, inside a quoted field or not.
+
+    A quote opens a field only where the field begins; inside, two quotes stand
+    for one, and a single one closes.
+    """
+    at = 0
+    if inside:
+        closed = re.compile(rb'[^"]*+(?:""[^"]*+)*+("?)').match(data)
+        if not closed[1]:
+            return True
+        at = closed.end()
+    quoted = re.compile(rb'(?<![^\r\n%s])"[^"]*+(?:""[^"]*+)*+("?)' % re.escape(sep.encode()))
+    return any(not field[1] for field in quoted.finditer(data, at))
+
+
+def scan_range(stream, start: int, stop: int, sep: str = "|") -> tuple[int, int, bool, bool]:
+    """Where the first line that begins in a range of a file begins, the number
+    of lines from there to the first line of the next range, and whether a
+    quoted field is open there if none was (and if one was) at the beginning."""
+    before = max(start - 1, 0)
+    stream.seek(before)
+    data = bytearray(stream.read(stop - before))
+    whole = len(data) < stop - before
+
+    def next_line(at: int) -> int:
+        nonlocal whole
+        while True:
+            found = _LINE_END.search(data, at)
+            if found and (found.end() < len(data) or whole):
+                return found.end()
+            if whole:
+                return len(data)
+            more = stream.read(CHUNK_BYTES)
+            whole = not more
+            data.extend(more)
+
+    begin = next_line(0) if start else 0
+    end = max(begin, next_line(stop - 1 - before)) if stop - 1 - before < len(data) else len(data)
+    lines = bytes(data[begin:end])
+    count = lines.count(b"\n") + lines.count(b"\r") - lines.count(b"\r\n") + (lines[-1:] not in (b"", b"\n", b"\r"))
+    return before + begin, count, ends_inside(lines, False, sep), ends_inside(lines, True, sep)
+
+
+def delimited_records(name: str, stream, sep: str = "|", first_line: int = 0, lines: int | None = None,
+                      inside: bool = False) -> Iterator[tuple]:
+    """(source_file, line_no, fields, error) for every record of one file, or of
+    the part that begins where `stream` stands.
 
     line_no is the physical line where the record starts (a quoted field may
     span lines); an empty line is a record with no fields.  Invalid UTF-8
-    ends the file with one row whose error is 'invalid_utf8'.
+    ends the file with one row whose error is 'invalid_utf8'.  A part has
+    `first_line` lines before it and gives the records that begin on its own
+    `lines`; if it begins `inside` a quoted field, that record is not its own.
     """
-    state = {"line": 0}
-    reader = csv.reader(_text_lines(stream, state), delimiter=sep, quotechar='"',
-                        doublequote=True, strict=False)
-    start = 1
+    state = {"line": first_line}
+    physical = _text_lines(stream, state)
+    reader = csv.reader(physical, delimiter=sep, quotechar='"', doublequote=True, strict=False)
     try:
-        for fields in reader:
+        while inside:
+            inside = ends_inside(next(physical, "").encode(), True, sep) and (lines is None or state["line"] < first_line + lines)
+        start = state["line"] + 1
+        while lines is None or start <= first_line + lines:
+            fields = next(reader, None)
+            if fields is None:
+                return
             yield (name, start, fields, None)
             start = state["line"] + 1
     except UnicodeDecodeError:
@@ -107,7 +168,19 @@ def delimited_records(name: str, stream, sep: str = "|") -> Iterator[tuple]:
         yield (name, state["line"], None, f"malformed: {exc}")
 
 
-def _file_reader(sep: str, name_column: str):
+def _range_scanner(sep: str, range_bytes: int):
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, name, part in zip(*(batch.column(c).to_pylist() for c in ("path", "name", "part"))):
+                with _open_binary(path) as stream:
+                    found = scan_range(stream, part * range_bytes, (part + 1) * range_bytes, sep)
+                yield pa.RecordBatch.from_pylist([dict(zip(
+                    ("path", "name", "part", "begin", "lines", "if_outside", "if_inside"), (path, name, part, *found)))])
+
+    return scan
+
+
+def _file_reader(sep: str):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(sys.maxsize)  # a setting of each worker process
         rows: list[tuple] = []
@@ -120,21 +193,42 @@ def _file_reader(sep: str, name_column: str):
             return out
 
         for batch in batches:
-            for path, name in zip(batch.column("path").to_pylist(), batch.column(name_column).to_pylist()):
+            for part in batch.to_pylist():
                 try:
-                    with _open_binary(path) as stream:
-                        for record in delimited_records(name, stream, sep):
+                    with _open_binary(part["path"]) as stream:
+                        stream.seek(part["begin"])
+                        for record in delimited_records(part["name"], stream, sep, part["first_line"], part["lines"], part["inside"]):
                             rows.append(record)
                             if len(rows) >= BATCH_ROWS:
                                 yield flush()
                 except OSError as exc:
-                    rows.append((name, 0, None, f"unreadable: {exc}"))
+                    rows.append((part["name"], 0, None, f"unreadable: {exc}"))
         if rows:
             yield flush()
 
     return read
 
 
+def place_ranges(scanned: DataFrame) -> DataFrame:
+    """Give every scanned range the number of lines before it in its file and
+    whether it begins inside a quoted field.
+
+    What a range does to that state is to set it, keep it or turn it around.  So
+    the state follows from the last range that set it and from how often it was
+    turned since: two running totals per file over one small row per range.
+    """
+    before = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    turns = F.col("if_outside") & ~F.col("if_inside")
+    sets = F.col("if_outside") == F.col("if_inside")
+    odd = F.count_if(turns).over(upto) % 2 == 1
+    marked = scanned.withColumn("odd", odd).withColumn("set", F.when(sets, F.col("if_outside") != F.col("odd")))
+    return marked.select(
+        "path", "name", "begin", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("first_line"), "lines",
+        (F.coalesce(F.last("set", ignorenulls=True).over(before), F.lit(False))
+         != F.coalesce(F.last("odd").over(before), F.lit(False))).alias("inside"))
+
+
 def spread_by_size(files: DataFrame, size_column: str, n: int) -> DataFrame:
     """Deal files out to `n` tasks round-robin in descending size, so large
     files land in different tasks.  The listing has one row per file, so the
@@ -145,16 +239,28 @@ def spread_by_size(files: DataFrame, size_column: str, n: int) -> DataFrame:
 
 
 def read_delimited(files: DataFrame, sep: str = "|", name_column: str = "path",
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Records of every file in `files` (a DataFrame with `path`, the column
-    giving the source name and optionally `length` in bytes).  Each file is
-    read whole by one task, streaming; large files go to different tasks."""
+    giving the source name and optionally `length` in bytes).
+
+    A file of up to `range_bytes` is read whole by one task, streaming; a larger
+    one is cut into ranges of that size, read by as many tasks.  Files of
+    unknown length are read whole.
+    """
     spark = files.sparkSession
     ship_package(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sized = files if "length" in files.columns else files.withColumn("length", F.lit(0).cast("bigint"))
-    spread = spread_by_size(sized.select("path", name_column, "length"), "length", n)
-    return spread.select("path", name_column).mapInArrow(_file_reader(sep, name_column), LINE_SCHEMA)
+    length = F.coalesce("length", F.lit(0)) if "length" in files.columns else F.lit(0)
+    sized = files.select("path", F.col(name_column).alias("name"), length.cast("bigint").alias("length"))
+    nothing = F.lit(0).cast("bigint")
+    whole = sized.where(F.col("length") <= range_bytes).select(
+        "path", "name", nothing.alias("begin"), nothing.alias("first_line"), F.lit(None).cast("bigint").alias("lines"),
+        F.lit(False).alias("inside"), "length")
+    last = F.ceil(F.col("length") / range_bytes).cast("bigint") - 1
+    cut = sized.where(F.col("length") > range_bytes).select("path", "name", F.explode(F.sequence(nothing, last)).alias("part"))
+    ranges = place_ranges(cut.repartition(n, "path", "part").mapInArrow(_range_scanner(sep, range_bytes), RANGE_SCHEMA))
+    parts = whole.unionByName(ranges.where("lines > 0").withColumn("length", F.lit(range_bytes).cast("bigint")))
+    return spread_by_size(parts, "length", n).drop("length").mapInArrow(_file_reader(sep), LINE_SCHEMA)
 
 
 def _normal(name: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import decimal
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -166,3 +167,26 @@ def test_clustered_layout_gives_disjoint_barcode_ranges(spark, tmp_path):
     assert len(ranges) > 1
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
     assert spark.read.parquet(folder).count() == 5000
+
+
+def test_a_file_cut_into_ranges_reads_like_a_whole_one(spark, tmp_path):
+    # made-up files of separators, quotes and line ends in any order, and one
+    # quoted field that runs over many ranges
+    draw = random.Random(4)
+    parts = ['"', '""', "|", "\n", "\r\n", "\r", "a", 'b"', "é", "|\"", "\"|", "x" * 30]
+    texts = ["".join(draw.choice(parts) for _ in range(draw.randint(0, 120))) for _ in range(60)]
+    texts += ['a|"' + "line\n" * 40 + '"|b\n1|2\n', "y" * 200 + "\nz", "", "\n" * 50, '"']
+    for i, text in enumerate(texts):
+        write(f"{tmp_path}/{i}.csv", text.encode())
+    files = list_files(spark, str(tmp_path), "*.csv")
+    expected = sorted(tuple(r) for r in read_delimited(files.drop("length")).collect())
+    for size in (1, 7, 64):
+        assert sorted(tuple(r) for r in read_delimited(files, range_bytes=size).collect()) == expected
+
+
+def test_a_bad_byte_in_any_range_fails_the_file(spark, tmp_path):
+    # made-up file with a byte that is not UTF-8 on its 61st line
+    write(f"{tmp_path}/bad.csv", b"9|1\n" * 60 + b"9|\xff\n" + b"9|1\n" * 60)
+    files = list_files(spark, str(tmp_path), "*.csv")
+    for size in (50, 1000):
+        assert [(r.error, r.error_line) for r in file_errors(read_delimited(files, range_bytes=size)).collect()] == [("invalid_utf8", 61)]
