@@ -28,7 +28,8 @@ from pricefold.sinks.delimited import clean_rows, write_clean_feed
 from pricefold.sinks.json_lines import write_documents, write_responses
 from pricefold.sinks.running_table import follow_bundles
 from pricefold.sinks.snapshot_store import (RETAILER_SCHEMA, arrived_versions, cluster_by_barcode, current_version, publish,
-                                            read_current, read_history, read_load_report, read_version)
+                                            read_current, read_history, read_load_report, read_version,
+                                            write_for_lookups)
 from pricefold.sources.bundle_contents import open_bundles
 from pricefold.sources.headers import price_header_bindings
 from pricefold.sources.manifest import archive_selection as select_archives, member_source
@@ -457,7 +458,7 @@ def lookup_layout(spark: SparkSession, root: str) -> DataFrame:
     read it back; lookups of a few barcodes then skip files and row groups by
     their min/max statistics."""
     folder = new_work_dir(spark, "lookup-layout")
-    cluster_by_barcode(_current(spark, root).prices).write.mode("overwrite").parquet(folder)
+    write_for_lookups(cluster_by_barcode(_current(spark, root).prices), folder)
     return spark.read.parquet(folder).select(*SNAPSHOT_COLUMNS)
 
 

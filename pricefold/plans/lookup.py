@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from pricefold.config import DEFAULT_STORE_ALIASES, NOT_FOUND_MESSAGE
 from pricefold.functions.labels import display_name, price_label, store_name
+from pricefold.operators.joins import frequent_keys, join_splitting_hot_keys
 from pricefold.operators.ranking import positions_in_small_groups
 
 DOCUMENT_OFFER_FIELDS = ("retailer_id", "banner_id", "store_name", "price_label")
@@ -40,12 +41,13 @@ def lookup_requests(requests: DataFrame, offers: DataFrame, aliases=None) -> Dat
     """Every request's offers in document order: one row per (request_id,
     offer).  The request's barcode must equal the offer's exactly.
 
-    A few barcodes can draw a large share of all requests; adaptive execution
-    splits their partitions.
+    A few barcodes can draw a large share of all requests, so their offers, at
+    most one per banner, go to where the requests are.
     """
     shown = presented_offers(offers, aliases).select(
         "barcode", "position", "retailer_id", "banner_id", "store_name", "price_label", "list_price")
-    return unique_requests(requests).join(shown, "barcode").select(
+    hot = frequent_keys(requests, "barcode")
+    return join_splitting_hot_keys(unique_requests(requests), shown, "barcode", hot).select(
         "request_id", "barcode", "position", "retailer_id", "banner_id", "store_name",
         "price_label", "list_price")
 

@@ -17,6 +17,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    # So many barcodes in one lookup are tested one by one against Bloom filters.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "200",
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
 }
 

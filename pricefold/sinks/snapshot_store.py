@@ -28,6 +28,7 @@ from pricefold.operators.dedup import keep_first
 from pricefold.plans.ingest import RETAILER_COLUMNS, SNAPSHOT_COLUMNS
 
 MANIFEST = "_manifest"
+ROW_GROUP_BYTES = 16 << 20
 PRICE_SCHEMA = ("retailer_id int, banner_id int, barcode string, list_price decimal(10,2), description string, "
                 "brand string")
 RETAILER_SCHEMA = "retailer_id int, banner_id int, legal_name string, banner_name string, banner_url string"
@@ -62,6 +63,14 @@ def cluster_by_barcode(prices: DataFrame, num_partitions: int | None = None) ->
     return ranged.sortWithinPartitions(*keys)
 
 
+def write_for_lookups(prices: DataFrame, folder: str) -> None:
+    """Write prices with a Bloom filter on barcode in every row group, so that a
+    lookup of barcodes from all over the range reads only row groups that hold
+    one; min/max statistics cannot rule those out."""
+    (prices.write.option("parquet.bloom.filter.enabled#barcode", "true")
+     .option("parquet.block.size", str(ROW_GROUP_BYTES)).parquet(folder))
+
+
 def publish(spark: SparkSession, store: str, version: str, prices: DataFrame,
             retailers: DataFrame, bundle: str) -> str:
     """Write one complete version, both tables and then the manifest, unless
@@ -71,7 +80,7 @@ def publish(spark: SparkSession, store: str, version: str, prices: DataFrame,
         return done["folder"]
     attempt = uuid.uuid4().hex[:12]
     home = f"{store.rstrip('/')}/versions/{version}"
-    cluster_by_barcode(prices.select(*SNAPSHOT_COLUMNS)).write.parquet(f"{home}/{attempt}/prices")
+    write_for_lookups(cluster_by_barcode(prices.select(*SNAPSHOT_COLUMNS)), f"{home}/{attempt}/prices")
     retailers.select(*RETAILER_COLUMNS).coalesce(1).write.parquet(f"{home}/{attempt}/retailers")
     manifest = spark.createDataFrame([(version, bundle, attempt)], "version string, bundle string, attempt string")
     manifest.coalesce(1).write.mode("overwrite").json(f"{home}/{MANIFEST}")

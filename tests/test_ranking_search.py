@@ -6,9 +6,10 @@ import re
 
 from pyspark.sql import Window, functions as F
 
+from pricefold.operators.joins import frequent_keys, join_splitting_hot_keys
 from pricefold.operators.ranking import positions_within_groups
 from pricefold.operators.search import match_terms, search_patterns
-from pricefold.plans.search import answer_searches
+from pricefold.plans.search import answer_searches, ranked_matches, search_hits
 
 
 def test_positions_match_row_number_with_a_hot_group(spark):
@@ -79,3 +80,27 @@ def test_answer_searches_limits_and_repeats(spark):
     keys = [(-r.n_offers, r.barcode) for r in first]
     assert keys == sorted(keys)
     assert all(r.min_price is None for r in first if r.barcode == "000")
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    rnd = random.Random(3)
+    # made-up requests: one barcode takes about a third of them
+    log = spark.createDataFrame([(i, "hot" if rnd.random() < 0.33 else rnd.choice([None, f"b{rnd.randint(0, 40)}"])) for i in range(4000)],
+                                "request_id int, barcode string")
+    answers = spark.createDataFrame([(f"b{i}", p) for i in range(0, 40, 2) for p in (1, 2)] + [("hot", 1), ("hot", 2), (None, 3)],
+                                    "barcode string, position int")
+    for share in (0.5, 0.1, 0.001):
+        hot = frequent_keys(log, "barcode", share)
+        assert len(hot) <= 1 / share and (share > 0.3 or "hot" in hot)
+        got = join_splitting_hot_keys(log, answers, "barcode", hot)
+        assert sorted(got.collect()) == sorted(log.join(answers, "barcode").collect())
+    assert frequent_keys(log.limit(0), "barcode") == []
+
+
+def test_a_term_that_matches_everything_sends_few_rows(spark):
+    stats = spark.range(3000).selectExpr("cast(id as string) as barcode", "'pan ' || id as description", "'X' as brand",
+                                         "cast(1 as decimal(10,2)) as min_price", "cast(2 as decimal(10,2)) as max_price", "id % 7 as n_offers").repartition(6)
+    asked = spark.createDataFrame([(1, "pan", 5), (2, "pan", 3), (3, "9", None)], "search_id long, term string, max_results int")
+    matched = match_terms(search_hits(stats), search_patterns(asked))
+    counts = {r.term: r["count"] for r in ranked_matches(matched, asked).groupBy("term").count().collect()}
+    assert counts["pan"] == 5 and counts["9"] == sum("9" in str(i) for i in range(3000))
