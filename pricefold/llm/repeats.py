@@ -115,7 +115,10 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
     earlier one: doc_id, `start` and `length` in bytes of its UTF-8 text, and
     `first_id`, the document with the longest part of it.
 
-    Documents are taken in the order of doc_id; the first keeps the passage.
+    A passage is made of parts that each have at least `min_bytes` in common with
+    one earlier document.  Where the first holder of a part shares enough, up to
+    half of `min_bytes` more that only later holders share beyond its ends may
+    be left out.  Documents are taken in the order of doc_id; the first keeps the passage.
     Whole copies are passages too, and passages that overlap are one.  A null
     or empty text has none, and rows without a doc_id are left out.  Rows that
     share a doc_id count as one document.
@@ -162,8 +165,27 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
                 at, opens, closes = (batch.column(c).to_numpy() for c in ("at", "opens", "closes"))
                 start, end = np.minimum(opens, at + MARGIN - left), np.maximum(closes, at + size - MARGIN + right)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("first_id"), pa.array(start, pa.int32()), pa.array(end, pa.int32())],
-                    names=["doc_id", "first_id", "start", "end"])
+                    [*(batch.column(c) for c in ("doc_id", "first_id", "opens", "closes")), pa.array(start, pa.int32()), pa.array(end, pa.int32())],
+                    names=["doc_id", "first_id", "opens", "closes", "start", "end"])
+
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                data, offsets = text_buffer(part.column("text"))
+                hashes, places = seed_hashes(data, min_bytes), part.column("places")
+                begins = np.r_[(data & 0xC0) != 0x80, True]  # whole characters only
+                last = np.maximum.accumulate(np.where(begins, np.arange(len(begins)), 0))
+                row = places.value_parent_indices().to_numpy()
+                for some in np.array_split(np.arange(len(row)), len(row) // 2_000 + 1):
+                    start = (places.flatten().to_numpy()[some] + offsets[row[some]])[:, None] - np.arange(min_bytes - size + 1)
+                    inside = (start >= offsets[row[some]][:, None]) & (start + min_bytes <= offsets[row[some] + 1][:, None])
+                    inside[inside] = begins[start[inside]]
+                    owner = np.broadcast_to(row[some][:, None], start.shape)[inside]
+                    at = np.broadcast_to(places.flatten().to_numpy()[some][:, None], start.shape)[inside]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(hashes[start[inside]].view(np.int64)), part.column("doc_id").take(pa.array(owner)), pa.array(at, pa.int32()),
+                         pa.array(start[inside] - offsets[owner], pa.int32()), pa.array(last[start[inside] + min_bytes] - offsets[owner], pa.int32())],
+                        names=["span", "doc_id", "at", "start", "end"])
 
     found = stage_table(texts.mapInArrow(seeds, f"seed bigint, doc_id {kind}, at int"), "seeds")
     shared = (found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("places"))
@@ -174,19 +196,34 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
     apart = F.coalesce(F.col("at") - F.lag("at").over(line) > size, F.lit(True)).cast("int")
     end = F.struct("at", "seed")
     runs = (later.withColumn("apart", apart).withColumn("run", F.sum("apart").over(line))
-            .groupBy("doc_id", "first_id", "shift", "run").agg(F.min(end).alias("low"), F.max(end).alias("high")))
-    ends = stage_table(runs.select(
-        "doc_id", "first_id", "shift", F.col("low.at").alias("opens"), (F.col("high.at") + size).alias("closes"),
-        F.inline(F.array_distinct(F.array("low", "high")))), "passage-ends")
+            .withColumn("opens", F.min("at").over(Window.partitionBy("doc_id", "first_id", "shift", "run")))
+            .groupBy("doc_id", "first_id", "shift", "opens")
+            .agg(F.min(end).alias("low"), F.max(end).alias("high"),
+                 F.collect_set(F.when(F.col("at") - F.col("opens") <= min_bytes - size, F.col("seed"))).alias("opening")))
+    runs = stage_table(runs.withColumn("closes", F.col("high.at") + size), "passage-runs")
+    ends = runs.select("doc_id", "first_id", "shift", "opens", "closes", F.inline(F.array_distinct(F.array("low", "high"))))
     asked = ends.select("doc_id", "seed", "at", "first_id", "opens", "closes").unionAll(ends.select(
         F.col("first_id").alias("doc_id"), "seed", F.col("at") - F.col("shift"), "first_id", F.lit(0), F.lit(0)).distinct())
     wanted = asked.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "at", "first_id", "opens", "closes")).alias("seeds"))
     around = stage_table(texts.join(wanted, "doc_id").mapInArrow(
         surround, f"seed bigint, at int, first_id {kind}, opens int, closes int, doc_id {kind}, around binary"), "seed-surroundings")
     first = around.where("doc_id = first_id").select("seed", F.col("around").alias("first_around"))
-    parts = (around.where("doc_id > first_id").join(first, "seed")
-             .select("doc_id", "first_id", "at", "opens", "closes", "around", "first_around")
-             .mapInArrow(extend, f"doc_id {kind}, first_id {kind}, start int, end int"))
+    compared = stage_table(
+        around.where("doc_id > first_id").join(first, "seed")
+        .select("doc_id", "first_id", "at", "opens", "closes", "around", "first_around")
+        .mapInArrow(extend, f"doc_id {kind}, first_id {kind}, opens int, closes int, start int, end int")
+        .groupBy("doc_id", "first_id", "opens", "closes").agg(F.min("start").alias("start"), F.max("end").alias("end")), "compared-parts")
+    enough = F.col("end") - F.col("start") >= min_bytes
+    # Where the first holder of a seed shares too little, others may share more: all
+    # holders of it are compared by every span of min_bytes around the seed.
+    disputed = (compared.where(~enough).join(runs, ["doc_id", "first_id", "opens", "closes"])
+                .select(F.explode("opening").alias("seed")).distinct())
+    places = found.join(disputed, "seed").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    held = stage_table(texts.join(places, "doc_id").mapInArrow(spans, f"span bigint, doc_id {kind}, at int, start int, end int"), "passage-spans")
+    holders = held.groupBy("span").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    others = (held.join(holders, "span").where("doc_id > first_id").groupBy("doc_id", "first_id", "at")
+              .agg(F.min("start").alias("start"), F.max("end").alias("end")))
+    parts = compared.where(enough).select("doc_id", "first_id", "start", "end").unionByName(others.select("doc_id", "first_id", "start", "end"))
     # Parts that touch or overlap make one passage.
     order = Window.partitionBy("doc_id").orderBy("start", "end")
     before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
@@ -194,7 +231,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
     return (opened.withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("doc_id", "passage").agg(F.min("start").alias("start"), (F.max("end") - F.min("start")).alias("length"),
                                               F.max(F.struct(F.col("end") - F.col("start"), "first_id")).alias("longest"))
-            .where(F.col("length") >= min_bytes).select("doc_id", "start", "length", F.col("longest.first_id").alias("first_id")))
+            .select("doc_id", "start", "length", F.col("longest.first_id").alias("first_id")))
 
 
 def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFrame:

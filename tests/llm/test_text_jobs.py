@@ -101,6 +101,32 @@ def test_short_passages_are_found_to_the_byte(spark):
     assert found == {2 * i + 1: (s, 2 * i) for i, s in enumerate(shared)}
 
 
+def test_repeated_passages_against_brute_force(spark):
+    """Nothing is reported that no earlier document holds, and of what one holds
+    at most the last bytes of a passage are left out, where two documents each
+    share a different end of it."""
+    # Made-up texts from a few sentences cut at random, so that most documents share
+    # parts just above and just below the shortest passage with several others.
+    sentences = [prose(60)[:230] for _ in range(6)]
+    rows = []
+    for i in range(90):
+        cuts = [(s, DRAW.randint(0, 60), DRAW.randint(90, 230)) for s in DRAW.sample(sentences, 3)]
+        rows.append((i, "".join(f"{chr(0x100 + 3 * i + k)}{s[a:b]}{prose(2)}" for k, (s, a, b) in enumerate(cuts))))
+    found = {i: set() for i, _ in rows}
+    for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[r.doc_id] |= set(range(r.start, r.start + r.length))
+    data, seen, total, left_out = {i: t.encode() for i, t in rows}, set(), 0, 0
+    for i, text in data.items():
+        spans = {text[k:k + 160]: k for k in range(len(text) - 159)}
+        expected = {p for span, k in spans.items() if span in seen for p in range(k, k + 160)}
+        assert found[i] <= expected
+        left_out += len(expected - found[i])
+        assert all(found[i] & set(range(p - 80, p + 80)) for p in expected - found[i])
+        total += len(expected)
+        seen |= set(spans)
+    assert total > 5000 and left_out < 0.02 * total
+
+
 def test_licenses(spark):
     docs = spark.createDataFrame([
         (1, "Copyright (c) 2020 Jane Doe\n\n" + FULL_TEXTS["MIT"].upper()), (2, "Text.\nReleased under the MIT Licence!"),
