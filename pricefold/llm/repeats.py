@@ -189,7 +189,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
 
     found = stage_table(texts.mapInArrow(seeds, f"seed bigint, doc_id {kind}, at int"), "seeds")
     shared = (found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("places"))
-              .where("places > 1").select("seed", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at")))
+              .where("places > 1").select("seed", "places", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at")))
     later = found.join(shared, "seed").where("doc_id > first_id").withColumn("shift", F.col("at") - F.col("first_at"))
     # Runs of seeds that touch, at one distance from those of the first document; only their ends need extending.
     line = Window.partitionBy("doc_id", "first_id", "shift").orderBy("at")
@@ -199,7 +199,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
             .withColumn("opens", F.min("at").over(Window.partitionBy("doc_id", "first_id", "shift", "run")))
             .groupBy("doc_id", "first_id", "shift", "opens")
             .agg(F.min(end).alias("low"), F.max(end).alias("high"),
-                 F.collect_set(F.when(F.col("at") - F.col("opens") <= min_bytes - size, F.col("seed"))).alias("opening")))
+                 F.collect_set(F.when((F.col("at") - F.col("opens") <= min_bytes - size) & (F.col("places") > 2), F.col("seed"))).alias("opening")))
     runs = stage_table(runs.withColumn("closes", F.col("high.at") + size), "passage-runs")
     ends = runs.select("doc_id", "first_id", "shift", "opens", "closes", F.inline(F.array_distinct(F.array("low", "high"))))
     asked = ends.select("doc_id", "seed", "at", "first_id", "opens", "closes").unionAll(ends.select(
@@ -219,10 +219,9 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
     disputed = (compared.where(~enough).join(runs, ["doc_id", "first_id", "opens", "closes"])
                 .select(F.explode("opening").alias("seed")).distinct())
     places = found.join(disputed, "seed").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
-    held = stage_table(texts.join(places, "doc_id").mapInArrow(spans, f"span bigint, doc_id {kind}, at int, start int, end int"), "passage-spans")
-    holders = held.groupBy("span").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    others = (held.join(holders, "span").where("doc_id > first_id").groupBy("doc_id", "first_id", "at")
-              .agg(F.min("start").alias("start"), F.max("end").alias("end")))
+    held = texts.join(places, "doc_id").mapInArrow(spans, f"span bigint, doc_id {kind}, at int, start int, end int")
+    others = (held.withColumn("first_id", F.min("doc_id").over(Window.partitionBy("span"))).where("doc_id > first_id")
+              .groupBy("doc_id", "first_id", "at").agg(F.min("start").alias("start"), F.max("end").alias("end")))
     parts = compared.where(enough).select("doc_id", "first_id", "start", "end").unionByName(others.select("doc_id", "first_id", "start", "end"))
     # Parts that touch or overlap make one passage.
     order = Window.partitionBy("doc_id").orderBy("start", "end")
