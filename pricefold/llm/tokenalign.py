@@ -28,7 +28,7 @@ from pricefold.llm.textkernel import chunks
 from pricefold.session import ship_package, stage_table
 
 # Text whose windows are numbered and looked up together, or one batch of it.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 # How the byte-level tokenizer cuts texts before it merges bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -42,15 +42,12 @@ def byte_letters() -> dict[str, int]:
 
 
 class Surfaces:
-    """The bytes of each token id, end to end."""
+    """How many bytes each token id stands for, and whether a space opens them."""
 
     def __init__(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
-        self.data, self.starts, self.lengths = data, starts, lengths
+        self.lengths = lengths
         self.spaced = np.array([n > 0 and data[a] == 0x20 for a, n in zip(starts.tolist(), lengths.tolist())])
 
-    def join(self, ids: np.ndarray) -> np.ndarray:
-        return self.data[_ragged(self.starts[ids], self.lengths[ids])]
-
 
 class ByteModel:
     """A byte-level BPE tokenizer read from the bytes of its JSON file, in which
@@ -79,14 +76,27 @@ def load_byte_model(model: bytes) -> ByteModel:
     return ByteModel(model)
 
 
+def _marks(places: np.ndarray) -> np.ndarray:
+    """A table that is true at the given ascending places."""
+    table = np.zeros(int(places[-1]) + 1 if len(places) else 1, bool)
+    table[places] = True
+    return table
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]][:len(values)]]
+
+
 class Alignment:
     """The groups of two token sequences over the same bytes."""
 
     def __init__(self, left: np.ndarray, right: np.ndarray, left_lengths: np.ndarray, right_lengths: np.ndarray):
         self.left, self.right = left, right
-        _, a, b = np.intersect1d(np.cumsum(left_lengths), np.cumsum(right_lengths), assume_unique=True, return_indices=True)
+        ends = [np.cumsum(left_lengths), np.cumsum(right_lengths)]
         # First token of each group on both sides, and the ends.
-        self.left_starts, self.right_starts = np.r_[0, a + 1], np.r_[0, b + 1]
+        self.left_starts, self.right_starts = (
+            np.r_[0, np.flatnonzero(_marks(other)[own]) + 1] if len(own) else np.zeros(1, np.int64) for own, other in (ends, ends[::-1]))
 
     def links(self, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All linked id pairs of some groups, and their number in each."""
@@ -153,50 +163,42 @@ class Windows:
         return found
 
 
-def tokenize(texts: list[str | None], byte_model: ByteModel, pieces: PieceModel) -> tuple[np.ndarray, ...]:
+def tokenize(texts: list[str | None], byte_model: ByteModel, pieces: PieceModel, surfaces: Surfaces) -> tuple[np.ndarray, ...]:
     """Ids of both tokenizers, each with the n+1 offsets of the texts.  Texts
-    that either one does not give back byte by byte have none."""
-    surfaces = Surfaces(pieces.surface, pieces.surface_start, pieces.surface_length)
-    spelled = [(" " + t).encode() if t else b"" for t in texts]
-    data, sizes = np.frombuffer(b"".join(spelled), np.uint8), np.fromiter(map(len, spelled), np.int64, len(spelled))
+    that either one does not give back byte by byte have none.
+
+    That shows in the length: the only character that comes back as another is
+    the one that pieces write for a space, and it is longer than a space.
+    """
+    sizes = np.array([len(t.encode()) + 1 if t else 0 for t in texts], np.int64)
     left = [byte_model.encode(" " + t) if t else np.zeros(0, np.int64) for t in texts]
     right, bounds = pieces.encode([t or "" for t in texts])
     inside = np.ones(len(right), bool)
     inside[bounds[:-1]] = inside[bounds[1:] - 1] = False
-    results = []
+    sides = ((np.concatenate([*left, np.zeros(0, np.int64)]), np.fromiter(map(len, left), np.int64, len(left)), byte_model.surfaces),
+             (right[inside].astype(np.int64), np.diff(bounds) - 2, surfaces))
     good = np.ones(len(texts), bool)
-    for ids, counts, own in ((np.concatenate([*left, np.zeros(0, np.int64)]), np.fromiter(map(len, left), np.int64, len(left)), byte_model.surfaces),
-                             (right[inside].astype(np.int64), np.diff(bounds) - 2, surfaces)):
-        ends = np.r_[0, np.cumsum(own.lengths[ids])][np.r_[0, np.cumsum(counts)]]
-        same = np.diff(ends) == sizes
-        joined = own.join(ids)
-        heads = np.cumsum(sizes) - sizes
-        differs = np.r_[0, np.cumsum(joined[_ragged(ends[:-1][same], sizes[same])] != data[_ragged(heads[same], sizes[same])])]
-        stops = np.cumsum(sizes[same])
-        same[np.flatnonzero(same)[differs[stops] > differs[stops - sizes[same]]]] = False
-        good &= same
-        results.append((ids, counts))
-    out = []
-    for ids, counts in results:
-        out += [ids[np.repeat(good, counts)], np.r_[0, np.cumsum(np.where(good, counts, 0))]]
-    return tuple(out)
+    for ids, counts, own in sides:
+        good &= np.diff(np.r_[0, np.cumsum(own.lengths[ids])][np.r_[0, np.cumsum(counts)]]) == sizes
+    return tuple(part for ids, counts, _ in sides for part in (
+        ids if good.all() else ids[np.repeat(good, counts)], np.r_[0, np.cumsum(np.where(good, counts, 0))]))
 
 
 def cut_windows(aligned: Alignment, text_ends: np.ndarray, left_spaced: np.ndarray, right_spaced: np.ndarray) -> np.ndarray:
     """First group of each window, and the end.  A window begins where a space
     opens the next token on both sides, or a text begins."""
     a, b = aligned.left_starts, aligned.right_starts
-    anchor = np.r_[left_spaced[aligned.left], True][a] & np.r_[right_spaced[aligned.right], True][b] | np.isin(a, text_ends)
+    anchor = np.r_[left_spaced[aligned.left], True][a] & np.r_[right_spaced[aligned.right], True][b] | _marks(text_ends)[a]
     return np.flatnonzero(anchor)
 
 
 def _held_pairs(row: np.ndarray, found: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
     """Distinct linked pairs, and how many rows hold each, however often."""
-    once = np.unique(row * max(1, len(windows.lengths)) + found)
+    once = _distinct(row * max(1, len(windows.lengths)) + found)
     row, kind = np.divmod(once, max(1, len(windows.lengths)))
     heads = np.cumsum(windows.lengths) - windows.lengths
     pairs, at = np.unique(windows.links[_ragged(heads[kind], windows.lengths[kind])], return_inverse=True)
-    held = np.unique(np.repeat(row, windows.lengths[kind]) * max(1, len(pairs)) + at)
+    held = _distinct(np.repeat(row, windows.lengths[kind]) * max(1, len(pairs)) + at)
     return pairs, np.bincount(held % max(1, len(pairs)), minlength=len(pairs))
 
 
@@ -222,7 +224,7 @@ def _pack(batches: Iterator[pa.RecordBatch], byte_model: ByteModel, pieces: Piec
 
     for batch in batches:
         for part in chunks(batch, "text"):
-            left, left_offsets, right, right_offsets = tokenize(part.column("text").to_pylist(), byte_model, pieces)
+            left, left_offsets, right, right_offsets = tokenize(part.column("text").to_pylist(), byte_model, pieces, right_surfaces)
             aligned = Alignment(left, right, left_surfaces.lengths[left], right_surfaces.lengths[right])
             starts = cut_windows(aligned, left_offsets, left_surfaces.spaced, right_surfaces.spaced)
             found = windows.look_up(aligned, starts)
