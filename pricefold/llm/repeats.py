@@ -181,11 +181,12 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
                     inside = (start >= offsets[row[some]][:, None]) & (start + min_bytes <= offsets[row[some] + 1][:, None])
                     inside[inside] = begins[start[inside]]
                     owner = np.broadcast_to(row[some][:, None], start.shape)[inside]
-                    at = np.broadcast_to(places.flatten().to_numpy()[some][:, None], start.shape)[inside]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(hashes[start[inside]].view(np.int64)), part.column("doc_id").take(pa.array(owner)), pa.array(at, pa.int32()),
-                         pa.array(start[inside] - offsets[owner], pa.int32()), pa.array(last[start[inside] + min_bytes] - offsets[owner], pa.int32())],
-                        names=["span", "doc_id", "at", "start", "end"])
+                    start = start[inside]
+                    at = np.broadcast_to(places.flatten().to_numpy()[some][:, None] + offsets[row[some]][:, None], inside.shape)[inside]
+                    # One number for start, seed and cut-off character, to keep the many rows short.
+                    place = (start - offsets[owner] << 32) | (at - start << 2) | (start + min_bytes - last[start + min_bytes])
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes[start].view(np.int64)), part.column("doc_id").take(pa.array(owner)), pa.array(place)],
+                                                     names=["span", "doc_id", "place"])
 
     found = stage_table(texts.mapInArrow(seeds, f"seed bigint, doc_id {kind}, at int"), "seeds")
     shared = (found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("places"))
@@ -219,8 +220,11 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
     disputed = (compared.where(~enough).join(runs, ["doc_id", "first_id", "opens", "closes"])
                 .select(F.explode("opening").alias("seed")).distinct())
     places = found.join(disputed, "seed").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
-    held = texts.join(places, "doc_id").mapInArrow(spans, f"span bigint, doc_id {kind}, at int, start int, end int")
+    held = texts.join(places, "doc_id").mapInArrow(spans, f"span bigint, doc_id {kind}, place bigint")
     others = (held.withColumn("first_id", F.min("doc_id").over(Window.partitionBy("span"))).where("doc_id > first_id")
+              .withColumn("start", F.shiftright("place", 32).cast("int"))
+              .withColumn("at", F.col("start") + F.shiftright(F.col("place").bitwiseAND(2**32 - 1), 2).cast("int"))
+              .withColumn("end", F.col("start") + min_bytes - F.col("place").bitwiseAND(3).cast("int"))
               .groupBy("doc_id", "first_id", "at").agg(F.min("start").alias("start"), F.max("end").alias("end")))
     parts = compared.where(enough).select("doc_id", "first_id", "start", "end").unionByName(others.select("doc_id", "first_id", "start", "end"))
     # Parts that touch or overlap make one passage.
