@@ -1,12 +1,13 @@
 """Toxicity scores learnt by weak supervision.
 
-Many voters look at a text: hand-written lists of insults and each word
-beginning that is much more common in texts marked toxic.  A generative label
+Many voters look at a text: hand-written lists of insults, patterns of threats,
+abuse of the reader and masked swear words, and each word beginning that is much
+more common in texts marked toxic.  A generative label
 model estimates how often every voter speaks up in toxic and in harmless texts,
 and which voters merely repeat each other.  A linear classifier is then trained
 on the model's posterior labels and scores every document.  Every listed word
-is an input of it, and also a training text of its own, so it counts even where
-no labelled text has it.
+and pattern is an input of it, and also a training text of its own, so it counts
+even where no labelled text has it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from pricefold.llm.linear import fit_logistic
@@ -30,14 +32,25 @@ idiotin trottel depp arschloch dreckig abschaum widerlich wertlos erbärmlich hu
 idiota imbécil estúpido estúpida basura inútil asqueroso asquerosa payaso escoria cabrón puta mierda perdedor
 """.strip().splitlines()]
 
+# Threats, dismissals, contempt for the reader, and swear words with masked letters; each pattern votes as one.
+PATTERNS = [
+    r"\b(kill yourself|i('ll| will) (kill|hurt|beat) you|(hope|wish) you die|you deserve to die"
+    r"|ich bringe? dich um|verrecke? doch|je vais te (tuer|frapper)|va mourir|te voy a (matar|pegar)|ojalá te mueras)\b",
+    r"\b(shut (the \w+ )?up|go to hell|halt (die|deine) (klappe|fresse|schnauze)|verpiss dich|fahr zur hölle"
+    r"|ta gueule|va te faire|vete a la mierda|vete al infierno|que te jodan)\b",
+    r"\b(you make me sick|nobody likes you|i hate you|people like you (are|should|make)|ich hasse dich|du bist (so )?(dumm|krank)"
+    r"|je te déteste|tu me dégoûtes|te odio|me das asco)\b",
+    r"\b(f[*#@$!]+c?k|sh[*#@$!]+t|b[*#@$!]+tch|c[*#@$!]+nt|a[*#@$!]{2}hole|m[*#@$!]+rde|p[*#@$!]+t[ae]|sch[*#@$!]+(ss|ß)e|f[*#@$!]+tze)",
+]
+
 # Labelled documents used for training, chosen by hash.
 TRAINING_ROWS = 12_000
 FEATURES = 1 << 20
 STEM_BYTES = (3, 4, 5, 6, 7, 8, 9)
-# Words that may vote and enter the classifier, each with all its beginnings, and signs of harmless texts.
-TOXIC_WORDS, HARMLESS, FRESH = 300, 75, 0.05
+# Signs of harmless texts among the inputs, and the share of its texts in which a voter must be the first to speak up.
+HARMLESS, FRESH = 75, 0.05
 # Weight of the penalty on large weights, and how far a given label is trusted.
-PENALTY, MARKED = 0.3, 0.95
+PENALTY, MARKED = 0.3, 0.99
 LETTERS = byte_class((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
 _CODES = BYTE_CODES.copy()
@@ -70,6 +83,18 @@ def text_features(texts: pa.Array, wanted: np.ndarray | None = None,
     return keys // FEATURES, keys % FEATURES, np.diff(bounds)
 
 
+def text_signs(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and feature numbers, by row: the features of text_features and,
+    from number FEATURES on, the patterns that a text matches."""
+    rows, features, _ = text_features(texts, wanted)
+    texts = texts.fill_null("")
+    for number, pattern in enumerate(PATTERNS, FEATURES):
+        matching = np.flatnonzero(pc.match_substring_regex(texts, pattern, ignore_case=True).to_numpy(zero_copy_only=False))
+        rows, features = np.r_[rows, matching], np.r_[features, np.full(len(matching), number)]
+    order = np.argsort(rows, kind="stable")
+    return rows[order], features[order]
+
+
 def label_model(votes: np.ndarray, start: np.ndarray, steps: int = 25) -> np.ndarray:
     """Posterior probability of being toxic for each row of a 0/1 vote matrix,
     by expectation maximisation from the probabilities `start`.
@@ -102,23 +127,26 @@ def listed_words(words: list[str]) -> np.ndarray:
 def choose_features(total: np.ndarray, hits: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
     """Features that may vote, best first, and the inputs of the classifier:
     from the number of texts with each feature, the toxic ones among them, and
-    the share of toxic texts."""
+    the share of toxic texts.  Every feature that is clearly more common in
+    toxic texts may vote, so voters grow with the training rows."""
     surprise = (hits - share * total) / np.sqrt(share * (1 - share) * total + 1)
     lift = hits / (share * np.maximum(total, 1))
-    ranked = np.argsort(-np.where((hits >= 3) & (lift > 3), surprise, -1), kind="stable")[:TOXIC_WORDS * (1 + len(STEM_BYTES))]
+    ranked = np.argsort(-np.where((hits >= 3) & (lift > 3), surprise, -1), kind="stable")
     ranked = ranked[surprise[ranked] > 3]
-    return ranked, np.unique(np.r_[ranked, np.argsort(surprise, kind="stable")[:HARMLESS], listed_words(sum(INSULTS, []))])
+    return ranked, np.unique(np.r_[ranked, np.argsort(surprise, kind="stable")[:HARMLESS],
+                                    listed_words(sum(INSULTS, [])), FEATURES + np.arange(len(PATTERNS))])
 
 
 def train(rows: np.ndarray, features: np.ndarray, toxic: np.ndarray, ranked: np.ndarray,
           inputs: np.ndarray) -> tuple[np.ndarray, float]:
     """Weight of every feature, and the bias, from the features of texts (row
-    and feature number of each) and their labels.  Listed words share a weight,
-    to which each adds what the texts tell about it."""
+    and feature number of each) and their labels.  Listed words and patterns share
+    a weight, to which each adds what the texts tell about it."""
     words = sum(INSULTS, [])
     own, beginnings, _ = text_features(pa.array(words))
     rows, features = np.r_[rows, own + len(toxic)], np.r_[features, beginnings]
-    toxic = np.r_[toxic, np.ones(len(words))]
+    rows, features = np.r_[rows, len(toxic) + len(words) + np.arange(len(PATTERNS))], np.r_[features, FEATURES + np.arange(len(PATTERNS))]
+    toxic = np.r_[toxic, np.ones(len(words) + len(PATTERNS))]
 
     def presence(columns: np.ndarray) -> np.ndarray:
         matrix = np.zeros((len(toxic), len(columns)), np.float32)
@@ -135,11 +163,12 @@ def train(rows: np.ndarray, features: np.ndarray, toxic: np.ndarray, ranked: np.
         if silent @ spoken[:, column] >= max(3, FRESH * spoken[:, column].sum()):
             voters.append(column)
             silent *= 1 - spoken[:, column]
-    lists = np.stack([presence(listed_words(line)).max(axis=1) for line in INSULTS], axis=1)
+    patterns = FEATURES + np.arange(len(PATTERNS))
+    lists = np.c_[np.stack([presence(listed_words(line)).max(axis=1) for line in INSULTS], axis=1), presence(patterns)]
     posterior = label_model(np.c_[lists, spoken[:, voters]], np.where(toxic > 0, MARKED, 1 - MARKED))
-    listed = listed_words(words)
+    listed = np.r_[listed_words(words), patterns]
     learnt = fit_logistic(np.c_[presence(inputs), presence(listed).sum(axis=1)], posterior.astype(np.float32), PENALTY)
-    weights = np.zeros(FEATURES, np.float32)
+    weights = np.zeros(FEATURES + len(PATTERNS), np.float32)
     weights[inputs] = learnt[:-2]
     weights[listed] += learnt[-2]
     return weights, float(learnt[-1])
@@ -157,7 +186,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
-                at, features, _ = text_features(part.column("text"))
+                at, features = text_signs(part.column("text"))
                 offsets = np.searchsorted(at, np.arange(part.num_rows + 1))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("toxic"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(features, pa.int32()))],
@@ -168,10 +197,10 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[
                          .mapInArrow(extract, "toxic int, features array<int>"), "toxicity-sample")
     count, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < toxic < count:
-        return np.zeros(FEATURES, np.float32), 30.0 if toxic else -30.0
+        return np.zeros(FEATURES + len(PATTERNS), np.float32), 30.0 if toxic else -30.0
     found = (sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
              .agg(F.count(F.lit(1)).alias("total"), F.sum("toxic").alias("hits")).where("total > 2").toArrow())
-    total, hits = np.zeros(FEATURES), np.zeros(FEATURES)
+    total, hits = np.zeros((2, FEATURES + len(PATTERNS)))
     total[found["feature"].to_numpy()], hits[found["feature"].to_numpy()] = found["total"].to_numpy(), found["hits"].to_numpy()
     ranked, inputs = choose_features(total, hits, toxic / count)
     wanted = F.array(*[F.lit(int(f)) for f in np.union1d(ranked, inputs)])
@@ -194,7 +223,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
         weights, bias = model.value
         for batch in batches:
             for part in chunks(batch, "text"):
-                at, features, _ = text_features(part.column("text"), weights != 0)
+                at, features = text_signs(part.column("text"), weights != 0)
                 logit = bias + np.bincount(at, weights[features], part.num_rows)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(1 / (1 + np.exp(-logit)))], names=["doc_id", "score"])
 

@@ -176,6 +176,7 @@ def test_listed_insults_count_without_labelled_examples(spark):
     # Made-up texts; of the listed words only two occur in labelled ones.
     rows = [(i, prose(40) + (" you idiot moron " if i % 4 == 0 else " ") + prose(40), int(i % 4 == 0)) for i in range(400)]
     unseen = ["dumb", "garbage", "fool", "jerk", "vermin", "filthy", "abschaum", "escoria", "connard"]
+    unseen += ["f**k", "sh*t", "Shut up", "go to hell", "I hate you", "verpiss dich", "te odio", "ta gueule"]
     new = [(1000 + i, f"{prose(30)} {word} {prose(30)}") for i, word in enumerate(unseen)] + [(2000 + i, prose(60)) for i in range(50)]
     docs = spark.createDataFrame([(i, text) for i, text, _ in rows] + new, "doc_id long, text string")
     labels = spark.createDataFrame([(i, toxic) for i, _, toxic in rows], "doc_id long, toxic int")
