@@ -1,10 +1,9 @@
 """Removal of documents that contain benchmark passages.
 
-The training texts are indexed in shards: a shard's suffix array lists, in the
-order of the words that follow, the positions where a benchmark window may
-begin, found by the hash of the window.  Every benchmark window whose hash
-occurs in the shard is binary-searched in its array; hits at consecutive positions join into the longest verbatim
-matches, with their places in document and item.
+The training texts are indexed in shards: a shard's suffix array lists all its
+word positions in the order of the words that follow.  Every benchmark window is
+binary-searched in every shard's array; hits at consecutive positions join into
+the longest verbatim matches, with their places in document and item.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from pricefold.llm.textkernel import ALPHANUMERIC, chunks, hash_runs, hash_words, text_buffer
+from pricefold.llm.textkernel import ALPHANUMERIC, chunks, hash_words, text_buffer
 from pricefold.session import ship_package
 
 WINDOW = 13
@@ -27,6 +26,31 @@ BLOCK_BYTES = 32 << 20
 MATCH_TYPE = "struct<start:bigint,length:bigint,item_id:string,item_start:bigint>"
 
 
+def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
+    """All word positions, in the order of the `depth` words that begin there.
+
+    Positions are sorted by one word, then by two, four and so on: the rank of
+    the second half is known from the step before.  Each step sorts only those
+    that are still tied."""
+    order = np.argsort(words, kind="stable")
+    ordered = words[order]
+    head = np.r_[True, ordered[1:] != ordered[:-1]][:len(words)]
+    rank = np.zeros(len(words) + depth, np.int64)  # places past the end come first
+    slots, covered = np.arange(len(words)), 1
+    while len(slots):
+        rank[order[slots]] = slots[np.maximum.accumulate(np.where(head, np.arange(len(slots)), 0))] + 1
+        if covered >= depth:
+            break
+        slots = slots[~(head & np.r_[head[1:], True])]
+        tied = order[slots]
+        keys = rank[tied] * (len(words) + 1) + rank[tied + covered]
+        by_key = np.argsort(keys)
+        order[slots], keys = tied[by_key], keys[by_key]
+        head = np.r_[True, keys[1:] != keys[:-1]][:len(slots)]
+        covered *= 2
+    return order
+
+
 class BenchmarkWindows:
     """The windows of a block of benchmark items, by their number of words.
 
@@ -34,43 +58,33 @@ class BenchmarkWindows:
     item with fewer words, but not none, is one window as a whole.
     """
 
-    def __init__(self, item_ids: list[str], texts: list[str], window: int):
-        self.item_ids = item_ids
+    def __init__(self, item_ids: list[str | None], texts: list[str], window: int):
+        self.item_ids, self.window = item_ids, window
         self.words, self.rows = hash_words(*text_buffer(pa.array(texts, pa.string())), ALPHANUMERIC)
         sizes = np.minimum(np.diff(self.rows), window)
-        self.by_size = {}
-        for size in np.unique(sizes[sizes > 0]).tolist():
-            starts = np.concatenate([np.arange(self.rows[i], self.rows[i + 1] - size + 1)
-                                     for i in np.flatnonzero(sizes == size)])
-            keys = hash_runs(self.words, size)[starts]
-            order = np.argsort(keys, kind="stable")
-            present = np.zeros(1 << 20, dtype=bool)
-            present[keys & np.uint64((1 << 20) - 1)] = True
-            self.by_size[size] = starts[order], keys[order], present
+        self.by_size = {
+            size: np.concatenate([np.arange(self.rows[i], self.rows[i + 1] - size + 1) for i in np.flatnonzero(sizes == size)])
+            for size in np.unique(sizes[sizes > 0]).tolist()}
 
     def find(self, words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
         """Longest verbatim matches in a shard: first word in the shard, number
         of words, item, and first word in the item."""
         found = []
-        for size, (starts, keys, present) in self.by_size.items():
-            runs = hash_runs(words, size)
-            at = np.flatnonzero(present[runs & np.uint64((1 << 20) - 1)])
-            place = np.searchsorted(keys, runs[at])
-            at = at[keys[np.minimum(place, len(keys) - 1)] == runs[at]]
-            at = at[at + size <= rows[np.searchsorted(rows, at, side="right")]]
-            if not len(at):
-                continue
-            suffixes = at[np.lexsort([words[at + k] for k in range(size - 1, -1, -1)])]
-            starts = starts[np.isin(keys, runs[at])]
+        suffixes = suffix_array(words, self.window)
+        padded = np.r_[words, np.zeros(self.window, np.uint64)]
+        for size, starts in self.by_size.items():
             low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(suffixes))
             for depth in range(size):
-                column, sought = words[suffixes + depth], self.words[starts + depth]
-                low, high = _bisect(column, sought, low, high, False), _bisect(column, sought, low, high, True)
+                sought = self.words[starts + depth]
+                low, high = (_bisect(padded[depth:], suffixes, sought, low, high, after) for after in (False, True))
+                starts, low, high = starts[low < high], low[low < high], high[low < high]
             count = high - low
             heads = np.cumsum(count) - count
             place = suffixes[np.arange(int(count.sum())) + np.repeat(low - heads, count)]
-            found.append((place, np.full(len(place), size), np.repeat(starts, count)))
-        if not found:
+            starts = np.repeat(starts, count)
+            whole = place + size <= rows[np.minimum(np.searchsorted(rows, place, side="right"), len(rows) - 1)]
+            found.append((place[whole], np.full(int(whole.sum()), size), starts[whole]))
+        if not sum(len(place) for place, _, _ in found):
             return (np.zeros(0, np.int64),) * 4
         place, size, start = (np.concatenate(c) for c in zip(*found))
         order = np.lexsort([place, start - place])
@@ -83,16 +97,19 @@ class BenchmarkWindows:
         return place[first], place[last] + size[last] - place[first], item[first], start[first] - self.rows[item[first]]
 
 
-def _bisect(column: np.ndarray, sought: np.ndarray, low: np.ndarray, high: np.ndarray, after: bool) -> np.ndarray:
-    """For each range [low, high) of the column, in which it ascends, the place
-    of the first value not before (or: after) the one sought."""
+def _bisect(column: np.ndarray, suffixes: np.ndarray, sought: np.ndarray,
+            low: np.ndarray, high: np.ndarray, after: bool) -> np.ndarray:
+    """For each range [low, high) of the suffixes, in which column[suffix]
+    ascends, the place of the first value not before (or: after) the one sought."""
     low, high = low.copy(), high.copy()
-    while (open_ := low < high).any():
-        middle = (low + high) // 2
-        value = column[np.minimum(middle, len(column) - 1)]
-        right = open_ & ((value <= sought) if after else (value < sought))
-        low = np.where(right, middle + 1, low)
-        high = np.where(open_ & ~right, middle, high)
+    open_ = np.flatnonzero(low < high)
+    while len(open_):
+        middle = (low[open_] + high[open_]) // 2
+        value = column[suffixes[middle]]
+        right = (value <= sought[open_]) if after else (value < sought[open_])
+        low[open_[right]] = middle[right] + 1
+        high[open_[~right]] = middle[~right]
+        open_ = open_[low[open_] < high[open_]]
     return low
 
 
@@ -115,7 +132,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.nd
 
 
 def _search_block(docs: DataFrame, items: list, window: int) -> DataFrame:
-    ids, texts = [str(r["item_id"]) for r in items], [r["text"] or "" for r in items]
+    ids, texts = [r["item_id"] for r in items], [r["text"] or "" for r in items]
     windows = docs.sparkSession.sparkContext.broadcast(BenchmarkWindows(ids, texts, window))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +165,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     searched in all documents.
     """
     ship_package(docs.sparkSession)
-    items = benchmark.select("item_id", F.col("text").cast("string").alias("text"))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // BLOCK_BYTES) or 1
     number = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
@@ -159,7 +176,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, one_in: int = 20) -> DataFrame:
     """Adds to benchmark_matches: `n_hit` (words inside any match), `items`
-    (ids of the items found, sorted) and `contaminated`: some word is hit, and
+    (ids of the items found, sorted; an item without an id is not listed) and `contaminated`: some word is hit, and
     at least one word in `one_in`."""
     hit = F.expr("""aggregate(array_sort(transform(matches, m -> struct(m.start AS low, m.start + m.length AS high))),
         struct(0L AS n, 0L AS high),
@@ -167,7 +184,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, o
         a -> a.n)""")
     return (benchmark_matches(docs, benchmark, window)
             .withColumn("n_hit", hit)
-            .withColumn("items", F.array_sort(F.array_distinct("matches.item_id")))
+            .withColumn("items", F.array_sort(F.array_compact(F.array_distinct("matches.item_id"))))
             .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words"))))
 
 

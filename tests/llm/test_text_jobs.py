@@ -74,7 +74,7 @@ def test_near_duplicates(docs, rows):
 def test_contaminated_documents_go(spark):
     item = prose(30)
     docs = spark.createDataFrame([(1, prose(40) + " " + item.upper()), (2, prose(60)), (3, None), (4, ""), (4, "")], "doc_id long, text string")
-    bench = spark.createDataFrame([("q1", item), ("q2", None), ("q3", "")], "item_id string, text string")
+    bench = spark.createDataFrame([("q1", item), ("q2", None), ("q3", ""), (None, item[:80])], "item_id string, text string")
     found = {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in contamination(docs, bench).collect()}
     assert found == {1: (70, 30, ["q1"], True), 2: (60, 0, [], False), 3: (0, 0, [], False), 4: (0, 0, [], False)}
     assert sorted(r.doc_id for r in drop_contaminated(docs, bench).collect()) == [2, 3, 4, 4]

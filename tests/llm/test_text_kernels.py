@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pricefold.llm.decontaminate import BenchmarkWindows
+from pricefold.llm.decontaminate import BenchmarkWindows, suffix_array
 from pricefold.llm.exactdedup import golomb_decode, golomb_encode, squeeze
 from pricefold.llm.maintext import main_text
 from pricefold.llm.packing import _pack, best_fit_decreasing
@@ -72,6 +72,17 @@ def test_benchmark_windows_equal_brute_force():
             assert (mine, set(item[row == d].tolist())) == (hit, found)
 
 
+def test_suffix_array_orders_every_position():
+    draw = np.random.default_rng(5)
+    for _ in range(100):
+        words = draw.integers(1, draw.integers(2, 6), draw.integers(0, 80)).astype(np.uint64)
+        depth = int(draw.integers(1, 14))
+        order = suffix_array(words, depth).tolist()
+        assert sorted(order) == list(range(len(words)))
+        runs = [words[i:i + depth].tolist() for i in order]
+        assert runs == sorted(runs)
+
+
 def test_packing_is_best_fit_and_loses_nothing():
     draw = np.random.default_rng(0)
     for _ in range(60):
