@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from pricefold.llm.linear import fit_logistic
+from pricefold.llm.linear import fit_sparse_logistic
 from pricefold.llm.textkernel import BYTE_CODES, byte_class, chunks, find_words, mix, powers, text_buffer
 from pricefold.session import ship_package, stage_table
 
@@ -104,17 +104,19 @@ def label_model(votes: np.ndarray, start: np.ndarray, steps: int = 25) -> np.nda
     speaks up in either class, so how far it can be trusted.  Voters whose
     errors correlate share their weight: each counts as one over the number of
     voters that it goes along with, itself included."""
-    posterior, votes = start, votes.astype(np.float64)
+    posterior, votes = start, votes.astype(np.float32, copy=False)
     marked = np.log(start / (1 - start))
     for _ in range(steps):
-        weight = np.stack([1 - posterior, posterior])
+        weight = np.stack([1 - posterior, posterior]).astype(np.float32)
         rates = (weight @ votes + [[0.1], [0.1]]) / (weight.sum(axis=1, keepdims=True) + 1)
-        rest = votes - (posterior[:, None] * rates[1] + (1 - posterior)[:, None] * rates[0])
-        spread = np.sqrt((rest**2).sum(axis=0)) + 1e-9
-        along = np.clip(rest.T @ rest / np.outer(spread, spread), 0, 1)
+        rest = weight.T @ rates.astype(np.float32)
+        np.subtract(votes, rest, out=rest)
+        along = rest.T @ rest
+        spread = np.sqrt(np.diag(along)) + 1e-9
+        along = np.clip(along / np.outer(spread, spread), 0, 1)
         share = 1 / np.maximum(1, along.sum(axis=0))
         prior = np.clip(posterior.mean(), 1e-3, 1 - 1e-3)
-        logit = marked + np.log(prior / (1 - prior)) / 2 + votes @ (share * np.log(rates[1] / rates[0]))
+        logit = marked + np.log(prior / (1 - prior)) / 2 + votes @ (share * np.log(rates[1] / rates[0])).astype(np.float32)
         posterior = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return posterior
 
@@ -148,26 +150,35 @@ def train(rows: np.ndarray, features: np.ndarray, toxic: np.ndarray, ranked: np.
     rows, features = np.r_[rows, len(toxic) + len(words) + np.arange(len(PATTERNS))], np.r_[features, FEATURES + np.arange(len(PATTERNS))]
     toxic = np.r_[toxic, np.ones(len(words) + len(PATTERNS))]
 
+    def places(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(columns, features), len(columns) - 1)
+        held = columns[at] == features
+        return rows[held], at[held]
+
     def presence(columns: np.ndarray) -> np.ndarray:
         matrix = np.zeros((len(toxic), len(columns)), np.float32)
         if len(columns):
-            at = np.minimum(np.searchsorted(columns, features), len(columns) - 1)
-            held = columns[at] == features
-            matrix[rows[held], at[held]] = 1
+            matrix[places(columns)] = 1
         return matrix
 
     # A voter must speak up where those before it are silent.
-    spoken, voters = presence(np.sort(ranked)), []
-    silent = np.ones(len(toxic), np.float32)
-    for column in np.searchsorted(np.sort(ranked), ranked):
-        if silent @ spoken[:, column] >= max(3, FRESH * spoken[:, column].sum()):
-            voters.append(column)
-            silent *= 1 - spoken[:, column]
+    voters, silent = [], np.ones(len(toxic), bool)
+    if len(ranked):
+        texts, at = places(np.sort(ranked))
+        texts = texts[np.argsort(at, kind="stable")]
+        ends = np.cumsum(np.bincount(at, minlength=len(ranked)))
+        for feature, column in zip(ranked, np.searchsorted(np.sort(ranked), ranked)):
+            spoken = texts[ends[column - 1] if column else 0:ends[column]]
+            if silent[spoken].sum() >= max(3, FRESH * len(spoken)):
+                voters.append(feature)
+                silent[spoken] = False
     patterns = FEATURES + np.arange(len(PATTERNS))
     lists = np.c_[np.stack([presence(listed_words(line)).max(axis=1) for line in INSULTS], axis=1), presence(patterns)]
-    posterior = label_model(np.c_[lists, spoken[:, voters]], np.where(toxic > 0, MARKED, 1 - MARKED))
+    posterior = label_model(np.c_[lists, presence(np.sort(np.array(voters, np.int64)))], np.where(toxic > 0, MARKED, 1 - MARKED))
     listed = np.r_[listed_words(words), patterns]
-    learnt = fit_logistic(np.c_[presence(inputs), presence(listed).sum(axis=1)], posterior.astype(np.float32), PENALTY)
+    (own_rows, own_columns), (listed_rows, _) = places(inputs), places(listed)
+    learnt = fit_sparse_logistic(np.r_[own_rows, listed_rows], np.r_[own_columns, np.full(len(listed_rows), len(inputs))],
+                                 len(inputs) + 1, posterior, PENALTY)
     weights = np.zeros(FEATURES + len(PATTERNS), np.float32)
     weights[inputs] = learnt[:-2]
     weights[listed] += learnt[-2]
