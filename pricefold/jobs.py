@@ -17,7 +17,7 @@ from pricefold.functions.numbers import is_float_text, is_infinite_text, is_inte
 from pricefold.functions.text import strip_blank
 from pricefold.operators.dedup import cheapest, last_write_wins, upsert
 from pricefold.operators.history import HISTORY_SCHEMA, in_force, merge_retailers, numbered_versions
-from pricefold.operators.history import price_changes as follow_prices
+from pricefold.operators.history import price_changes as follow_prices, price_index as chain_prices
 from pricefold.operators.validation import bind_price_lines, classify_prices
 from pricefold.plans import lookup as lk
 from pricefold.plans.ingest import RETAILER_COLUMNS, SNAPSHOT_COLUMNS, BundleLoad
@@ -410,6 +410,13 @@ def price_changes(spark: SparkSession, root: str) -> DataFrame:
     return follow_prices(read_history(spark, _all_versions(spark, root)).drop("version"), versions)
 
 
+def price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Inflation at each banner: how prices of the same products moved from one
+    published version to the next, as a chained index."""
+    versions = numbered_versions(bundle_arrivals(read_table(spark, root, "bundle_entries")))
+    return chain_prices(read_history(spark, _all_versions(spark, root)).drop("version"), versions)
+
+
 def replayed_lookups(spark: SparkSession, root: str) -> DataFrame:
     """Every logged barcode request answered from the snapshot in force when it
     was asked: the number of offers and the cheapest."""

@@ -39,6 +39,35 @@ def price_changes(history: DataFrame, versions: DataFrame) -> DataFrame:
                     (F.col("list_price") - F.col("previous_price")).alias("difference")))
 
 
+def price_index(history: DataFrame, versions: DataFrame, widest_jump: int = 3) -> DataFrame:
+    """How prices of the same products moved at each banner, as a chained index.
+
+    Each version of a banner is compared with the last earlier one in which the
+    banner has prices.  A barcode counts if it is priced above zero in both and
+    neither price is more than `widest_jump` times the other, which is taken for
+    an error in the feed.  price_change is the geometric mean of the ratios, null
+    without any; price_index starts at 100 and multiplies them.
+    """
+    rows = history.join(versions, "bundle")
+    order = Window.partitionBy(*BANNER_KEY).orderBy("version")  # one row per banner and version
+    steps = (rows.select("bundle", "version", *BANNER_KEY).distinct()
+             .withColumn("following", F.lead("version").over(order)))
+    price = F.col("list_price")
+    nothing = F.lit(None).cast("decimal(10,2)")
+    uses = F.array(F.struct(F.col("version"), price.alias("new"), nothing.alias("old")),
+                   F.struct(F.col("following").alias("version"), nothing.alias("new"), price.alias("old")))
+    pairs = (rows.where(price > 0).join(steps.drop("bundle"), ["version", *BANNER_KEY])
+             .select(*BANNER_KEY, "barcode", F.explode(uses).alias("use")).select(*BANNER_KEY, "barcode", "use.*")
+             .groupBy("version", *BANNER_KEY, "barcode").agg(F.max("new").alias("new"), F.max("old").alias("old"))
+             .where((F.col("new") <= F.col("old") * widest_jump) & (F.col("old") <= F.col("new") * widest_jump)))
+    growth = F.log(F.col("new").cast("double") / F.col("old").cast("double"))
+    moves = pairs.groupBy("version", *BANNER_KEY).agg(F.count(F.lit(1)).alias("n_matched"), F.avg(growth).alias("growth"))
+    total = F.sum(F.coalesce("growth", F.lit(0.0))).over(order)
+    return (steps.join(moves, ["version", *BANNER_KEY], "left")
+            .select("bundle", *BANNER_KEY, F.coalesce("n_matched", F.lit(0)).cast("bigint").alias("n_matched"),
+                    F.exp("growth").alias("price_change"), (F.exp(total) * 100).alias("price_index")))
+
+
 def merge_retailers(history: DataFrame, retailers: DataFrame, bundle: str) -> DataFrame:
     """The retailer history after one more bundle.
 
