@@ -23,6 +23,8 @@ from pricefold.session import ship_package, stage_table
 MIN_PASSAGE = 160
 # Bytes that a side shares with the seed, enough for a whole character.
 MARGIN = 4
+# Longer spans around a seed that are compared before all of them are.
+GUARDS = 4
 # Stands for what is before or after a text; no UTF-8 text holds it.
 OUTSIDE = 0xFF
 
@@ -80,6 +82,21 @@ def mark_seeds(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple[n
     return at, found
 
 
+def guard_hashes(data: np.ndarray, offsets: np.ndarray, row: np.ndarray, at: np.ndarray, min_bytes: int) -> np.ndarray:
+    """Per seed GUARDS hashes of 16 bits, packed into one number, of spans that
+    begin at equal steps to its left and are one step shorter than a passage.
+    Every passage around the seed holds one of them whole, so documents without
+    an equal one share no passage there.  A span that leaves the text has 0."""
+    step = -(-(min_bytes - seed_size(min_bytes) + 1) // GUARDS)
+    length = min_bytes - step + 1
+    hashes, packed = seed_hashes(data, length), np.zeros(len(at), np.uint64)
+    for k in range(GUARDS):
+        start = at - k * step
+        inside = (start >= offsets[row]) & (start + length <= offsets[row + 1])
+        packed[inside] |= np.maximum(hashes[start[inside]] >> np.uint64(48), np.uint64(1)) << np.uint64(16 * k)
+    return packed
+
+
 def _surroundings(data: np.ndarray, offsets: np.ndarray, row: np.ndarray, at: np.ndarray, min_bytes: int) -> np.ndarray:
     """Per seed the bytes to its left, read leftwards, then those to its right,
     both beginning MARGIN bytes inside the seed.  Common text goes no further
@@ -110,6 +127,12 @@ def _common(mine: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return reach[0], reach[1]
 
 
+def _held_twice(rows: DataFrame, key: str) -> DataFrame:
+    """Values of `key` that several documents have, with the first of these."""
+    return (rows.groupBy(key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+            .where("first_id < last_id").drop("last_id"))
+
+
 def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFrame:
     """One row per repeated passage that a later document shares with an
     earlier one: doc_id, `start` and `length` in bytes of its UTF-8 text, and
@@ -137,8 +160,9 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
                 at, hashes = mark_seeds(data, offsets, min_bytes)
                 row = np.searchsorted(offsets, at, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), part.column("doc_id").take(pa.array(row)), pa.array(at - offsets[row], pa.int32())],
-                    names=["seed", "doc_id", "at"])
+                    [pa.array(hashes.view(np.int64)), part.column("doc_id").take(pa.array(row)), pa.array(at - offsets[row], pa.int32()),
+                     pa.array(guard_hashes(data, offsets, row, at, min_bytes).view(np.int64))],
+                    names=["seed", "doc_id", "at", "guards"])
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,10 +212,10 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
                     yield pa.RecordBatch.from_arrays([pa.array(hashes[start].view(np.int64)), part.column("doc_id").take(pa.array(owner)), pa.array(place)],
                                                      names=["span", "doc_id", "place"])
 
-    found = stage_table(texts.mapInArrow(seeds, f"seed bigint, doc_id {kind}, at int"), "seeds")
+    found = stage_table(texts.mapInArrow(seeds, f"seed bigint, doc_id {kind}, at int, guards bigint"), "seeds")
     shared = (found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("places"))
               .where("places > 1").select("seed", "places", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at")))
-    later = found.join(shared, "seed").where("doc_id > first_id").withColumn("shift", F.col("at") - F.col("first_at"))
+    later = found.drop("guards").join(shared, "seed").where("doc_id > first_id").withColumn("shift", F.col("at") - F.col("first_at"))
     # Runs of seeds that touch, at one distance from those of the first document; only their ends need extending.
     line = Window.partitionBy("doc_id", "first_id", "shift").orderBy("at")
     apart = F.coalesce(F.col("at") - F.lag("at").over(line) > size, F.lit(True)).cast("int")
@@ -216,12 +240,17 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
         .groupBy("doc_id", "first_id", "opens", "closes").agg(F.min("start").alias("start"), F.max("end").alias("end")), "compared-parts")
     enough = F.col("end") - F.col("start") >= min_bytes
     # Where the first holder of a seed shares too little, others may share more: all
-    # holders of it are compared by every span of min_bytes around the seed.
+    # holders of it that have a guard in common with another document are compared
+    # by every span of min_bytes around the seed.
     disputed = (compared.where(~enough).join(runs, ["doc_id", "first_id", "opens", "closes"])
                 .select(F.explode("opening").alias("seed")).distinct())
-    places = found.join(disputed, "seed").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
-    held = texts.join(places, "doc_id").mapInArrow(spans, f"span bigint, doc_id {kind}, place bigint")
-    others = (held.withColumn("first_id", F.min("doc_id").over(Window.partitionBy("span"))).where("doc_id > first_id")
+    guard = F.explode(F.array(*[F.when(F.shiftrightunsigned("guards", 16 * k).bitwiseAND(0xFFFF) != 0, F.xxhash64(
+        "seed", F.lit(k), F.shiftrightunsigned("guards", 16 * k).bitwiseAND(0xFFFF))) for k in range(GUARDS)]))
+    guarded = found.join(disputed, "seed").select("doc_id", "at", guard.alias("guard")).where("guard is not null")
+    places = (guarded.join(_held_twice(guarded, "guard").select("guard"), "guard")
+              .groupBy("doc_id").agg(F.collect_set("at").alias("places")))
+    held = stage_table(texts.join(places, "doc_id").mapInArrow(spans, f"span bigint, doc_id {kind}, place bigint"), "passage-spans")
+    others = (held.join(_held_twice(held, "span"), "span").where("doc_id > first_id")
               .withColumn("start", F.shiftright("place", 32).cast("int"))
               .withColumn("at", F.col("start") + F.shiftright(F.col("place").bitwiseAND(2**32 - 1), 2).cast("int"))
               .withColumn("end", F.col("start") + min_bytes - F.col("place").bitwiseAND(3).cast("int"))
