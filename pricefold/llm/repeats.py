@@ -127,10 +127,12 @@ def _common(mine: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return reach[0], reach[1]
 
 
-def _held_twice(rows: DataFrame, key: str) -> DataFrame:
-    """Values of `key` that several documents have, with the first of these."""
-    return (rows.groupBy(key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-            .where("first_id < last_id").drop("last_id"))
+def _with_first(rows: DataFrame) -> DataFrame:
+    """Rows whose `key` an earlier document has too, with the first place of it
+    and how many there are."""
+    shared = (rows.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("places"))
+              .where("places > 1").select("key", "places", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at")))
+    return rows.join(shared, "key").where("doc_id > first_id")
 
 
 def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFrame:
@@ -178,7 +180,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
                     yield pa.RecordBatch.from_arrays(
                         [*fields.take(pa.array(some)).flatten(), part.column("doc_id").take(pa.array(row[some])),
                          _binary(_surroundings(data, offsets, row[some], at[some], min_bytes))],
-                        names=["seed", "at", "first_id", "opens", "closes", "doc_id", "around"])
+                        names=["seed", "at", "first_id", "first_at", "opens", "closes", "doc_id", "around"])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,49 +215,58 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
                                                      names=["span", "doc_id", "place"])
 
     found = stage_table(texts.mapInArrow(seeds, f"seed bigint, doc_id {kind}, at int, guards bigint"), "seeds")
-    shared = (found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("places"))
-              .where("places > 1").select("seed", "places", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at")))
-    later = found.drop("guards").join(shared, "seed").where("doc_id > first_id").withColumn("shift", F.col("at") - F.col("first_at"))
-    # Runs of seeds that touch, at one distance from those of the first document; only their ends need extending.
-    line = Window.partitionBy("doc_id", "first_id", "shift").orderBy("at")
-    apart = F.coalesce(F.col("at") - F.lag("at").over(line) > size, F.lit(True)).cast("int")
-    end = F.struct("at", "seed")
-    runs = (later.withColumn("apart", apart).withColumn("run", F.sum("apart").over(line))
-            .withColumn("opens", F.min("at").over(Window.partitionBy("doc_id", "first_id", "shift", "run")))
-            .groupBy("doc_id", "first_id", "shift", "opens")
-            .agg(F.min(end).alias("low"), F.max(end).alias("high"),
-                 F.collect_set(F.when((F.col("at") - F.col("opens") <= min_bytes - size) & (F.col("places") > 2), F.col("seed"))).alias("opening")))
-    runs = stage_table(runs.withColumn("closes", F.col("high.at") + size), "passage-runs")
-    ends = runs.select("doc_id", "first_id", "shift", "opens", "closes", F.inline(F.array_distinct(F.array("low", "high"))))
-    asked = ends.select("doc_id", "seed", "at", "first_id", "opens", "closes").unionAll(ends.select(
-        F.col("first_id").alias("doc_id"), "seed", F.col("at") - F.col("shift"), "first_id", F.lit(0), F.lit(0)).distinct())
-    wanted = asked.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "at", "first_id", "opens", "closes")).alias("seeds"))
-    around = stage_table(texts.join(wanted, "doc_id").mapInArrow(
-        surround, f"seed bigint, at int, first_id {kind}, opens int, closes int, doc_id {kind}, around binary"), "seed-surroundings")
-    first = around.where("doc_id = first_id").select("seed", F.col("around").alias("first_around"))
-    compared = stage_table(
-        around.where("doc_id > first_id").join(first, "seed")
-        .select("doc_id", "first_id", "at", "opens", "closes", "around", "first_around")
-        .mapInArrow(extend, f"doc_id {kind}, first_id {kind}, opens int, closes int, start int, end int")
-        .groupBy("doc_id", "first_id", "opens", "closes").agg(F.min("start").alias("start"), F.max("end").alias("end")), "compared-parts")
     enough = F.col("end") - F.col("start") >= min_bytes
-    # Where the first holder of a seed shares too little, others may share more: all
-    # holders of it that have a guard in common with another document are compared
-    # by every span of min_bytes around the seed.
-    disputed = (compared.where(~enough).join(runs, ["doc_id", "first_id", "opens", "closes"])
-                .select(F.explode("opening").alias("seed")).distinct())
-    guard = F.explode(F.array(*[F.when(F.shiftrightunsigned("guards", 16 * k).bitwiseAND(0xFFFF) != 0, F.xxhash64(
-        "seed", F.lit(k), F.shiftrightunsigned("guards", 16 * k).bitwiseAND(0xFFFF))) for k in range(GUARDS)]))
-    guarded = found.join(disputed, "seed").select("doc_id", "at", guard.alias("guard")).where("guard is not null")
-    places = (guarded.join(_held_twice(guarded, "guard").select("guard"), "guard")
-              .groupBy("doc_id").agg(F.collect_set("at").alias("places")))
+
+    def compare(later: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What documents share with the first holders of their keys, and the keys
+        of which other holders may share more than the first does."""
+        # Runs of seeds that touch, at one distance from those of the first document; only their ends need extending.
+        run = ("doc_id", "first_id", "shift")
+        line = Window.partitionBy(*run).orderBy("at")
+        apart = F.coalesce(F.col("at") - F.lag("at").over(line) > size, F.lit(True)).cast("int")
+        end = F.struct("at", "seed")
+        runs = (later.withColumn("shift", F.col("at") - F.col("first_at")).withColumn("apart", apart)
+                .withColumn("run", F.sum("apart").over(line)).withColumn("opens", F.min("at").over(Window.partitionBy(*run, "run")))
+                .groupBy(*run, "opens")
+                .agg(F.min(end).alias("low"), F.max(end).alias("high"),
+                     F.collect_set(F.when((F.col("at") - F.col("opens") <= min_bytes - size) & (F.col("places") > 2), F.col("key"))).alias("opening")))
+        runs = stage_table(runs.withColumn("closes", F.col("high.at") + size), "passage-runs")
+        ends = (runs.select(*run, "opens", "closes", F.inline(F.array_distinct(F.array("low", "high"))))
+                .withColumn("first_at", F.col("at") - F.col("shift")))
+        asked = ends.select("doc_id", "seed", "at", "first_id", "first_at", "opens", "closes").unionAll(ends.select(
+            F.col("first_id").alias("doc_id"), "seed", "first_at", "first_id", "first_at", F.lit(0), F.lit(0)).distinct())
+        wanted = asked.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "at", "first_id", "first_at", "opens", "closes")).alias("seeds"))
+        around = stage_table(texts.join(wanted, "doc_id").mapInArrow(
+            surround, f"seed bigint, at int, first_id {kind}, first_at int, opens int, closes int, doc_id {kind}, around binary"), "seed-surroundings")
+        first = around.where("doc_id = first_id").select("seed", "first_id", "first_at", F.col("around").alias("first_around"))
+        compared = stage_table(
+            around.where("doc_id > first_id").join(first, ["seed", "first_id", "first_at"])
+            .select("doc_id", "first_id", "at", "opens", "closes", "around", "first_around")
+            .mapInArrow(extend, f"doc_id {kind}, first_id {kind}, opens int, closes int, start int, end int")
+            .groupBy("doc_id", "first_id", "opens", "closes").agg(F.min("start").alias("start"), F.max("end").alias("end")), "compared-parts")
+        disputed = (compared.where(~enough).join(runs, ["doc_id", "first_id", "opens", "closes"])
+                    .select(F.explode("opening").alias("key")).distinct())
+        return compared.where(enough).select("doc_id", "first_id", "start", "end"), disputed
+
+    by_seed, disputed = compare(_with_first(found.select(F.col("seed").alias("key"), "doc_id", "at")).withColumn("seed", F.col("key")))
+    # Where the first holder of a seed shares too little, others may share more: its
+    # holders are compared again with the first one that has a guard in common.
+    guard = [F.shiftrightunsigned("guards", 16 * k).bitwiseAND(0xFFFF) for k in range(GUARDS)]
+    keys = F.array_compact(F.array(*[F.when(g != 0, F.xxhash64("seed", F.lit(k), g)) for k, g in enumerate(guard)]))
+    guarded = stage_table(found.join(disputed.withColumnRenamed("key", "seed"), "seed").select("seed", "doc_id", "at", keys.alias("keys")),
+                          "guarded-seeds").select("seed", "doc_id", "at", F.explode("keys").alias("key"))
+    by_guard, disputed = compare(_with_first(guarded))
+    # The few that are still open are compared by every span of min_bytes around the seed.
+    places = guarded.join(disputed, "key").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
     held = stage_table(texts.join(places, "doc_id").mapInArrow(spans, f"span bigint, doc_id {kind}, place bigint"), "passage-spans")
-    others = (held.join(_held_twice(held, "span"), "span").where("doc_id > first_id")
-              .withColumn("start", F.shiftright("place", 32).cast("int"))
-              .withColumn("at", F.col("start") + F.shiftright(F.col("place").bitwiseAND(2**32 - 1), 2).cast("int"))
-              .withColumn("end", F.col("start") + min_bytes - F.col("place").bitwiseAND(3).cast("int"))
-              .groupBy("doc_id", "first_id", "at").agg(F.min("start").alias("start"), F.max("end").alias("end")))
-    parts = compared.where(enough).select("doc_id", "first_id", "start", "end").unionByName(others.select("doc_id", "first_id", "start", "end"))
+    firsts = held.groupBy("span").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    by_span = (held.join(firsts, "span").where("doc_id > first_id")
+               .withColumn("start", F.shiftright("place", 32).cast("int"))
+               .withColumn("at", F.col("start") + F.shiftright(F.col("place").bitwiseAND(2**32 - 1), 2).cast("int"))
+               .withColumn("end", F.col("start") + min_bytes - F.col("place").bitwiseAND(3).cast("int"))
+               .groupBy("doc_id", "first_id", "at").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+               .select("doc_id", "first_id", "start", "end"))
+    parts = by_seed.unionByName(by_guard).unionByName(by_span)
     # Parts that touch or overlap make one passage.
     order = Window.partitionBy("doc_id").orderBy("start", "end")
     before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
