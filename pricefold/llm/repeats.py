@@ -24,7 +24,8 @@ MIN_PASSAGE = 160
 # Bytes that a side shares with the seed, enough for a whole character.
 MARGIN = 4
 # Longer spans around a seed that are compared before all of them are.
-GUARDS = 4
+GUARDS = 3
+GUARD_BITS = 64 // GUARDS
 # Stands for what is before or after a text; no UTF-8 text holds it.
 OUTSIDE = 0xFF
 
@@ -83,7 +84,7 @@ def mark_seeds(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple[n
 
 
 def guard_hashes(data: np.ndarray, offsets: np.ndarray, row: np.ndarray, at: np.ndarray, min_bytes: int) -> np.ndarray:
-    """Per seed GUARDS hashes of 16 bits, packed into one number, of spans that
+    """Per seed GUARDS hashes of GUARD_BITS bits, packed into one number, of spans that
     begin at equal steps to its left and are one step shorter than a passage.
     Every passage around the seed holds one of them whole, so documents without
     an equal one share no passage there.  A span that leaves the text has 0."""
@@ -93,7 +94,7 @@ def guard_hashes(data: np.ndarray, offsets: np.ndarray, row: np.ndarray, at: np.
     for k in range(GUARDS):
         start = at - k * step
         inside = (start >= offsets[row]) & (start + length <= offsets[row + 1])
-        packed[inside] |= np.maximum(hashes[start[inside]] >> np.uint64(48), np.uint64(1)) << np.uint64(16 * k)
+        packed[inside] |= np.maximum(hashes[start[inside]] >> np.uint64(64 - GUARD_BITS), np.uint64(1)) << np.uint64(GUARD_BITS * k)
     return packed
 
 
@@ -251,7 +252,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
     by_seed, disputed = compare(_with_first(found.select(F.col("seed").alias("key"), "doc_id", "at")).withColumn("seed", F.col("key")))
     # Where the first holder of a seed shares too little, others may share more: its
     # holders are compared again with the first one that has a guard in common.
-    guard = [F.shiftrightunsigned("guards", 16 * k).bitwiseAND(0xFFFF) for k in range(GUARDS)]
+    guard = [F.shiftrightunsigned("guards", GUARD_BITS * k).bitwiseAND(2**GUARD_BITS - 1) for k in range(GUARDS)]
     keys = F.array_compact(F.array(*[F.when(g != 0, F.xxhash64("seed", F.lit(k), g)) for k, g in enumerate(guard)]))
     guarded = stage_table(found.join(disputed.withColumnRenamed("key", "seed"), "seed").select("seed", "doc_id", "at", keys.alias("keys")),
                           "guarded-seeds").select("seed", "doc_id", "at", F.explode("keys").alias("key"))
