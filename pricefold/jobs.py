@@ -18,6 +18,8 @@ from pricefold.functions.text import strip_blank
 from pricefold.operators.dedup import cheapest, last_write_wins, upsert
 from pricefold.operators.history import HISTORY_SCHEMA, in_force, merge_retailers, numbered_versions
 from pricefold.operators.history import price_changes as follow_prices, price_index as chain_prices
+from pricefold.operators.outliers import suspect_prices as far_from_usual
+from pricefold.operators.suggestions import suggest_barcodes
 from pricefold.operators.validation import bind_price_lines, classify_prices
 from pricefold.plans import lookup as lk
 from pricefold.plans.ingest import RETAILER_COLUMNS, SNAPSHOT_COLUMNS, BundleLoad
@@ -152,6 +154,13 @@ def staged_prices(spark: SparkSession, root: str) -> DataFrame:
     return stage_table(_load(spark, root).staged, "staged-prices", partition_by=["bundle"])
 
 
+def suspect_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Valid price lines far from what the product costs elsewhere in the same
+    bundle, and whether such a price was published."""
+    published = read_history(spark, _all_versions(spark, root))
+    return far_from_usual(staged_prices(spark, root), published)
+
+
 def clean_export(spark: SparkSession, root: str) -> DataFrame:
     """Write every selected, unfailed price file's valid lines as a clean
     six-column pipe-delimited file (one per source file) under the
@@ -232,6 +241,13 @@ def missing_barcodes(spark: SparkSession, root: str) -> DataFrame:
     return lk.missing_barcodes(read_table(spark, root, "barcode_requests"), _current(spark, root).offers)
 
 
+def barcode_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """For barcode requests that found nothing, the products probably meant:
+    lost zeros, stray spaces, one slip in typing."""
+    offers = _current(spark, root).offers
+    return suggest_barcodes(lk.missing_barcodes(read_table(spark, root, "barcode_requests"), offers), offers)
+
+
 def product_documents(spark: SparkSession, root: str) -> DataFrame:
     """One nested document per barcode of the current snapshot."""
     return lk.product_documents(_current(spark, root).offers)
