@@ -128,11 +128,11 @@ def _common(mine: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _with_first(rows: DataFrame) -> DataFrame:
-    """Rows whose `key` an earlier document has too, with the first place of it
-    and how many there are."""
+    """Rows whose `key` stands in several places, with the first of them and how
+    many there are."""
     shared = (rows.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("places"))
               .where("places > 1").select("key", "places", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at")))
-    return rows.join(shared, "key").where("doc_id > first_id")
+    return rows.join(shared, "key")
 
 
 def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFrame:
@@ -217,7 +217,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
     found = stage_table(texts.mapInArrow(seeds, f"seed bigint, doc_id {kind}, at int, guards bigint"), "seeds")
     enough = F.col("end") - F.col("start") >= min_bytes
 
-    def compare(later: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def compare(held: DataFrame) -> tuple[DataFrame, DataFrame]:
         """What documents share with the first holders of their keys, and the keys
         of which other holders may share more than the first does."""
         # Runs of seeds that touch, at one distance from those of the first document; only their ends need extending.
@@ -225,7 +225,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
         line = Window.partitionBy(*run).orderBy("at")
         apart = F.coalesce(F.col("at") - F.lag("at").over(line) > size, F.lit(True)).cast("int")
         end = F.struct("at", "seed")
-        runs = (later.withColumn("shift", F.col("at") - F.col("first_at")).withColumn("apart", apart)
+        runs = (held.where("doc_id > first_id").withColumn("shift", F.col("at") - F.col("first_at")).withColumn("apart", apart)
                 .withColumn("run", F.sum("apart").over(line)).withColumn("opens", F.min("at").over(Window.partitionBy(*run, "run")))
                 .groupBy(*run, "opens")
                 .agg(F.min(end).alias("low"), F.max(end).alias("high"),
@@ -248,12 +248,14 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
                     .select(F.explode("opening").alias("key")).distinct())
         return compared.where(enough).select("doc_id", "first_id", "start", "end"), disputed
 
-    by_seed, disputed = compare(_with_first(found.select(F.col("seed").alias("key"), "doc_id", "at")).withColumn("seed", F.col("key")))
+    # Most seeds stand in one place only; the rest is kept for both comparisons.
+    repeated = stage_table(_with_first(found.withColumnRenamed("seed", "key")), "repeated-seeds").withColumn("seed", F.col("key"))
+    by_seed, disputed = compare(repeated.drop("guards"))
     # Where the first holder of a seed shares too little, others may share more: its
     # holders are compared again with the first one that has a guard in common.
     guard = [F.shiftrightunsigned("guards", 16 * k).bitwiseAND(0xFFFF) for k in range(GUARDS)]
     keys = F.array_compact(F.array(*[F.when(g != 0, F.xxhash64("seed", F.lit(k), g)) for k, g in enumerate(guard)]))
-    guarded = stage_table(found.join(disputed.withColumnRenamed("key", "seed"), "seed").select("seed", "doc_id", "at", keys.alias("keys")),
+    guarded = stage_table(repeated.select("key", "seed", "doc_id", "at", "guards").join(disputed, "key").select("seed", "doc_id", "at", keys.alias("keys")),
                           "guarded-seeds").select("seed", "doc_id", "at", F.explode("keys").alias("key"))
     by_guard, disputed = compare(_with_first(guarded))
     # The few that are still open are compared by every span of min_bytes around the seed.
