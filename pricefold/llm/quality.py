@@ -27,9 +27,10 @@ TRAINING_ROWS, ROUNDS, PASSED_ON = 20_000, 3, 500
 SURE = 0.95
 PENALTY = 1.0
 
-_CLASSES = [byte_class((0x41, 0x5A)), byte_class((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)), byte_class((0x30, 0x39)),
+# One column per class of bytes.
+_CLASSES = np.stack([byte_class((0x41, 0x5A)), byte_class((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)), byte_class((0x30, 0x39)),
             byte_class((0x23, 0x26), (0x2A, 0x2B), (0x3C, 0x3E), (0x40, 0x40), (0x5C, 0x5C), (0x5E, 0x60), (0x7B, 0x7B), (0x7D, 0x7E)),
-            byte_class((0x7C, 0x7C)), byte_class((0x21, 0x21), (0x3F, 0x3F)), byte_class((0x0A, 0x0A))]
+            byte_class((0x7C, 0x7C)), byte_class((0x21, 0x21), (0x3F, 0x3F)), byte_class((0x0A, 0x0A))], axis=1).astype(np.int64)
 _BUCKETS = {"source": 32, "lang": 8}
 
 
@@ -40,21 +41,22 @@ def content_view(texts: pa.Array) -> np.ndarray:
     words, rows = hash_words(data, offsets, NOT_SPACE)
     size, count = np.diff(offsets), np.diff(rows)
     share = lambda part, whole: np.log((part + 0.5) / (whole + 25))
-    columns = []
-    for table in _CLASSES:
-        sums = np.r_[0, np.cumsum(table[data])]
-        columns.append(share(sums[offsets[1:]] - sums[offsets[:-1]], size))
+    # Short loops over rows: whole-buffer arrays would take 8 bytes per text byte and class.
+    histogram = np.zeros((len(size), 256), np.int64)
+    for row, (start, end) in enumerate(zip(offsets.tolist(), offsets[1:].tolist())):
+        histogram[row] = np.bincount(data[start:end], minlength=256)
+    columns = [share(total, size) for total in (histogram @ _CLASSES).T]
     owner = np.repeat(np.arange(len(count)), count)
     for lag in (1, 2):
         same = np.zeros(len(words), dtype=bool)
         same[lag:] = (words[lag:] == words[:-lag]) & (owner[lag:] == owner[:-lag])
         columns.append(share(np.bincount(owner[same], minlength=len(count)), count))
-    runs = hash_runs(words, 3)
-    inside = owner[:len(runs)] == owner[len(words) - len(runs):]
-    order = np.lexsort([runs[inside], owner[:len(runs)][inside]])
-    key, who = runs[inside][order], owner[:len(runs)][inside][order]
-    again = (key[1:] == key[:-1]) & (who[1:] == who[:-1])
-    columns.append(share(np.bincount(who[1:][again], minlength=len(count)), count))
+    runs, again = hash_runs(words, 3), np.zeros(len(count), np.int64)
+    for row, (start, end) in enumerate(zip(rows.tolist(), rows[1:].tolist())):
+        if end - start > 3:
+            own = np.sort(runs[start:end - 2])
+            again[row] = np.count_nonzero(own[1:] == own[:-1])
+    columns.append(share(again, count))
     columns += [np.log1p(count), size / np.maximum(count, 1) / 10 / (1 + 10 / np.maximum(count, 1))]
     return np.stack(columns, axis=1).astype(np.float32)
 
