@@ -30,3 +30,24 @@ def test_text_features_cost_little_beside_word_hashes():
     texts = pa.array(["some words of a made-up text | 12 times! " * 40] * 1000)
     data, offsets = text_buffer(texts)
     assert best_time(lambda: content_view(texts)) < 2.5 * best_time(lambda: hash_words(data, offsets, NOT_SPACE))
+
+
+def test_one_round_of_labelling_reads_the_documents_once(spark, tmp_path):
+    log = str(tmp_path / "read")
+
+    def noted(batches):
+        for batch in batches:
+            with open(log, "a") as file:
+                file.write("x" * batch.num_rows)
+            yield batch
+
+    sides = [F.array((F.col("id") % 2 * 2 - 1).cast("float")).alias(side) for side in ("content", "metadata")]
+    table = spark.range(1200).select(F.col("id").alias("doc_id"), *sides).mapInArrow(
+        noted, "doc_id bigint, content array<float>, metadata array<float>")
+    view = View(np.zeros(1, np.float32), np.ones(1, np.float32), np.array([9, 0], np.float32))
+    found = _sure_labels(table, {"content": view, "metadata": view}, 0).to_pylist()
+    assert sorted((row["by"], row["good"]) for row in found) == [
+        (side, good) for side in ("content", "metadata") for good in (0, 1) for _ in range(500)]
+    assert all(row["content"] == [2 * row["good"] - 1] for row in found)
+    with open(log) as file:
+        assert len(file.read()) == 1200
