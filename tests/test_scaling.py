@@ -51,3 +51,13 @@ def test_one_round_of_labelling_reads_the_documents_once(spark, tmp_path):
     assert all(row["content"] == [2 * row["good"] - 1] for row in found)
     with open(log) as file:
         assert len(file.read()) == 1200
+
+
+def test_waiting_request_files_are_answered_in_one_batch(spark, tmp_path):
+    spark.range(30).withColumnRenamed("id", "search_id").repartition(3).write.parquet(str(tmp_path / "asked.parquet"))
+    batches = []
+    query = (jobs._stream_folder(spark, str(tmp_path), "asked", "search_id bigint").writeStream
+             .foreachBatch(lambda batch, number: batches.append(batch.count()))
+             .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert batches == [30]
