@@ -31,7 +31,7 @@ def is_integer_text(stripped: Column | str) -> Column:
 
 
 def _int_digits(stripped: Column) -> Column:
-    return F.regexp_replace(stripped, "_", "")
+    return F.replace(stripped, F.lit("_"), F.lit(""))
 
 
 def parse_int(col: Column | str) -> Column:
@@ -61,7 +61,7 @@ def price_double(stripped: Column | str) -> Column:
     """The double a decimal float text parses to, or null for other texts.
     Exponents beyond the double range give +-Infinity, as Python's float does."""
     s = _c(stripped)
-    return F.when(is_float_text(s), F.regexp_replace(s, "_", "").try_cast("double"))
+    return F.when(is_float_text(s), F.replace(s, F.lit("_"), F.lit("")).try_cast("double"))
 
 
 def stored_price(d: Column) -> Column:

@@ -12,39 +12,14 @@ from pyspark.sql import Column, functions as F
 WHITESPACE_CHARS = "".join(chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace())
 
 
-# Their code points, for testing one character without building substrings.
-WHITESPACE_CODES = tuple(sorted(ord(c) for c in WHITESPACE_CHARS))
-
-
-def _is_space_code(code: Column) -> Column:
-    return code.isin(*WHITESPACE_CODES)
-
-
-def _strip_sql(value: str) -> str:
-    """strip_blank as SQL text over the SQL expression `value`."""
-    codes = ", ".join(map(str, WHITESPACE_CODES))
-    chars = "".join(f"\\u{ord(c):04x}" for c in WHITESPACE_CHARS)
-    v = f"coalesce({value}, '')"
-    return (f"CASE WHEN ascii({v}) IN ({codes}) OR ascii(right({v}, 1)) IN ({codes}) "
-            f"THEN btrim({v}, '{chars}') ELSE {v} END")
-
-
 def strip_blank(col: Column | str) -> Column:
     """Strip leading and trailing Unicode whitespace; null becomes ''.
 
-    Inner whitespace is kept.  Most values have no whitespace at either end,
-    so the first and last characters are tested first (ascii() reads one code
-    point) and only values that need it go through btrim with the full
-    character set, which is the expensive part.
+    Inner whitespace is kept.  One call without a test of the ends before it:
+    Java compiles only methods of up to 8,000 bytes to machine code, and the
+    rules for price lines, which strip six columns, all end up in one method.
     """
-    if isinstance(col, str):
-        # A named column gets the whole rule as one SQL expression: built with
-        # a single call into the JVM, evaluated with a hashed IN list.
-        return F.expr(_strip_sql("`" + col.replace("`", "``") + "`"))
-    c = col
-    value = F.coalesce(c, F.lit(""))
-    edge = _is_space_code(F.ascii(value)) | _is_space_code(F.ascii(F.right(value, F.lit(1))))
-    return F.when(edge, F.btrim(value, F.lit(WHITESPACE_CHARS))).otherwise(value)
+    return F.btrim(F.coalesce(col, F.lit("")), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(col: Column | str) -> Column:

@@ -343,7 +343,7 @@ def parse_int_audit(spark: SparkSession, root: str) -> DataFrame:
     s = strip_blank("raw")
     ok = is_integer_text(s)
     return raw.select("raw", ok.alias("is_integer"),
-                      F.when(ok, F.regexp_replace(s, "_", "").try_cast("bigint")).alias("value"))
+                      F.when(ok, F.replace(s, F.lit("_"), F.lit("")).try_cast("bigint")).alias("value"))
 
 
 def parse_price_audit(spark: SparkSession, root: str) -> DataFrame:

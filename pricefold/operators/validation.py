@@ -33,7 +33,7 @@ def bind_price_lines(lines: DataFrame, bindings: DataFrame) -> DataFrame:
 
 
 def _int_value(stripped: Column, to: str) -> Column:
-    return F.when(is_integer_text(stripped), F.regexp_replace(stripped, "_", "").try_cast(to))
+    return F.when(is_integer_text(stripped), F.replace(stripped, F.lit("_"), F.lit("")).try_cast(to))
 
 
 def classify_prices(bound: DataFrame,
@@ -65,10 +65,10 @@ def classify_prices(bound: DataFrame,
         (is_float_text(price) | is_infinite_text(price)).alias("_price_ok"))
     valued = parsed.select(
         "*",
-        F.when(F.col("_retailer_ok"), F.regexp_replace("_retailer", "_", "").try_cast("bigint"))
+        F.when(F.col("_retailer_ok"), F.replace("_retailer", F.lit("_"), F.lit("")).try_cast("bigint"))
         .alias("_retailer_value"),
-        F.when(F.col("_banner_ok"), F.regexp_replace("_banner", "_", "").try_cast("int")).alias("_banner_value"),
-        F.when(F.col("_price_ok") & ~is_infinite_text(price), F.regexp_replace(price, "_", "").try_cast("double"))
+        F.when(F.col("_banner_ok"), F.replace("_banner", F.lit("_"), F.lit("")).try_cast("int")).alias("_banner_value"),
+        F.when(F.col("_price_ok") & ~is_infinite_text(price), F.replace(price, F.lit("_"), F.lit("")).try_cast("double"))
         .alias("_price_double"))
     reason = (F.when(F.col("_barcode") == F.lit(""), F.lit("missing_barcode"))
               .when(~F.col("_retailer_ok"), F.lit("bad_retailer_id"))

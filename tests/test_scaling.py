@@ -61,3 +61,11 @@ def test_waiting_request_files_are_answered_in_one_batch(spark, tmp_path):
              .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
     query.awaitTermination()
     assert batches == [30]
+
+
+def test_price_rules_fit_methods_that_java_compiles(spark):
+    lines = spark.range(5).select(*[F.col("id").cast("string").alias(c) for c in PRICE_TEXTS])
+    classify_prices(lines).createOrReplaceTempView("classified_lines")
+    plan = spark.sql("EXPLAIN CODEGEN SELECT * FROM classified_lines").first()[0]
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
+    assert sizes and max(sizes) <= 8000
