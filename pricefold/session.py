@@ -57,16 +57,27 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/pricefold/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders that a task writes side by side; rows of more folders are sorted first.
+OPEN_FOLDERS = 8
+
+
 def stage_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `df` once as Parquet under the checkpoint root and return the
     table read back.  Used where an expensive scan (decompressing archives,
     parsing files) feeds several consumers: each then reads the staged
     columns it needs instead of repeating the scan, and the lineage is cut.
     With `partition_by`, a consumer that filters on those columns reads only
-    their folders."""
+    their folders.  A task then keeps a file open in each of a few folders, as
+    sorting its rows by folder would take memory for all of them."""
     spark = df.sparkSession
     folder = new_work_dir(spark, name)
-    df.write.partitionBy(*partition_by).parquet(folder)
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, "0")
+    spark.conf.set(setting, str(OPEN_FOLDERS))
+    try:
+        df.write.partitionBy(*partition_by).parquet(folder)
+    finally:
+        spark.conf.set(setting, before)
     return spark.read.schema(df.schema).parquet(folder).select(*df.columns)
 
 

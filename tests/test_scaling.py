@@ -69,3 +69,18 @@ def test_price_rules_fit_methods_that_java_compiles(spark):
     plan = spark.sql("EXPLAIN CODEGEN SELECT * FROM classified_lines").first()[0]
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
     assert sizes and max(sizes) <= 8000
+
+
+def test_staging_by_folder_does_not_sort_the_rows(spark, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def noted(self, *args, **kwargs):
+        seen.append(int(spark.conf.get(setting)))
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    rows = spark.range(40).withColumn("bundle", F.concat(F.lit("b"), F.col("id") % 20))
+    before = spark.conf.get(setting, "0")
+    stored = stage_table(rows, "folders", partition_by=["bundle"])
+    assert seen and min(seen) > 0 and spark.conf.get(setting) == before
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rows.collect()))
