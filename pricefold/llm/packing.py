@@ -85,12 +85,11 @@ def _pack(ids: np.ndarray, offsets: np.ndarray, doc_ids: pa.Array, capacity: int
     before = np.cumsum(length) - length
     first = np.cumsum(in_bin) - in_bin
     place = before - before[first][bins]
-    position = np.arange(int(length.sum())) - np.repeat(before, length)
-    target = np.repeat(bins * capacity + place, length) + position
-    matrix = np.full(count * capacity, padding, np.int32)
-    matrix[target] = ids[np.repeat(start, length) + position]
-    resets = np.zeros(count * capacity, np.int32)
-    resets[target] = position
+    matrix, resets = np.full(count * capacity, padding, np.int32), np.zeros(count * capacity, np.int32)
+    position = np.arange(capacity, dtype=np.int32)
+    for source, target, size in zip(start.tolist(), (bins * capacity + place).tolist(), length.tolist()):
+        matrix[target:target + size] = ids[source:source + size]
+        resets[target:target + size] = position[:size]
     # Cumulative lengths: a zero, then the end of each segment.
     bounds = np.insert(place + length, first, 0)
     rows = pa.array(np.arange(count + 1) * capacity, pa.int32())

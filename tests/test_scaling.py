@@ -84,3 +84,9 @@ def test_staging_by_folder_does_not_sort_the_rows(spark, monkeypatch):
     stored = stage_table(rows, "folders", partition_by=["bundle"])
     assert seen and min(seen) > 0 and spark.conf.get(setting) == before
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_packing_costs_little_per_token():
+    ids, ends = np.arange(2_000_000, dtype=np.int32), np.arange(0, 2_000_001, 1000)
+    documents = pa.array(np.arange(len(ends) - 1))
+    assert best_time(lambda: _pack(ids, ends, documents, 2048, 3)) < 5 * best_time(lambda: np.repeat(ids, 2) + 1)
