@@ -5,6 +5,7 @@ import time
 
 import numpy as np
 import pyarrow as pa
+from feed_fixture import feed_tables
 from pyspark.sql import DataFrameWriter, functions as F
 
 from pricefold import jobs
@@ -13,6 +14,7 @@ from pricefold.llm.quality import View, _sure_labels, content_view
 from pricefold.llm.textkernel import NOT_SPACE, hash_words, text_buffer
 from pricefold.operators.validation import classify_prices
 from pricefold.session import stage_table
+from pricefold.streaming import refresh
 
 PRICE_TEXTS = ("id_comercio", "id_bandera", "id_producto", "productos_descripcion", "productos_marca", "productos_precio_lista")
 
@@ -90,3 +92,15 @@ def test_packing_costs_little_per_token():
     ids, ends = np.arange(2_000_000, dtype=np.int32), np.arange(0, 2_000_001, 1000)
     documents = pa.array(np.arange(len(ends) - 1))
     assert best_time(lambda: _pack(ids, ends, documents, 2048, 3)) < 5 * best_time(lambda: np.repeat(ids, 2) + 1)
+
+
+def physical_plan(df):
+    df.createOrReplaceTempView("planned")
+    return df.sparkSession.sql("EXPLAIN SELECT * FROM planned").first()[0]
+
+
+def test_the_load_report_does_not_read_price_lines_again(spark, tmp_path, monkeypatch):
+    tables, reports = feed_tables(spark), []
+    monkeypatch.setattr(refresh, "append_load_report", lambda report, store: reports.append(physical_plan(report)))
+    refresh.load_and_publish(spark, tables.entries, tables, str(tmp_path))
+    assert len(reports) == 1 and "productos_precio_lista" not in reports[0]
