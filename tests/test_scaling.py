@@ -1,10 +1,12 @@
 """Properties that keep the jobs fast and small in memory on large tables."""
 
 import re
+import threading
 import time
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from feed_fixture import feed_tables
 from pyspark.sql import DataFrameWriter, functions as F
 
@@ -14,6 +16,7 @@ from pricefold.llm.quality import View, _sure_labels, content_view
 from pricefold.llm.textkernel import NOT_SPACE, hash_words, text_buffer
 from pricefold.operators.validation import classify_prices
 from pricefold.session import stage_table
+from pricefold.sinks import snapshot_store
 from pricefold.streaming import refresh
 
 PRICE_TEXTS = ("id_comercio", "id_bandera", "id_producto", "productos_descripcion", "productos_marca", "productos_precio_lista")
@@ -104,3 +107,21 @@ def test_the_load_report_does_not_read_price_lines_again(spark, tmp_path, monkey
     monkeypatch.setattr(refresh, "append_load_report", lambda report, store: reports.append(physical_plan(report)))
     refresh.load_and_publish(spark, tables.entries, tables, str(tmp_path))
     assert len(reports) == 1 and "productos_precio_lista" not in reports[0]
+
+
+def test_versions_are_written_side_by_side_and_appear_in_order(spark, tmp_path, monkeypatch):
+    both, store, write = threading.Barrier(2, timeout=60), str(tmp_path), snapshot_store.write_for_lookups
+
+    def meet(prices, folder):
+        both.wait()  # fails unless another version is being written as well
+        if "/2_b/" in folder:
+            raise OSError("no space left (made up for the test)")
+        write(prices, folder)
+
+    monkeypatch.setattr(snapshot_store, "write_for_lookups", meet)
+    prices = spark.createDataFrame([(9, 1, "x", None, "d", None)], snapshot_store.PRICE_SCHEMA)
+    retailers = spark.createDataFrame([], snapshot_store.RETAILER_SCHEMA)
+    loads = [(version, prices, retailers, version[2:]) for version in ("1_a", "2_b", "3_c", "4_d")]
+    with pytest.raises(OSError, match="no space left"):
+        snapshot_store.publish_in_order(spark, store, loads)
+    assert [row["bundle"] for row in snapshot_store.arrived_versions(spark, store)] == ["a"]
