@@ -15,6 +15,7 @@ from pricefold.llm.packing import _pack
 from pricefold.llm.quality import View, _sure_labels, content_view
 from pricefold.llm.textkernel import NOT_SPACE, hash_words, text_buffer
 from pricefold.operators.validation import classify_prices
+from pricefold.plans import search
 from pricefold.session import stage_table
 from pricefold.sinks import snapshot_store
 from pricefold.streaming import refresh
@@ -125,3 +126,14 @@ def test_versions_are_written_side_by_side_and_appear_in_order(spark, tmp_path,
     with pytest.raises(OSError, match="no space left"):
         snapshot_store.publish_in_order(spark, store, loads)
     assert [row["bundle"] for row in snapshot_store.arrived_versions(spark, store)] == ["a"]
+
+
+def test_search_terms_are_matched_once(spark, monkeypatch):
+    plans, rank = [], search.ranked_matches
+    monkeypatch.setattr(search, "ranked_matches", lambda matched, asked: plans.append(physical_plan(matched)) or rank(matched, asked))
+    stats = spark.createDataFrame([("1", "made-up rice", None, 1.0, 2.0, 3), ("2", "made-up tea", None, 0.0, 2.0, 1)],
+                                  "barcode string, description string, brand string, min_price double, max_price double, n_offers bigint")
+    asked = spark.createDataFrame([(1, "rice", 5), (2, "made", None)], "search_id bigint, term string, max_results int")
+    found = search.answer_searches(asked, stats).select("search_id", "position", "barcode").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, "1"), (2, 1, "1"), (2, 2, "2")]
+    assert len(plans) == 1 and "Generate" not in plans[0]
