@@ -129,10 +129,12 @@ def _common(mine: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _with_first(rows: DataFrame) -> DataFrame:
     """Rows whose `key` an earlier document has too, with the first place of it
-    and how many there are."""
-    shared = (rows.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("places"))
-              .where("places > 1").select("key", "places", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at")))
-    return rows.join(shared, "key").where("doc_id > first_id")
+    and how many there are.  Rows are shuffled once, where a join with the first
+    places would write them and all distinct keys to disk."""
+    same = Window.partitionBy("key")
+    return (rows.withColumn("first", F.min(F.struct("doc_id", "at")).over(same)).withColumn("places", F.count(F.lit(1)).over(same))
+            .where("doc_id > first.doc_id")
+            .select(*rows.columns, "places", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at")))
 
 
 def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFrame:

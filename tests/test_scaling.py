@@ -11,6 +11,7 @@ from feed_fixture import feed_tables
 from pyspark.sql import DataFrameWriter, functions as F
 
 from pricefold import jobs
+from pricefold.llm import repeats
 from pricefold.llm.packing import _pack
 from pricefold.llm.quality import View, _sure_labels, content_view
 from pricefold.llm.textkernel import NOT_SPACE, hash_words, text_buffer
@@ -137,3 +138,11 @@ def test_search_terms_are_matched_once(spark, monkeypatch):
     found = search.answer_searches(asked, stats).select("search_id", "position", "barcode").collect()
     assert sorted(map(tuple, found)) == [(1, 1, "1"), (2, 1, "1"), (2, 2, "2")]
     assert len(plans) == 1 and "Generate" not in plans[0]
+
+
+def test_first_places_of_seeds_take_one_shuffle(spark):
+    rows = spark.createDataFrame([(7, 1, 0), (7, 2, 5), (7, 1, 9), (8, 2, 3)], "key bigint, doc_id bigint, at int")
+    found = repeats._with_first(rows)
+    assert [row.asDict() for row in found.collect()] == [
+        {"key": 7, "doc_id": 2, "at": 5, "places": 3, "first_id": 1, "first_at": 0}]
+    assert physical_plan(found).count("Exchange hashpartitioning") == 1
