@@ -16,7 +16,7 @@ from pricefold.llm.packing import _pack
 from pricefold.llm.quality import View, _sure_labels, content_view
 from pricefold.llm.textkernel import NOT_SPACE, hash_words, text_buffer
 from pricefold.operators.validation import classify_prices
-from pricefold.plans import search
+from pricefold.plans import ingest, search
 from pricefold.session import stage_table
 from pricefold.sinks import snapshot_store
 from pricefold.streaming import refresh
@@ -111,6 +111,22 @@ def test_the_load_report_does_not_read_price_lines_again(spark, tmp_path, monkey
     assert len(reports) == 1 and "productos_precio_lista" not in reports[0]
 
 
+def test_a_load_reads_price_lines_once_and_shares_out_their_checks(spark, tmp_path, monkeypatch):
+    plans = {}
+
+    def noted(df, name, *args, **options):
+        plans[name] = physical_plan(df)
+        return stage_table(df, name, *args, **options)
+
+    monkeypatch.setattr(refresh, "stage_table", noted)
+    monkeypatch.setattr(ingest, "stage_table", noted, raising=False)
+    tables = feed_tables(spark)
+    refresh.load_and_publish(spark, tables.entries, tables, str(tmp_path))
+    reading = [plan for plan in plans.values() if "productos_precio_lista" in plan]
+    assert len(reading) == 1
+    assert re.search(r"hashpartitioning\(id_producto", reading[0])
+
+
 def test_versions_are_written_side_by_side_and_appear_in_order(spark, tmp_path, monkeypatch):
     both, store, write = threading.Barrier(2, timeout=60), str(tmp_path), snapshot_store.write_for_lookups
 
