@@ -28,6 +28,7 @@ import tempfile
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -122,7 +123,8 @@ _RECORD_ARROW = pa.schema([("bundle", pa.string()), ("entry_path", pa.string()),
 
 def record_batch(rows: list[tuple]) -> pa.RecordBatch:
     """Rows of RECORD_SCHEMA as one Arrow batch."""
-    return pa.RecordBatch.from_pylist([dict(zip(_RECORD_ARROW.names, r)) for r in rows], schema=_RECORD_ARROW)
+    columns = zip(*rows) if rows else [()] * len(_RECORD_ARROW)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _RECORD_ARROW.types)], schema=_RECORD_ARROW)
 
 
 def archive_records(bundle: str, entry: str, archive, sep: str = "|",
@@ -172,19 +174,23 @@ def _scan_archives(sep: str):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(sys.maxsize)
         rows = []
-        for batch in batches:
-            for item in batch.to_pylist():
-                bundle, entry = item["bundle"], item["entry_path"]
-                try:
-                    with _open_seekable(item["bundle_path"]) as raw, open_zip(raw) as outer, \
-                            _spooled(outer, entry, item["size_bytes"] or 0) as inner_file:
-                        for record in archive_records(bundle, entry, inner_file, sep):
-                            rows.append(record)
-                            if len(rows) >= BATCH_ROWS:
-                                yield record_batch(rows)
-                                rows.clear()
-                except UNREADABLE as exc:
-                    rows.append((bundle, entry, None, None, 0, None, f"corrupt: {exc}"[:200]))
+        # A bundle's directory names all its archives, so a task reads it once.
+        bundles: dict[str, zipfile.ZipFile] = {}
+        with ExitStack() as opened:
+            for batch in batches:
+                for item in batch.to_pylist():
+                    bundle, entry, path = item["bundle"], item["entry_path"], item["bundle_path"]
+                    try:
+                        if path not in bundles:
+                            bundles[path] = opened.enter_context(open_zip(opened.enter_context(_open_seekable(path))))
+                        with _spooled(bundles[path], entry, item["size_bytes"] or 0) as inner_file:
+                            for record in archive_records(bundle, entry, inner_file, sep):
+                                rows.append(record)
+                                if len(rows) >= BATCH_ROWS:
+                                    yield record_batch(rows)
+                                    rows.clear()
+                    except UNREADABLE as exc:
+                        rows.append((bundle, entry, None, None, 0, None, f"corrupt: {exc}"[:200]))
         if rows:
             yield record_batch(rows)
 
