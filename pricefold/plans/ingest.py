@@ -98,15 +98,18 @@ class BundleLoad:
         self.failure_reasons = stage_table(self._failures_among(self.classified), "failure-reasons")
 
     def _with_unread(self, by_value: DataFrame, files: DataFrame) -> DataFrame:
-        """Files that fail by value, and those of `files` not readable whole."""
+        """Files that fail by value, and those of `files` not readable whole.  A
+        file that does both counts as failing by value."""
         if self.tables.read_errors is None:
             return by_value
         unread = (self.tables.read_errors.join(files.select("source_file"), "source_file", "left_semi")
-                  .join(by_value.select("source_file"), "source_file", "left_anti")
                   .select("bundle", "source_file", F.lit(0).cast("bigint").alias("fatal_lines"),
                           F.col("error_line").cast("bigint").alias("first_fatal_line"),
                           F.col("error").alias("reason")))
-        return by_value.unionByName(unread)
+        # Taking the first of both kinds reads the lines behind by_value once.
+        failure = F.struct(F.col("fatal_lines") == F.lit(0), "fatal_lines", "first_fatal_line", "reason")
+        return (by_value.unionByName(unread).groupBy("bundle", "source_file").agg(F.min(failure).alias("first"))
+                .select("bundle", "source_file", "first.fatal_lines", "first.first_fatal_line", "first.reason"))
 
     @cached_property
     def failed(self) -> DataFrame:

@@ -248,14 +248,20 @@ def feed_tables_from_scan(listing: DataFrame, records: DataFrame) -> FeedTables:
     scan_archives output.  Each member's first record is its header; its other
     records become lines bound by that header's names, which is how the tables
     of a landed feed look.  Empty lines are skipped.  The scan runs once, and
-    so does the binding: records and tables are staged.
+    so does the binding: records and tables are staged.  The few records that
+    describe files (names, headers and errors) are stored apart from the lines,
+    and lines by the kind of their file, so that each is read only where needed.
     """
-    records = stage_table(records, "scanned-records")
-    entries = scanned_entries(stage_table(listing, "scanned-listing"), records)
-    files = records.where(F.col("member_path").isNotNull() & F.col("error").isNull() & (F.size("fields") > 0))
     kind = (F.when(F.substring_index("member_path", "/", -1) == F.lit("productos.csv"), F.lit("productos"))
             .when(F.substring_index("member_path", "/", -1) == F.lit("comercio.csv"), F.lit("comercio"))
             .otherwise(F.lit("otros")))
+    describes = (F.col("line_no") <= F.lit(1)) | F.col("error").isNotNull()
+    records = stage_table(records.withColumn("part", F.when(describes, F.lit("files")).otherwise(kind)),
+                          "scanned-records", partition_by=["part"])
+    described = records.where(F.col("part") == F.lit("files"))
+    entries = scanned_entries(stage_table(listing, "scanned-listing"), described)
+    filled = F.col("member_path").isNotNull() & F.col("error").isNull() & (F.size("fields") > 0)
+    files = described.where(filled)
     headers = (files.where(F.col("line_no") == F.lit(1))
                .select("source_file", "bundle", kind.alias("kind"),
                        F.array_join("fields", "|").alias("header")))
@@ -263,11 +269,11 @@ def feed_tables_from_scan(listing: DataFrame, records: DataFrame) -> FeedTables:
                      "productos_marca", "productos_precio_lista")
     retailer_columns = ("id_comercio", "id_bandera", "comercio_razon_social", "comercio_bandera_nombre",
                         "comercio_bandera_url", "comercio_cuit", "comercio_ultima_actualizacion")
-    bundles = records.select("source_file", "bundle").distinct()
-    price_lines = bind_by_header(files.where(kind == F.lit("productos")), price_columns).join(bundles, "source_file")
-    retailer_lines = bind_by_header(files.where(kind == F.lit("comercio")), retailer_columns).join(
-        bundles, "source_file")
-    read_errors = (records.where(F.col("member_path").isNotNull() & F.col("error").isNotNull())
+    price_lines, retailer_lines = (
+        bind_by_header(records.where((F.col("part") == F.lit(name)) & filled), columns,
+                       headers=files.where(kind == F.lit(name)), keep=["bundle"])
+        for name, columns in (("productos", price_columns), ("comercio", retailer_columns)))
+    read_errors = (described.where(F.col("member_path").isNotNull() & F.col("error").isNotNull())
                    .groupBy("bundle", "source_file")
                    .agg(F.min("line_no").alias("error_line"), F.first("error").alias("error")))
     tables = {"entries": entries, "price_lines": price_lines, "retailer_lines": retailer_lines, "headers": headers,

@@ -20,9 +20,11 @@ from __future__ import annotations
 
 import codecs
 import csv
+import io
 import re
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -62,9 +64,9 @@ def arrow_uri(path: str) -> str:
     return re.sub("^s3[an]://", "s3://", path)
 
 
-def _text_lines(stream, state: dict) -> Iterator[str]:
-    """Decode UTF-8 incrementally (strictly) and yield lines with their ends:
-    LF, CR or CRLF."""
+def _text_lines(stream, state: dict) -> Iterator[list[str]]:
+    """Decode UTF-8 incrementally (strictly) and yield the lines of each chunk
+    with their ends: LF, CR or CRLF."""
     decoder = codecs.getincrementaldecoder("utf-8")(errors="strict")
     pending = ""
     while True:
@@ -78,18 +80,12 @@ def _text_lines(stream, state: dict) -> Iterator[str]:
             unread = pending + exc.object[:exc.start].decode("utf-8")
             state["error_line"] = state["line"] + len(_LINE.findall(unread)) + 1
             raise
-        end = 0
-        for match in _LINE.finditer(text):
-            if match.end() == len(text) and text.endswith("\r") and not final:
-                break  # the next chunk may begin with this line's LF
-            end = match.end()
-            state["line"] += 1
-            yield match.group()
-        pending = text[end:]
+        lines = list(io.StringIO(text, newline=""))
+        # After a CR, the next chunk may begin with this line's LF.
+        pending = lines.pop() if text and not text.endswith("\n") and not final else ""
+        state["line"] += len(lines)
+        yield lines
         if final:
-            if pending:
-                state["line"] += 1
-                yield pending
             return
 
 
@@ -150,22 +146,24 @@ def delimited_records(name: str, stream, sep: str = "|", first_line: int = 0, li
     `lines`; if it begins `inside` a quoted field, that record is not its own.
     """
     state = {"line": first_line}
-    physical = _text_lines(stream, state)
+    physical = chain.from_iterable(_text_lines(stream, state))
     reader = csv.reader(physical, delimiter=sep, quotechar='"', doublequote=True, strict=False)
+    before = first_line
     try:
         while inside:
-            inside = ends_inside(next(physical, "").encode(), True, sep) and (lines is None or state["line"] < first_line + lines)
-        start = state["line"] + 1
+            before += 1
+            inside = ends_inside(next(physical, "").encode(), True, sep) and (lines is None or before < first_line + lines)
+        start = before + 1
         while lines is None or start <= first_line + lines:
             fields = next(reader, None)
             if fields is None:
                 return
             yield (name, start, fields, None)
-            start = state["line"] + 1
+            start = before + reader.line_num + 1
     except UnicodeDecodeError:
-        yield (name, state.get("error_line", state["line"] + 1), None, "invalid_utf8")
+        yield (name, state["error_line"], None, "invalid_utf8")
     except csv.Error as exc:
-        yield (name, state["line"], None, f"malformed: {exc}")
+        yield (name, before + reader.line_num, None, f"malformed: {exc}")
 
 
 def _range_scanner(sep: str, range_bytes: int):
@@ -290,7 +288,8 @@ def header_positions(records: DataFrame, columns: Sequence[str], retailer_column
 
 
 def bind_by_header(records: DataFrame, columns: Sequence[str], retailer_column: str = "id_comercio",
-                   retailer_marker: str = "id_comercio") -> DataFrame:
+                   retailer_marker: str = "id_comercio", headers: DataFrame | None = None,
+                   keep: Sequence[str] = ()) -> DataFrame:
     """Data records as rows of the canonical `columns`, each file bound by its
     own header names, never by position.  A column the header lacks, or a
     short record, reads as null; extra names are ignored.
@@ -298,13 +297,15 @@ def bind_by_header(records: DataFrame, columns: Sequence[str], retailer_column:
     The position table has one row per file, so it is broadcast: records are
     never shuffled by file (one file can hold a large share of all lines).
     Records are read twice (header rows and data rows), so pass records
-    staged as a table (see stage_table) rather than a fresh file scan.
+    staged as a table (see stage_table) rather than a fresh file scan, or pass
+    the header rows as `headers` when they are stored apart.  Columns of the
+    records named in `keep` stay.
     """
-    positions = F.broadcast(header_positions(records, columns, retailer_column, retailer_marker))
+    positions = F.broadcast(header_positions(records if headers is None else headers, columns, retailer_column, retailer_marker))
     rows = records.where(F.col("error").isNull() & (F.col("line_no") > F.lit(1))).join(positions, "source_file")
     values = [F.when(F.col(f"_pos_{c}") > 0, F.try_element_at("fields", F.col(f"_pos_{c}"))).alias(c)
               for c in columns]
-    return rows.select("source_file", "line_no", *values)
+    return rows.select("source_file", "line_no", *values, *keep)
 
 
 def file_errors(records: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pricefold.operators.validation import classify_prices
 from pricefold.plans import ingest, search
 from pricefold.session import stage_table
 from pricefold.sinks import snapshot_store
+from pricefold.sources.tables import PRICE_LINE_COLUMNS, FeedTables
 from pricefold.streaming import refresh
 
 PRICE_TEXTS = ("id_comercio", "id_bandera", "id_producto", "productos_descripcion", "productos_marca", "productos_precio_lista")
@@ -162,3 +163,23 @@ def test_first_places_of_seeds_take_one_shuffle(spark):
     assert [row.asDict() for row in found.collect()] == [
         {"key": 7, "doc_id": 2, "at": 5, "places": 3, "first_id": 1, "first_at": 0}]
     assert physical_plan(found).count("Exchange hashpartitioning") == 1
+
+
+def test_failed_files_take_one_pass_over_the_lines(spark):
+    archive = "comercio-sepa-10.zip"
+    names = [f"b/{archive}/productos.csv", f"b/{archive}/x/productos.csv"]
+    entries = spark.createDataFrame([("b", archive, "productos.csv", 1, "ok")],
+                                    "bundle string, entry_path string, member_path string, size_bytes long, status string")
+    lines = spark.createDataFrame([(names[0], 2, "b", "10", "1", "1", "779", "yerba", "x", "1e12")],
+                                  ", ".join(f"{c} {'long' if c == 'line_no' else 'string'}" for c in PRICE_LINE_COLUMNS))
+    headers = spark.createDataFrame([(names[0], "b", "productos", "|".join(PRICE_LINE_COLUMNS[3:]))],
+                                    "source_file string, bundle string, kind string, header string")
+    errors = spark.createDataFrame([("b", name, 7, "invalid_utf8") for name in names],
+                                   "bundle string, source_file string, error_line long, error string")
+    failed = ingest.BundleLoad(FeedTables(entries, lines, lines.limit(0), headers, errors)).failure_reasons
+    # A file that fails by value and could not be read whole is listed once.
+    assert [(r.source_file, r.fatal_lines, r.first_fatal_line, r.reason) for r in failed.collect()] == [
+        (names[0], 1, 2, "unstorable_value")]
+    failed.createOrReplaceTempView("failed_files")
+    plan = spark.sql("EXPLAIN SELECT * FROM failed_files").first()[0].split("\n")
+    assert sum("Scan" in line and "productos_precio_lista" in line for line in plan) == 1
